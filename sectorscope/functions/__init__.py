@@ -7,10 +7,11 @@ from sectorscope.functions.columns import (
     is_positive_number,
     nan_to_null,
     round_half_away,
+    strict_date,
     weekdays_between,
 )
 
 __all__ = [
     "annualized_mean_return", "clean_symbol", "hash_key", "is_positive_number",
-    "nan_to_null", "round_half_away", "weekdays_between",
+    "nan_to_null", "round_half_away", "strict_date", "weekdays_between",
 ]

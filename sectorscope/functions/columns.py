@@ -73,3 +73,10 @@ def weekdays_between(first: Column | str, last: Column | str) -> Column:
     """Monday-to-Friday days from ``first`` to ``last``, both inclusive."""
     first, last = col(first), col(last)
     return (weekdays_before(F.date_add(last, 1)) - weekdays_before(first)).cast("long")
+
+
+def strict_date(text: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
+    """The date when ``text`` is a real date written exactly as ``pattern``, else NULL."""
+    text = col(text)
+    parsed = F.try_to_date(text, pattern)
+    return F.when(F.date_format(parsed, pattern) == text, parsed)

@@ -10,8 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sectorscope.operators import marts, reports
+from sectorscope.config import DEFAULT
+from sectorscope.operators import bars, landed, macro, marts, quality, regimes, reports, runs
+from sectorscope.operators import staging, universe
+from sectorscope.operators.constituents import constituents_from_pages
 from sectorscope.plans.models import Warehouse
+from sectorscope.sources.html import extract_first_tables
+from sectorscope.sources.tables import RawTables
 
 
 # Staging models and marts -------------------------------------------------------------
@@ -129,3 +134,217 @@ def approx_distinct_tickers_by_year(spark: SparkSession, data_dir: str) -> DataF
 def report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows the sector reports leave out, by reason, next to those they use."""
     return reports.report_exclusions(Warehouse(spark, data_dir).fct_stock_performance)
+
+
+# Data quality --------------------------------------------------------------------------
+
+def _models(wh: Warehouse) -> dict[str, DataFrame]:
+    return {
+        "stg_macro_indicators": wh.stg_macro_indicators,
+        "stg_stock_prices": wh.stg_stock_prices,
+        "stg_constituents": wh.stg_constituents,
+        "dim_tickers": wh.dim_tickers,
+        "dim_dates": wh.dim_dates,
+        "dim_economic_regime": wh.dim_economic_regime,
+        "fct_stock_performance": wh.fct_stock_performance,
+    }
+
+
+def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared not-null assertions with failure counts."""
+    return quality.not_null_failures(_models(Warehouse(spark, data_dir)))
+
+
+def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared uniqueness assertions with failure counts."""
+    return quality.unique_failures(_models(Warehouse(spark, data_dir)))
+
+
+def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared accepted-value assertions with failure counts."""
+    return quality.accepted_value_failures(_models(Warehouse(spark, data_dir)))
+
+
+def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared relationship assertion (fact ticker keys exist in the dimension)."""
+    return quality.relationship_failures(_models(Warehouse(spark, data_dir)))
+
+
+def raw_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each raw table used by the ingestion checks and the run log."""
+    raw = RawTables(spark, data_dir)
+    return quality.row_counts({
+        "economic_indicators": raw.economic_indicators, "stock_prices": raw.stock_prices,
+        "constituents": raw.constituents, "run_logs": raw.run_logs})
+
+
+def verify_raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw row counts against their minimums (the gate's evidence; see ``plans.ingest``)."""
+    raw = RawTables(spark, data_dir)
+    return quality.row_count_checks({
+        "economic_indicators": raw.economic_indicators, "stock_prices": raw.stock_prices,
+        "constituents": raw.constituents})
+
+
+# Run health -----------------------------------------------------------------------------
+
+def recent_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty most recently logged task outcomes."""
+    return runs.recent_runs(RawTables(spark, data_dir).run_logs)
+
+
+def success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of successes among the fifty most recent outcomes."""
+    return runs.success_rate(RawTables(spark, data_dir).run_logs)
+
+
+def task_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attempts, outcomes and mean successful duration per run date and task."""
+    return runs.task_health_by_day(RawTables(spark, data_dir).run_logs)
+
+
+def failure_messages_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures grouped by task and normalised message."""
+    return runs.failure_messages_summary(RawTables(spark, data_dir).run_logs)
+
+
+def run_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 95th percentile of successful durations per task."""
+    return runs.run_duration_percentiles(RawTables(spark, data_dir).run_logs)
+
+
+# Bar and macro hygiene ------------------------------------------------------------------
+
+def duplicate_bar_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged ticker-days held more than once, with the spread of their closes."""
+    return bars.duplicate_bar_report(Warehouse(spark, data_dir).stg_stock_prices)
+
+
+def dedupe_latest_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One staged bar per ticker and day, from the latest load."""
+    return bars.dedupe_latest_bars(Warehouse(spark, data_dir).kept_bars)
+
+
+def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticker-days whose landed close changed between loads."""
+    return bars.price_revisions(RawTables(spark, data_dir).stock_prices)
+
+
+def late_bar_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load, kept bars dated no later than what earlier loads held for the ticker."""
+    return bars.late_bar_arrivals(RawTables(spark, data_dir).stock_prices)
+
+
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per staged ticker: span, bars, weekend bars and missing weekdays."""
+    return bars.calendar_coverage(Warehouse(spark, data_dir).stg_stock_prices)
+
+
+def bars_without_constituent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged tickers with no constituent row."""
+    wh = Warehouse(spark, data_dir)
+    return bars.bars_without_constituent(wh.stg_stock_prices, wh.dim_tickers)
+
+
+def months_without_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months with staged bars but no regime row."""
+    wh = Warehouse(spark, data_dir)
+    return bars.months_without_regime(wh.stg_stock_prices, wh.dim_economic_regime)
+
+
+def bar_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Implausible bars (inverted ranges, prices outside the range, outsized jumps)."""
+    return bars.bar_anomaly_flags(bars.dedupe_latest_bars(Warehouse(spark, data_dir).kept_bars))
+
+
+def quarantine_invalid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed bars staging rejects, with the reason (computed; ``plans.ingest`` stores them)."""
+    return bars.quarantine_invalid_bars(RawTables(spark, data_dir).stock_prices)
+
+
+def macro_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Macro observations whose value differs between loads."""
+    return macro.macro_revisions(staging.staged_macro_rows(RawTables(spark, data_dir).economic_indicators))
+
+
+def dedupe_latest_macro(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One macro observation per series and date, from the latest load."""
+    return macro.dedupe_latest_macro(
+        staging.staged_macro_rows(RawTables(spark, data_dir).economic_indicators))
+
+
+# Regimes --------------------------------------------------------------------------------
+
+def regime_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months per regime with first and last month."""
+    return regimes.regime_month_counts(Warehouse(spark, data_dir).dim_economic_regime, spark)
+
+
+def regime_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive runs of months sharing a regime."""
+    return regimes.regime_spells(Warehouse(spark, data_dir).dim_economic_regime)
+
+
+def regime_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-to-month regime transition counts and probabilities."""
+    return regimes.regime_transition_matrix(Warehouse(spark, data_dir).dim_economic_regime)
+
+
+def regime_stationary_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-run share of months per regime implied by the transitions."""
+    return regimes.regime_stationary_distribution(
+        Warehouse(spark, data_dir).dim_economic_regime, spark)
+
+
+def regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months grouped into five k-means clusters of standardised macro measures."""
+    return regimes.regime_clusters(Warehouse(spark, data_dir).dim_economic_regime)
+
+
+def next_month_regime_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Markov forecast of the regime of the month after the latest one."""
+    return regimes.next_month_regime_forecast(
+        Warehouse(spark, data_dir).dim_economic_regime, spark)
+
+
+# Universe, landed files and pages --------------------------------------------------------
+
+def symbol_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct cleaned symbols of all watchlists."""
+    return universe.symbol_universe(RawTables(spark, data_dir).watchlists)
+
+
+def symbol_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per universe symbol: landed bars and bars the ingest keeps."""
+    raw = RawTables(spark, data_dir)
+    return universe.symbol_coverage(universe.symbol_universe(raw.watchlists), raw.stock_prices)
+
+
+def universe_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols of the universe, the constituents and the bars, and where each is missing."""
+    raw = RawTables(spark, data_dir)
+    return universe.universe_diff(raw.watchlists, raw.constituents, raw.stock_prices)
+
+
+def landed_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed object classified by dataset and run date."""
+    return landed.classify_landed_files(RawTables(spark, data_dir).landed_files)
+
+
+def snapshot_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected snapshots missing from the landed listing (default run-date range)."""
+    s = DEFAULT
+    return landed.snapshot_presence(spark, RawTables(spark, data_dir).landed_files,
+                                    s.snapshot_first, s.snapshot_last)
+
+
+def html_table_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header-to-cell maps for the rows of each page's first HTML table."""
+    return extract_first_tables(RawTables(spark, data_dir).constituent_pages)
+
+
+def constituent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers added, removed or changed between the stored snapshot and the pages."""
+    wh = Warehouse(spark, data_dir)
+    fetched = constituents_from_pages(wh.raw.constituent_pages)
+    return universe.constituent_changes(wh.stg_constituents, fetched)
