@@ -105,7 +105,7 @@ def late_bar_arrivals(bars: DataFrame, settings: Settings = DEFAULT) -> DataFram
         Window.unboundedPreceding, -1)
     horizon = per_load.select("ticker", "ingested_at",
                               F.max("max_date").over(earlier).alias("held_until"))
-    horizon = broadcast_if_small(horizon, settings.broadcast_max_rows)
+    horizon = broadcast_if_small(horizon, settings.broadcast_max_bytes)
     joined = per_day.join(horizon, ["ticker", "ingested_at"])
     late = F.col("held_until").isNotNull() & (F.col("date") <= F.col("held_until"))
     return (
@@ -140,7 +140,7 @@ def calendar_coverage(staged_bars: DataFrame) -> DataFrame:
 def bars_without_constituent(staged_bars: DataFrame, tickers: DataFrame,
                              settings: Settings = DEFAULT) -> DataFrame:
     """Staged tickers matching no ticker-dimension row (exact text), with bars and span."""
-    known = broadcast_if_small(tickers.select("ticker").distinct(), settings.broadcast_max_rows)
+    known = broadcast_if_small(tickers.select("ticker").distinct(), settings.broadcast_max_bytes)
     return (
         staged_bars.join(known, "ticker", "left_anti").groupBy("ticker")
         .agg(F.count(F.lit(1)).alias("bars"), F.min("price_date").alias("first_date"),
@@ -151,7 +151,7 @@ def bars_without_constituent(staged_bars: DataFrame, tickers: DataFrame,
 def months_without_regime(staged_bars: DataFrame, regimes: DataFrame,
                           settings: Settings = DEFAULT) -> DataFrame:
     """Months holding staged bars but no regime row, with their bar counts."""
-    months = broadcast_if_small(regimes.select("month").distinct(), settings.broadcast_max_rows)
+    months = broadcast_if_small(regimes.select("month").distinct(), settings.broadcast_max_bytes)
     return (
         staged_bars.groupBy(F.trunc("price_date", "month").alias("month"))
         .agg(F.count(F.lit(1)).alias("bars"))

@@ -71,18 +71,20 @@ def macro_monthly_panel(staged_macro: DataFrame) -> DataFrame:
     )
 
 
+def _with_cpi_lag(panel: DataFrame, settings: Settings) -> DataFrame:
+    ago = F.lag("cpi", settings.cpi_lag_rows).over(Window.orderBy("month"))
+    return (panel.withColumn("cpi_year_ago", ago)
+            .withColumn("cpi_yoy_pct", F.try_divide(F.col("cpi") - F.col("cpi_year_ago"),
+                                                     F.col("cpi_year_ago")) * 100))
+
+
 def cpi_year_over_year(panel: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """CPI against the panel row ``cpi_lag_rows`` rows earlier (rows, not months).
 
     The window has no partition key; the panel holds one row per calendar month, so
     the single sorted partition stays a few hundred rows at any data volume.
     """
-    ago = F.lag("cpi", settings.cpi_lag_rows).over(Window.orderBy("month"))
-    return (
-        panel.select("month", "cpi", ago.alias("cpi_year_ago"))
-        .withColumn("cpi_yoy_pct", F.try_divide(F.col("cpi") - F.col("cpi_year_ago"),
-                                                 F.col("cpi_year_ago")) * 100)
-    )
+    return _with_cpi_lag(panel, settings).select("month", "cpi", "cpi_year_ago", "cpi_yoy_pct")
 
 
 def regime_label(inflation, rate, unemployment, settings: Settings = DEFAULT):
@@ -98,10 +100,9 @@ def regime_label(inflation, rate, unemployment, settings: Settings = DEFAULT):
 
 
 def dim_economic_regime(staged_macro: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Each panel month classified into one of the five regimes."""
-    panel = macro_monthly_panel(staged_macro)
-    yoy = cpi_year_over_year(panel, settings)
-    return yoy.join(panel.drop("cpi"), "month").select(
+    """Each panel month classified into one of the five regimes (one aggregate, one window)."""
+    yoy = _with_cpi_lag(macro_monthly_panel(staged_macro), settings)
+    return yoy.select(
         hash_key("month").alias("regime_id"),
         "month",
         "fed_funds_rate",
@@ -132,12 +133,12 @@ def fct_stock_performance(staged_bars: DataFrame, tickers: DataFrame, dates: Dat
     """Every staged bar with its metrics and its ticker, calendar and regime attributes.
 
     The three dimensions are bounded by construction (a constituent snapshot, a calendar,
-    a monthly series), so each is broadcast after a row-count check and the bars are
+    a monthly series), so each is broadcast after a size check and the bars are
     never shuffled: the join runs map-side on the bar partitions, which also keeps a
     hot ticker from landing in one task. Left joins keep every bar; a ticker listed
     twice in the dimension doubles its bars.
     """
-    limit = settings.broadcast_max_rows
+    limit = settings.broadcast_max_bytes
     t = broadcast_if_small(tickers.select("ticker", "ticker_id", "sector", "company_name"), limit)
     d = broadcast_if_small(
         dates.select(F.col("full_date").alias("_full_date"), "date_id", "year", "month",

@@ -98,7 +98,7 @@ def relationship_failures(models: dict[str, DataFrame],
     for child, column, parent, field in RELATIONSHIP_CHECKS:
         keys = broadcast_if_small(
             models[parent].select(F.col(field).alias("_key")).distinct(),
-            settings.broadcast_max_rows)
+            settings.broadcast_max_bytes)
         orphans = (models[child].where(F.col(column).isNotNull())
                    .join(keys, F.col(column) == F.col("_key"), "left_anti"))
         frames.append(_result(child, column, orphans.agg(F.count(F.lit(1)).alias("failures"))))

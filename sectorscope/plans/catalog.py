@@ -9,12 +9,16 @@ without collecting it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectorscope.config import DEFAULT
 from sectorscope.operators import bars, landed, macro, marts, quality, regimes, reports, runs
 from sectorscope.operators import staging, universe
 from sectorscope.operators.constituents import constituents_from_pages
+from sectorscope.functions.clock import now_utc
+from sectorscope.plans import ingest, warehouse
 from sectorscope.plans.models import Warehouse
+from sectorscope.session import new_workspace
 from sectorscope.sources.html import extract_first_tables
 from sectorscope.sources.tables import RawTables
 
@@ -348,3 +352,77 @@ def constituent_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = Warehouse(spark, data_dir)
     fetched = constituents_from_pages(wh.raw.constituent_pages)
     return universe.constituent_changes(wh.stg_constituents, fetched)
+
+
+# Stored warehouse --------------------------------------------------------------------
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every model into a fresh store below the shared folder; rows per model."""
+    return warehouse.build_warehouse(spark, data_dir, new_workspace(spark, "warehouse"))
+
+
+def dq_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, evaluate all 33 declared assertions and persist the outcome."""
+    root = new_workspace(spark, "warehouse")
+    warehouse.build_warehouse(spark, data_dir, root)
+    return warehouse.run_quality_suite(spark, root)
+
+
+# Years rewritten by the registered correction job.
+CORRECTED_YEARS = (2012, 2020, 2024)
+
+
+def rebuild_fact_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the fact for selected years from the current inputs; those years' rows."""
+    fact = warehouse.rebuild_fact_years(spark, data_dir, new_workspace(spark, "warehouse"),
+                                        CORRECTED_YEARS)
+    return fact.select("performance_id", "ticker", "price_date", "close_price",
+                       "daily_return_pct", "sector", "year", "economic_regime")
+
+
+def upsert_fact_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landed loads into the fact in load order instead of rebuilding it."""
+    return warehouse.upsert_fact_incremental(spark, data_dir, new_workspace(spark, "warehouse"))
+
+
+# Ingestion runs --------------------------------------------------------------------------
+
+def _run(spark: SparkSession, run_date=None) -> ingest.IngestRun:
+    clock = now_utc()
+    return ingest.IngestRun(spark, new_workspace(spark, "lake"), run_date or clock.date(), clock)
+
+
+def ingest_macro_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed macro observations of the four used series into a fresh lake."""
+    return ingest.ingest_macro_series(_run(spark), RawTables(spark, data_dir).economic_indicators)
+
+
+def ingest_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed bars of the watchlist universe into a fresh lake."""
+    raw = RawTables(spark, data_dir)
+    return ingest.ingest_daily_bars(_run(spark), raw.stock_prices, raw.watchlists)
+
+
+def ingest_constituents_from_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the fetched pages and replace the raw constituents table of a fresh lake."""
+    return ingest.ingest_constituents_from_pages(_run(spark), RawTables(spark, data_dir).constituent_pages)
+
+
+def daily_ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily chain for the latest landed run date; returns its run-log rows."""
+    raw = RawTables(spark, data_dir)
+    latest = (landed.classify_landed_files(raw.landed_files).where("valid")
+              .agg(F.max("run_date")).first()[0])
+    tables = {name: getattr(raw, name)
+              for name in ("economic_indicators", "stock_prices", "constituents")}
+    return ingest.daily_ingestion_run(_run(spark, latest), tables, raw.landed_files,
+                                      raw.constituent_pages, raise_on_failure=False)
+
+
+def quarantine_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the rejected bars to a quarantine table with their reason; rows per reason."""
+    run = _run(spark)
+    rejects = bars.quarantine_invalid_bars(RawTables(spark, data_dir).stock_prices)
+    run.store.publish(rejects, "quarantine_bars")
+    return run.store.read("quarantine_bars").groupBy("reason").agg(
+        F.count(F.lit(1)).alias("rows"))
