@@ -99,9 +99,9 @@ def regime_label(inflation, rate, unemployment, settings: Settings = DEFAULT):
     )
 
 
-def dim_economic_regime(staged_macro: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Each panel month classified into one of the five regimes (one aggregate, one window)."""
-    yoy = _with_cpi_lag(macro_monthly_panel(staged_macro), settings)
+def dim_economic_regime_from_panel(panel: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Classify each month of a monthly panel (one window over the panel's months)."""
+    yoy = _with_cpi_lag(panel, settings)
     return yoy.select(
         hash_key("month").alias("regime_id"),
         "month",
@@ -113,6 +113,11 @@ def dim_economic_regime(staged_macro: DataFrame, settings: Settings = DEFAULT) -
     )
 
 
+def dim_economic_regime(staged_macro: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Each panel month classified into one of the five regimes (one aggregate, one window)."""
+    return dim_economic_regime_from_panel(macro_monthly_panel(staged_macro), settings)
+
+
 def price_metric_columns():
     """Open-to-close P&L, return in percent (NULL for a zero open) and intraday range."""
     pnl = F.col("close_price") - F.col("open_price")

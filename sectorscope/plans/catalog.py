@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.config import DEFAULT
 from sectorscope.operators import bars, landed, macro, marts, quality, regimes, reports, runs
-from sectorscope.operators import staging, universe
+from sectorscope.operators import classify, staging, universe
 from sectorscope.operators.constituents import constituents_from_pages
 from sectorscope.functions.clock import now_utc
 from sectorscope.plans import ingest, warehouse
@@ -426,3 +426,8 @@ def quarantine_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     run.store.publish(rejects, "quarantine_bars")
     return run.store.read("quarantine_bars").groupBy("reason").agg(
         F.count(F.lit(1)).alias("rows"))
+
+
+def sector_classifier_from_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted sector per ticker from its daily return history."""
+    return classify.sector_classifier_from_returns(Warehouse(spark, data_dir).fct_stock_performance)
