@@ -123,3 +123,11 @@ SELECT table_name, row_count, min_rows, row_count >= min_rows AS passed FROM (
   UNION ALL SELECT 'stock_prices', count(*), CAST(200000 AS BIGINT) FROM stock_prices
   UNION ALL SELECT 'constituents', count(*), CAST(500 AS BIGINT) FROM constituents)
 """
+
+FAILURE_MESSAGES_SUMMARY_SQL = """
+SELECT task_name,
+       regexp_replace(regexp_replace(error_message, '^[\\s\\p{Z}\\x{0B}\\x{85}]+|[\\s\\p{Z}\\x{0B}\\x{85}]+$', '', 'g'),
+                      '[0-9]+', '#', 'g') AS message,
+       count(*) AS failures, min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
+FROM run_logs WHERE status = 'failure' GROUP BY 1, 2 ORDER BY 1, 2
+"""

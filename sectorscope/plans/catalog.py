@@ -261,11 +261,6 @@ def bar_anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.bar_anomaly_flags(bars.dedupe_latest_bars(Warehouse(spark, data_dir).kept_bars))
 
 
-def quarantine_invalid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed bars staging rejects, with the reason (computed; ``plans.ingest`` stores them)."""
-    return bars.quarantine_invalid_bars(RawTables(spark, data_dir).stock_prices)
-
-
 def macro_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Macro observations whose value differs between loads."""
     return macro.macro_revisions(staging.staged_macro_rows(RawTables(spark, data_dir).economic_indicators))
@@ -419,13 +414,10 @@ def daily_ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                       raw.constituent_pages, raise_on_failure=False)
 
 
-def quarantine_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the rejected bars to a quarantine table with their reason; rows per reason."""
-    run = _run(spark)
-    rejects = bars.quarantine_invalid_bars(RawTables(spark, data_dir).stock_prices)
-    run.store.publish(rejects, "quarantine_bars")
-    return run.store.read("quarantine_bars").groupBy("reason").agg(
-        F.count(F.lit(1)).alias("rows"))
+def quarantine_invalid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the bars staging rejects, with their reason, to a quarantine table in a fresh
+    lake, log the count per reason, and return the stored rejects."""
+    return ingest.quarantine_bars(_run(spark), RawTables(spark, data_dir).stock_prices)
 
 
 def sector_classifier_from_returns(spark: SparkSession, data_dir: str) -> DataFrame:
