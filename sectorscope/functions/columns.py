@@ -55,10 +55,14 @@ def annualized_mean_return(ret: Column | str, days_per_year: int = 252) -> Colum
     total does not depend on summation order, which keeps results identical however
     the rows are partitioned. NULL when every return is NULL.
     """
-    ret = col(ret)
-    units = F.sum(F.round(ret * 10000).cast("long")).cast("double")
-    mean = F.try_divide(units, F.count(ret).cast("double")) / F.lit(10000.0)
-    return F.round(mean * F.lit(float(days_per_year)), 2)
+    name = ret if isinstance(ret, str) else None
+    if name is None:
+        units = F.sum(F.round(col(ret) * 10000).cast("long")).cast("double")
+        mean = F.try_divide(units, F.count(col(ret)).cast("double")) / F.lit(10000.0)
+        return F.round(mean * F.lit(float(days_per_year)), 2)
+    return F.expr(
+        f"round(try_divide(CAST(sum(CAST(round({name} * 10000) AS BIGINT)) AS DOUBLE), "
+        f"CAST(count({name}) AS DOUBLE)) / 10000.0D * {float(days_per_year)}D, 2)")
 
 
 def weekdays_before(day: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectorscope.config import (
-    DEFAULT, REGIME_ACCOMMODATIVE, REGIME_HIGH_UNEMPLOYMENT, REGIME_NEAR_ZERO, REGIME_NORMAL,
+    DEFAULT, SURROGATE_KEY_NULL, REGIME_ACCOMMODATIVE, REGIME_HIGH_UNEMPLOYMENT, REGIME_NEAR_ZERO, REGIME_NORMAL,
     REGIME_TIGHTENING, Settings,
 )
 from sectorscope.functions.columns import hash_key, round_half_away
@@ -35,22 +35,21 @@ def dim_dates(spark: SparkSession, settings: Settings = DEFAULT) -> DataFrame:
     Generated with ``spark.range`` so the rows are produced in parallel.
     """
     days = (settings.calendar_end - settings.calendar_start).days
-    day = F.date_add(F.lit(settings.calendar_start), F.col("id").cast("int"))
-    dow = F.dayofweek("full_date")
+    start = settings.calendar_start.isoformat()
     return (
         spark.range(max(days, 0))
-        .select(day.alias("full_date"))
-        .select(
-            hash_key("full_date").alias("date_id"),
+        .selectExpr(f"date_add(DATE'{start}', CAST(id AS INT)) AS full_date")
+        .selectExpr(
+            f"md5(coalesce(CAST(full_date AS STRING), '{SURROGATE_KEY_NULL}')) AS date_id",
             "full_date",
-            F.year("full_date").cast("long").alias("year"),
-            F.month("full_date").cast("long").alias("month"),
-            F.quarter("full_date").cast("long").alias("quarter"),
-            dow.cast("long").alias("day_of_week"),
-            F.date_format("full_date", "MMMM").alias("month_name"),
-            (~dow.isin(1, 7)).alias("is_weekday"),
-            F.trunc("full_date", "month").alias("month_start"),
-            F.trunc("full_date", "quarter").alias("quarter_start"),
+            "CAST(year(full_date) AS BIGINT) AS year",
+            "CAST(month(full_date) AS BIGINT) AS month",
+            "CAST(quarter(full_date) AS BIGINT) AS quarter",
+            "CAST(dayofweek(full_date) AS BIGINT) AS day_of_week",
+            "date_format(full_date, 'MMMM') AS month_name",
+            "dayofweek(full_date) NOT IN (1, 7) AS is_weekday",
+            "trunc(full_date, 'month') AS month_start",
+            "trunc(full_date, 'quarter') AS quarter_start",
         )
     )
 
@@ -118,14 +117,17 @@ def dim_economic_regime(staged_macro: DataFrame, settings: Settings = DEFAULT) -
     return dim_economic_regime_from_panel(macro_monthly_panel(staged_macro), settings)
 
 
+PRICE_METRIC_EXPRS = (
+    "round(close_price - open_price, 4) AS daily_pnl",
+    "round(try_divide(close_price - open_price, open_price) * 100, 4) AS daily_return_pct",
+    "round(high_price - low_price, 4) AS daily_range",
+)
+
+
 def price_metric_columns():
-    """Open-to-close P&L, return in percent (NULL for a zero open) and intraday range."""
-    pnl = F.col("close_price") - F.col("open_price")
-    return [
-        round_half_away(pnl, 4).alias("daily_pnl"),
-        round_half_away(F.try_divide(pnl, F.col("open_price")) * 100, 4).alias("daily_return_pct"),
-        round_half_away(F.col("high_price") - F.col("low_price"), 4).alias("daily_range"),
-    ]
+    """Open-to-close P&L, return in percent (NULL for a zero open) and intraday range,
+    each rounded to 4 places, halves away from zero."""
+    return [F.expr(e) for e in PRICE_METRIC_EXPRS]
 
 
 def daily_price_metrics(staged_bars: DataFrame) -> DataFrame:
@@ -155,11 +157,12 @@ def fct_stock_performance(staged_bars: DataFrame, tickers: DataFrame, dates: Dat
         staged_bars
         .join(t, "ticker", "left")
         .join(d, F.col("price_date") == F.col("_full_date"), "left")
-        .join(r, F.trunc("price_date", "month") == F.col("_regime_month"), "left")
-        .select(
-            hash_key("ticker", "price_date").alias("performance_id"),
+        .join(r, F.expr("trunc(price_date, 'month') = _regime_month"), "left")
+        .selectExpr(
+            f"md5(concat_ws('-', coalesce(ticker, '{SURROGATE_KEY_NULL}'), "
+            f"coalesce(CAST(price_date AS STRING), '{SURROGATE_KEY_NULL}'))) AS performance_id",
             "ticker", "price_date", "open_price", "high_price", "low_price", "close_price",
-            "volume", *price_metric_columns(), "ticker_id", "sector", "company_name",
+            "volume", *PRICE_METRIC_EXPRS, "ticker_id", "sector", "company_name",
             "date_id", "year", "month", "quarter", "is_weekday", "regime_id", "economic_regime",
         )
     )

@@ -13,28 +13,36 @@ from pyspark.sql import functions as F
 
 from sectorscope.config import DEFAULT, SERIES_LABELS, Settings
 from sectorscope.functions.clock import clock_column
-from sectorscope.functions.columns import is_positive_number, nan_to_null, round_half_away
 
 
 def bar_keep_condition(settings: Settings = DEFAULT):
-    """Rows staging keeps: a numeric close above zero, dated on or after the history start."""
-    return is_positive_number("close") & (F.col("date") >= F.lit(settings.history_start))
+    """Rows staging keeps: a numeric close above zero, dated on or after the history start.
+
+    Spark orders NaN above every number, so NaN is excluded explicitly.
+    """
+    return F.expr(f"close IS NOT NULL AND NOT isnan(close) AND close > 0 "
+                  f"AND date >= DATE'{settings.history_start.isoformat()}'")
+
+
+def _staged_price(column: str) -> str:
+    """A price rounded to 4 places, halves away from zero; NaN staged as NULL."""
+    return f"round(CASE WHEN isnan({column}) THEN NULL ELSE {column} END, 4)"
 
 
 def shape_staged_bars(bars: DataFrame) -> DataFrame:
-    """Staging's column shaping of kept bars; ``ingested_at`` is carried along."""
-    def price(c: str):
-        return round_half_away(nan_to_null(c), 4)
+    """Staging's column shaping of kept bars; ``ingested_at`` is carried along.
 
-    return bars.select(
-        F.upper("ticker").alias("ticker"),
-        F.col("date").alias("price_date"),
-        price("open").alias("open_price"),
-        price("high").alias("high_price"),
-        price("low").alias("low_price"),
-        price("close").alias("close_price"),
-        F.col("volume"),
-        F.col("ingested_at"),
+    Written as one SQL projection, so the plan is built with a single call.
+    """
+    return bars.selectExpr(
+        "upper(ticker) AS ticker",
+        "date AS price_date",
+        f"{_staged_price('open')} AS open_price",
+        f"{_staged_price('high')} AS high_price",
+        f"{_staged_price('low')} AS low_price",
+        f"{_staged_price('close')} AS close_price",
+        "volume",
+        "ingested_at",
     )
 
 
