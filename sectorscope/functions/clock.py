@@ -17,3 +17,12 @@ def clock_column(clock: dt.datetime | None) -> Column:
     if clock is None:
         return F.current_timestamp()
     return F.lit(clock).cast("timestamp")
+
+
+def clock_sql(clock: dt.datetime | None) -> str:
+    """The clock as a Spark SQL expression: an instant literal, or ``current_timestamp()``."""
+    if clock is None:
+        return "current_timestamp()"
+    instant = clock.astimezone(dt.timezone.utc) if clock.tzinfo else clock.replace(
+        tzinfo=dt.timezone.utc)
+    return f"CAST('{instant.strftime('%Y-%m-%dT%H:%M:%S.%f')}Z' AS TIMESTAMP)"

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.config import (
     DEFAULT, SURROGATE_KEY_NULL, REGIME_ACCOMMODATIVE, REGIME_HIGH_UNEMPLOYMENT, REGIME_NEAR_ZERO, REGIME_NORMAL,
     REGIME_TIGHTENING, Settings,
 )
-from sectorscope.functions.columns import hash_key, round_half_away
 from sectorscope.functions.joins import broadcast_if_small
 from sectorscope.operators.staging import STAGED_BARS_SQL, STAGED_CONSTITUENTS_SQL, STAGED_MACRO_SQL
 
@@ -23,8 +22,8 @@ FACT_COLUMNS = (
 
 def dim_tickers(staged_constituents: DataFrame) -> DataFrame:
     """One row per staged constituent row with an MD5 key of the ticker (no dedup)."""
-    return staged_constituents.select(
-        hash_key("ticker").alias("ticker_id"),
+    return staged_constituents.selectExpr(
+        f"md5(coalesce(ticker, '{SURROGATE_KEY_NULL}')) AS ticker_id",
         "ticker", "company_name", "sector", "sub_industry", "date_added",
     )
 
@@ -60,21 +59,21 @@ def macro_monthly_panel(staged_macro: DataFrame) -> DataFrame:
     Months with only other series (GDP, unknown ids) appear with NULL measures, as they
     take a position in the year-over-year lag. One aggregate, one shuffle.
     """
-    def largest(series: str):
-        return F.max(F.when(F.col("series_id") == series, F.col("indicator_value")))
+    def largest(series: str, name: str):
+        return F.expr(f"max(CASE WHEN series_id = '{series}' THEN indicator_value END)").alias(name)
 
-    return staged_macro.groupBy(F.trunc("indicator_date", "month").alias("month")).agg(
-        largest("FEDFUNDS").alias("fed_funds_rate"),
-        largest("CPIAUCSL").alias("cpi"),
-        largest("UNRATE").alias("unemployment_rate"),
+    return staged_macro.groupBy(F.expr("trunc(indicator_date, 'month')").alias("month")).agg(
+        largest("FEDFUNDS", "fed_funds_rate"),
+        largest("CPIAUCSL", "cpi"),
+        largest("UNRATE", "unemployment_rate"),
     )
 
 
 def _with_cpi_lag(panel: DataFrame, settings: Settings) -> DataFrame:
-    ago = F.lag("cpi", settings.cpi_lag_rows).over(Window.orderBy("month"))
-    return (panel.withColumn("cpi_year_ago", ago)
-            .withColumn("cpi_yoy_pct", F.try_divide(F.col("cpi") - F.col("cpi_year_ago"),
-                                                     F.col("cpi_year_ago")) * 100))
+    lag = settings.cpi_lag_rows
+    return panel.selectExpr(
+        "*", f"lag(cpi, {lag}) OVER (ORDER BY month) AS cpi_year_ago").selectExpr(
+        "*", "try_divide(cpi - cpi_year_ago, cpi_year_ago) * 100 AS cpi_yoy_pct")
 
 
 def cpi_year_over_year(panel: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -86,29 +85,26 @@ def cpi_year_over_year(panel: DataFrame, settings: Settings = DEFAULT) -> DataFr
     return _with_cpi_lag(panel, settings).select("month", "cpi", "cpi_year_ago", "cpi_yoy_pct")
 
 
-def regime_label(inflation, rate, unemployment, settings: Settings = DEFAULT):
-    """First matching rule wins; a comparison with NULL is false, so NULLs fall through."""
-    high_inflation = inflation > settings.inflation_high
+def regime_label_sql(inflation: str, rate: str, unemployment: str,
+                     settings: Settings = DEFAULT) -> str:
+    """The regime rules as one SQL CASE (first match wins; NULL comparisons are false)."""
+    high = f"{inflation} > {settings.inflation_high}D"
     return (
-        F.when(high_inflation & (rate > settings.tight_rate), REGIME_TIGHTENING)
-        .when(high_inflation & (rate <= settings.tight_rate), REGIME_ACCOMMODATIVE)
-        .when(rate < settings.near_zero_rate, REGIME_NEAR_ZERO)
-        .when(unemployment > settings.unemployment_high, REGIME_HIGH_UNEMPLOYMENT)
-        .otherwise(REGIME_NORMAL)
+        f"CASE WHEN {high} AND {rate} > {settings.tight_rate}D THEN '{REGIME_TIGHTENING}' "
+        f"WHEN {high} AND {rate} <= {settings.tight_rate}D THEN '{REGIME_ACCOMMODATIVE}' "
+        f"WHEN {rate} < {settings.near_zero_rate}D THEN '{REGIME_NEAR_ZERO}' "
+        f"WHEN {unemployment} > {settings.unemployment_high}D THEN '{REGIME_HIGH_UNEMPLOYMENT}' "
+        f"ELSE '{REGIME_NORMAL}' END"
     )
 
 
 def dim_economic_regime_from_panel(panel: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Classify each month of a monthly panel (one window over the panel's months)."""
-    yoy = _with_cpi_lag(panel, settings)
-    return yoy.select(
-        hash_key("month").alias("regime_id"),
-        "month",
-        "fed_funds_rate",
-        F.col("cpi_yoy_pct").alias("inflation_rate_yoy"),
-        "unemployment_rate",
-        regime_label(F.col("cpi_yoy_pct"), F.col("fed_funds_rate"), F.col("unemployment_rate"),
-                     settings).alias("economic_regime"),
+    label = regime_label_sql("cpi_yoy_pct", "fed_funds_rate", "unemployment_rate", settings)
+    return _with_cpi_lag(panel, settings).selectExpr(
+        f"md5(coalesce(CAST(month AS STRING), '{SURROGATE_KEY_NULL}')) AS regime_id",
+        "month", "fed_funds_rate", "cpi_yoy_pct AS inflation_rate_yoy", "unemployment_rate",
+        f"{label} AS economic_regime",
     )
 
 
@@ -148,15 +144,14 @@ def fct_stock_performance(staged_bars: DataFrame, tickers: DataFrame, dates: Dat
     limit = settings.broadcast_max_bytes
     t = broadcast_if_small(tickers.select("ticker", "ticker_id", "sector", "company_name"), limit)
     d = broadcast_if_small(
-        dates.select(F.col("full_date").alias("_full_date"), "date_id", "year", "month",
-                     "quarter", "is_weekday"), limit)
+        dates.selectExpr("full_date AS _full_date", "date_id", "year", "month", "quarter",
+                         "is_weekday"), limit)
     r = broadcast_if_small(
-        regimes.select(F.col("month").alias("_regime_month"), "regime_id", "economic_regime"),
-        limit)
+        regimes.selectExpr("month AS _regime_month", "regime_id", "economic_regime"), limit)
     return (
         staged_bars
         .join(t, "ticker", "left")
-        .join(d, F.col("price_date") == F.col("_full_date"), "left")
+        .join(d, F.expr("price_date = _full_date"), "left")
         .join(r, F.expr("trunc(price_date, 'month') = _regime_month"), "left")
         .selectExpr(
             f"md5(concat_ws('-', coalesce(ticker, '{SURROGATE_KEY_NULL}'), "

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.config import DEFAULT, SERIES_LABELS, Settings
-from sectorscope.functions.clock import clock_column
+from sectorscope.functions.clock import clock_sql
 
 
 def bar_keep_condition(settings: Settings = DEFAULT):
@@ -58,39 +58,32 @@ def stage_stock_prices(bars: DataFrame, clock: dt.datetime | None = None,
     The filter reads the unrounded close, so a close of 0.00004 survives as 0.0. A NaN
     price is staged as NULL. Tickers keep their padding.
     """
-    return kept_bars(bars, settings).select(
+    return kept_bars(bars, settings).selectExpr(
         "ticker", "price_date", "open_price", "high_price", "low_price", "close_price",
-        "volume", clock_column(clock).alias("dbt_updated_at"),
+        "volume", f"{clock_sql(clock)} AS dbt_updated_at",
     )
 
 
 def stage_constituents(constituents: DataFrame, clock: dt.datetime | None = None) -> DataFrame:
     """Upper-cased tickers, rows without a ticker dropped, other fields as landed."""
-    return constituents.where(F.col("ticker").isNotNull()).select(
-        F.upper("ticker").alias("ticker"),
-        "company_name", "sector", "sub_industry",
-        F.col("date_added").cast("date").alias("date_added"),
-        clock_column(clock).alias("dbt_updated_at"),
+    return constituents.where("ticker IS NOT NULL").selectExpr(
+        "upper(ticker) AS ticker", "company_name", "sector", "sub_industry",
+        "CAST(date_added AS DATE) AS date_added", f"{clock_sql(clock)} AS dbt_updated_at",
     )
 
 
-def _label(series: str, position: int):
-    chain = None
-    for sid, labels in SERIES_LABELS.items():
-        cond = F.col(series) == F.lit(sid)
-        chain = F.when(cond, labels[position]) if chain is None else chain.when(cond, labels[position])
-    return chain
+def _label_sql(position: int) -> str:
+    """CASE over the exact series id giving its display name (0) or frequency (1)."""
+    whens = " ".join(f"WHEN '{sid}' THEN '{labels[position]}'"
+                     for sid, labels in SERIES_LABELS.items())
+    return f"CASE series_id {whens} END"
 
 
 def staged_macro_rows(indicators: DataFrame) -> DataFrame:
     """Numeric observations, labelled, with their load time (no date filter, no dedup)."""
-    return indicators.where(F.col("value").isNotNull() & ~F.isnan("value")).select(
-        F.col("series_id"),
-        F.col("date").alias("indicator_date"),
-        F.col("value").alias("indicator_value"),
-        _label("series_id", 0).alias("indicator_name"),
-        _label("series_id", 1).alias("frequency"),
-        F.col("ingested_at"),
+    return indicators.where("value IS NOT NULL AND NOT isnan(value)").selectExpr(
+        "series_id", "date AS indicator_date", "value AS indicator_value",
+        f"{_label_sql(0)} AS indicator_name", f"{_label_sql(1)} AS frequency", "ingested_at",
     )
 
 
@@ -99,9 +92,9 @@ def stage_macro_indicators(indicators: DataFrame, clock: dt.datetime | None = No
 
     Unknown series ids (lower-case variants included) are kept with NULL labels.
     """
-    return staged_macro_rows(indicators).select(
+    return staged_macro_rows(indicators).selectExpr(
         "series_id", "indicator_date", "indicator_value", "indicator_name", "frequency",
-        clock_column(clock).alias("dbt_updated_at"),
+        f"{clock_sql(clock)} AS dbt_updated_at",
     )
 
 

@@ -113,7 +113,7 @@ def test_regime_rules(spark, inflation, rate, unemployment, label):
 
     df = spark.createDataFrame([(num(inflation), num(rate), num(unemployment))],
                                "i double, r double, u double")
-    got = df.select(marts.regime_label(F.col("i"), F.col("r"), F.col("u"))).first()[0]
+    got = df.select(F.expr(marts.regime_label_sql("i", "r", "u"))).first()[0]
     assert got == label
 
 
