@@ -45,12 +45,10 @@ RELATIONSHIP_CHECKS: tuple[tuple[str, str, str, str], ...] = (
 )
 
 
-def _result(model: str, column: str, failures) -> DataFrame:
-    return failures.select(
-        F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-        F.col("failures").cast("long").alias("failures"),
-        (F.col("failures") == 0).alias("passed"),
-    )
+def _result(model: str, column: str, failures: DataFrame) -> DataFrame:
+    return failures.selectExpr(
+        f"'{model}' AS model", f"'{column}' AS column_name",
+        "CAST(failures AS BIGINT) AS failures", "failures = 0 AS passed")
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -58,16 +56,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def not_null_failures(models: dict[str, DataFrame]) -> DataFrame:
-    """Rows whose column is NULL, per declared (model, column); NaN and '' are not NULL."""
+    """Rows whose column is NULL, per declared (model, column); NaN and '' are not NULL.
+
+    All checks of one model share a single aggregate (one scan of the model).
+    """
     frames = []
     for model, columns in NOT_NULL_CHECKS:
-        counts = models[model].agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
+        counts = models[model].agg(*[F.expr(f"count_if({c} IS NULL)").alias(c) for c in columns])
         stack = ", ".join(f"'{c}', `{c}`" for c in columns)
-        frames.append(
-            counts.selectExpr(f"stack({len(columns)}, {stack}) as (column_name, failures)")
-            .select(F.lit(model).alias("model"), "column_name",
-                    F.col("failures").cast("long").alias("failures"),
-                    (F.col("failures") == 0).alias("passed")))
+        frames.append(counts.selectExpr(
+            f"'{model}' AS model",
+            f"stack({len(columns)}, {stack}) AS (column_name, failures)").selectExpr(
+            "model", "column_name", "CAST(failures AS BIGINT) AS failures",
+            "failures = 0 AS passed"))
     return _union(frames)
 
 
@@ -75,9 +76,9 @@ def unique_failures(models: dict[str, DataFrame]) -> DataFrame:
     """Distinct non-NULL values occurring in more than one row, per declared key."""
     frames = []
     for model, column in UNIQUE_CHECKS:
-        repeated = (models[model].where(F.col(column).isNotNull())
-                    .groupBy(column).count().where(F.col("count") > 1))
-        frames.append(_result(model, column, repeated.agg(F.count(F.lit(1)).alias("failures"))))
+        repeated = (models[model].where(f"{column} IS NOT NULL")
+                    .groupBy(column).count().where("count > 1"))
+        frames.append(_result(model, column, repeated.agg(F.expr("count(1)").alias("failures"))))
     return _union(frames)
 
 
@@ -85,9 +86,10 @@ def accepted_value_failures(models: dict[str, DataFrame]) -> DataFrame:
     """Distinct non-NULL values outside the accepted list (exact text), per check."""
     frames = []
     for model, column, values in ACCEPTED_VALUE_CHECKS:
-        outside = models[model].where(F.col(column).isNotNull() & ~F.col(column).isin(*values))
+        allowed = ", ".join("'" + v.replace("'", "''") + "'" for v in values)
+        outside = models[model].where(f"{column} IS NOT NULL AND {column} NOT IN ({allowed})")
         frames.append(_result(model, column,
-                              outside.agg(F.count_distinct(column).alias("failures"))))
+                              outside.agg(F.expr(f"count(DISTINCT {column})").alias("failures"))))
     return _union(frames)
 
 
@@ -99,9 +101,9 @@ def relationship_failures(models: dict[str, DataFrame],
         keys = broadcast_if_small(
             models[parent].select(F.col(field).alias("_key")).distinct(),
             settings.broadcast_max_bytes)
-        orphans = (models[child].where(F.col(column).isNotNull())
-                   .join(keys, F.col(column) == F.col("_key"), "left_anti"))
-        frames.append(_result(child, column, orphans.agg(F.count(F.lit(1)).alias("failures"))))
+        orphans = (models[child].where(f"{column} IS NOT NULL")
+                   .join(keys, F.expr(f"{column} = _key"), "left_anti"))
+        frames.append(_result(child, column, orphans.agg(F.expr("count(1)").alias("failures"))))
     return _union(frames)
 
 
@@ -113,8 +115,8 @@ def suite_report(models: dict[str, DataFrame], settings: Settings = DEFAULT) ->
         (accepted_value_failures(models), "accepted_values"),
         (relationship_failures(models, settings), "relationships"),
     ]
-    return _union([df.select("model", "column_name", F.lit(name).alias("check_name"),
-                             "failures", "passed") for df, name in parts])
+    return _union([df.selectExpr("model", "column_name", f"'{name}' AS check_name",
+                                 "failures", "passed") for df, name in parts])
 
 
 def row_counts(tables: dict[str, DataFrame]) -> DataFrame:

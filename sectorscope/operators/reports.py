@@ -18,12 +18,12 @@ from sectorscope.operators.marts import with_warehouse
 
 def year_report_rows(fact: DataFrame) -> DataFrame:
     """Fact rows the yearly sector report uses: weekdays in the calendar, with a sector."""
-    return fact.where(F.col("is_weekday") & F.col("sector").isNotNull())
+    return fact.where("is_weekday AND sector IS NOT NULL")
 
 
 def regime_report_rows(fact: DataFrame) -> DataFrame:
     """Fact rows the regime report uses: weekdays in the calendar, with a regime."""
-    return fact.where(F.col("is_weekday") & F.col("economic_regime").isNotNull())
+    return fact.where("is_weekday AND economic_regime IS NOT NULL")
 
 
 def _annualized(settings: Settings):
@@ -44,7 +44,7 @@ def sector_return_by_quarter(fact: DataFrame, settings: Settings = DEFAULT) -> D
     return (
         year_report_rows(fact).groupBy("year", "quarter", "sector")
         .agg(_annualized(settings).alias("annualized_return"),
-             F.count(F.lit(1)).alias("trading_days"))
+             F.expr("count(1)").alias("trading_days"))
         .orderBy("year", "quarter", "sector")
     )
 
@@ -54,7 +54,7 @@ def sector_return_by_month(fact: DataFrame, settings: Settings = DEFAULT) -> Dat
     return (
         year_report_rows(fact).groupBy("year", "month", "sector")
         .agg(_annualized(settings).alias("annualized_return"),
-             F.count(F.lit(1)).alias("trading_days"))
+             F.expr("count(1)").alias("trading_days"))
         .orderBy("year", "month", "sector")
     )
 
@@ -68,7 +68,7 @@ def sector_return_by_regime(fact: DataFrame, settings: Settings = DEFAULT) -> Da
     return (
         regime_report_rows(fact).groupBy("economic_regime", "sector")
         .agg(_annualized(settings).alias("annualized_return"),
-             F.count(F.lit(1)).alias("trading_days"))
+             F.expr("count(1)").alias("trading_days"))
         .orderBy("economic_regime", F.desc("annualized_return"), "sector")
     )
 
@@ -79,12 +79,12 @@ def sector_return_rollup(fact: DataFrame, settings: Settings = DEFAULT) -> DataF
     ``rollup`` expands each input row into its three grouping levels inside the partial
     aggregate, so the subtotals are means over all their rows, not means of means.
     """
-    level = (F.when(F.grouping_id() == 0, "year_sector")
-             .when(F.grouping_id() == 1, "year").otherwise("all"))
+    level = F.expr("CASE grouping_id() WHEN 0 THEN 'year_sector' WHEN 1 THEN 'year' "
+                   "ELSE 'all' END")
     return (
         year_report_rows(fact).rollup("year", "sector")
         .agg(_annualized(settings).alias("annualized_return"),
-             F.count(F.lit(1)).alias("trading_days"),
+             F.expr("count(1)").alias("trading_days"),
              level.alias("level"))
         .select("level", "year", "sector", "annualized_return", "trading_days")
         .orderBy(F.col("year").asc_nulls_last(), F.col("sector").asc_nulls_last())
@@ -100,7 +100,7 @@ def ticker_return_by_regime(fact: DataFrame, settings: Settings = DEFAULT) -> Da
         regime_report_rows(fact).groupBy("ticker", "economic_regime")
         .agg(F.min("sector").alias("sector"),
              _annualized(settings).alias("annualized_return"),
-             F.count(F.lit(1)).alias("trading_days"))
+             F.expr("count(1)").alias("trading_days"))
         .select("ticker", "economic_regime", "sector", "annualized_return", "trading_days")
     )
 
