@@ -11,7 +11,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sectorscope.config import REGIME_LABELS
+from sectorscope.config import DEFAULT, REGIME_LABELS, Settings
+from sectorscope.functions.columns import annualized_mean_return
+from sectorscope.functions.joins import broadcast_if_small
 from sectorscope.operators.marts import with_warehouse
 
 
@@ -224,3 +226,62 @@ ORDER BY 1, 2
 REGIME_MONTH_COUNTS_SQL = with_warehouse(REGIME_MONTH_COUNTS_BODY)
 REGIME_SPELLS_SQL = with_warehouse(REGIME_SPELLS_BODY)
 REGIME_TRANSITION_MATRIX_SQL = with_warehouse(REGIME_TRANSITION_MATRIX_BODY)
+
+
+def regime_changes(regimes: DataFrame) -> DataFrame:
+    """Months whose regime differs from the previous dimension row: (month, from, to)."""
+    prev = F.lag("economic_regime").over(month_order())
+    return (regimes.select("month", prev.alias("from_regime"),
+                           F.col("economic_regime").alias("to_regime"))
+            .where(F.col("from_regime").isNotNull() & (F.col("from_regime") != F.col("to_regime"))))
+
+
+def sector_returns_after_regime_change(fact: DataFrame, regimes: DataFrame,
+                                       horizon_months: int = 3,
+                                       settings: Settings = DEFAULT) -> DataFrame:
+    """Annualised sector returns in the first months of each new regime, by transition.
+
+    Each change month and the ``horizon_months - 1`` months after it form a window; the
+    weekday fact rows with a sector that fall in a window count toward its (from, to)
+    transition. ``changes`` is how many changes contributed rows. The windows are one
+    row per change and month (bounded by the calendar), broadcast after a size check,
+    so the fact is filtered map-side and aggregated with one shuffle.
+    """
+    windows = regime_changes(regimes).select(
+        F.col("month").alias("change_month"), "from_regime", "to_regime",
+        F.explode(F.sequence(F.lit(0), F.lit(horizon_months - 1))).alias("k")
+    ).selectExpr("change_month", "from_regime", "to_regime",
+                 "add_months(change_month, k) AS window_month")
+    windows = broadcast_if_small(windows, settings.broadcast_max_bytes)
+    rows = fact.where("is_weekday AND sector IS NOT NULL").withColumn(
+        "window_month", F.expr("trunc(price_date, 'month')"))
+    return (
+        rows.join(windows, "window_month")
+        .groupBy("from_regime", "to_regime", "sector")
+        .agg(annualized_mean_return("daily_return_pct", settings.trading_days_per_year)
+             .alias("annualized_return"),
+             F.expr("count(1)").alias("trading_days"),
+             F.expr("count(DISTINCT change_month)").alias("changes"))
+        .orderBy("from_regime", "to_regime", "sector")
+    )
+
+
+SECTOR_RETURNS_AFTER_REGIME_CHANGE_SQL = with_warehouse("""
+, changes AS (
+  SELECT month AS change_month, from_regime, economic_regime AS to_regime FROM (
+    SELECT month, economic_regime,
+           lag(economic_regime) OVER (ORDER BY month) AS from_regime FROM dim_economic_regime)
+  WHERE from_regime IS NOT NULL AND from_regime <> economic_regime),
+windows AS (
+  SELECT change_month, from_regime, to_regime,
+         CAST(change_month + to_months(k) AS DATE) AS window_month
+  FROM changes, range(0, 3) r(k))
+SELECT w.from_regime, w.to_regime, f.sector,
+       round(CAST(sum(CAST(round(f.daily_return_pct * 10000) AS BIGINT)) AS DOUBLE)
+             / CAST(nullif(count(f.daily_return_pct), 0) AS DOUBLE) / 10000.0::DOUBLE
+             * 252.0::DOUBLE, 2) + 0.0 AS annualized_return,
+       count(*) AS trading_days, count(DISTINCT w.change_month) AS changes
+FROM fct_stock_performance f
+JOIN windows w ON CAST(date_trunc('month', f.price_date) AS DATE) = w.window_month
+WHERE f.is_weekday AND f.sector IS NOT NULL
+GROUP BY 1, 2, 3 ORDER BY 1, 2, 3""")

@@ -290,3 +290,41 @@ SELECT * FROM (
     FROM fct_stock_performance
   UNION ALL SELECT 'in_regime_report',
     count(*) FILTER (WHERE is_weekday AND economic_regime IS NOT NULL) FROM fct_stock_performance)""")
+
+
+def sector_risk_by_regime(fact: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """Return, risk and consistency per (regime, sector) over the regime report's rows.
+
+    ``annualized_volatility`` is the sample standard deviation of the daily returns
+    times the square root of the trading days per year; ``return_to_risk`` divides the
+    annualised return by it (NULL when it is NULL or 0); ``positive_day_share`` is the
+    share of non-NULL returns above zero. All are partial aggregates, one shuffle.
+    """
+    days = float(settings.trading_days_per_year)
+    return (
+        regime_report_rows(fact).groupBy("economic_regime", "sector")
+        .agg(_annualized(settings).alias("annualized_return"),
+             F.expr(f"stddev_samp(daily_return_pct) * sqrt({days}D)").alias("annualized_volatility"),
+             F.expr("try_divide(CAST(count_if(daily_return_pct > 0) AS DOUBLE), "
+                    "CAST(count(daily_return_pct) AS DOUBLE))").alias("positive_day_share"),
+             F.expr("count(1)").alias("trading_days"))
+        .selectExpr("economic_regime", "sector", "annualized_return", "annualized_volatility",
+                    "CASE WHEN annualized_volatility > 0 THEN annualized_return / "
+                    "annualized_volatility END AS return_to_risk",
+                    "positive_day_share", "trading_days")
+        .orderBy("economic_regime", "sector")
+    )
+
+
+SECTOR_RISK_BY_REGIME_SQL = with_warehouse(f"""
+SELECT economic_regime, sector, annualized_return, annualized_volatility,
+       CASE WHEN annualized_volatility > 0 THEN annualized_return / annualized_volatility END
+         AS return_to_risk,
+       positive_day_share, trading_days
+FROM (SELECT economic_regime, sector, {ANNUALIZED_SQL} AS annualized_return,
+             stddev_samp(daily_return_pct) * sqrt(252.0::DOUBLE) AS annualized_volatility,
+             CAST(count(*) FILTER (WHERE daily_return_pct > 0) AS DOUBLE)
+               / CAST(nullif(count(daily_return_pct), 0) AS DOUBLE) AS positive_day_share,
+             count(*) AS trading_days
+      FROM {REGIME_ROWS_SQL} GROUP BY economic_regime, sector)
+ORDER BY economic_regime, sector""")

@@ -423,3 +423,15 @@ def quarantine_invalid_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def sector_classifier_from_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted sector per ticker from its daily return history."""
     return classify.sector_classifier_from_returns(Warehouse(spark, data_dir).fct_stock_performance)
+
+
+def sector_risk_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised return, volatility, return-to-risk and up-day share per regime and sector."""
+    return reports.sector_risk_by_regime(Warehouse(spark, data_dir).fct_stock_performance)
+
+
+def sector_returns_after_regime_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annualised sector returns in the first three months of each new regime."""
+    wh = Warehouse(spark, data_dir)
+    return regimes.sector_returns_after_regime_change(wh.fct_stock_performance,
+                                                      wh.dim_economic_regime)

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from sectorscope.operators import marts, reports, staging
+from sectorscope.operators import marts, regimes, reports, staging
 from sectorscope.plans import catalog
 from tests.conftest import assert_matches_sql, rows_of
 
@@ -28,6 +28,8 @@ MODEL_CASES = [
     ("regime_return_spread", reports.REGIME_RETURN_SPREAD_SQL),
     ("busiest_tickers_by_volume", reports.BUSIEST_TICKERS_BY_VOLUME_SQL),
     ("report_exclusions", reports.REPORT_EXCLUSIONS_SQL),
+    ("sector_risk_by_regime", reports.SECTOR_RISK_BY_REGIME_SQL),
+    ("sector_returns_after_regime_change", regimes.SECTOR_RETURNS_AFTER_REGIME_CHANGE_SQL),
 ]
 
 
