@@ -285,3 +285,62 @@ FROM fct_stock_performance f
 JOIN windows w ON CAST(date_trunc('month', f.price_date) AS DATE) = w.window_month
 WHERE f.is_weekday AND f.sector IS NOT NULL
 GROUP BY 1, 2, 3 ORDER BY 1, 2, 3""")
+
+
+def sector_drawdowns_by_regime(fact: DataFrame, regimes: DataFrame,
+                               settings: Settings = DEFAULT) -> DataFrame:
+    """Deepest peak-to-trough fall of an equal-weight sector index within each regime spell.
+
+    Per sector and weekday, the index moves by the mean open-to-close return of the
+    sector's fact rows that day. Within a spell the index starts at 1 and compounds these
+    moves; ``max_drawdown_pct`` is the largest fall from a running peak (the start
+    counts as a peak), in percent, 0 when the index never falls. The windows are keyed
+    by (spell, sector) over one row per trading day, so no task holds more than a spell's
+    days of one sector, whatever the number of tickers or repeated bars.
+    """
+    spells = regime_spells(regimes).select("spell_start", "spell_end", "economic_regime")
+    months = (regimes.select("month", "economic_regime")
+              .join(spells, "economic_regime")
+              .where("month BETWEEN spell_start AND spell_end")
+              .select("month", "spell_start", "spell_end", "economic_regime"))
+    months = broadcast_if_small(months, settings.broadcast_max_bytes)
+    daily = (fact.where("is_weekday AND sector IS NOT NULL AND daily_return_pct IS NOT NULL")
+             .groupBy("sector", "price_date")
+             .agg(F.expr("avg(daily_return_pct)").alias("r"))
+             .withColumn("month", F.expr("trunc(price_date, 'month')"))
+             .join(months, "month"))
+    by_day = Window.partitionBy("spell_start", "sector").orderBy("price_date")
+    level = daily.withColumn(
+        "log_level", F.sum(F.expr("ln(greatest(1 + r / 100, 1e-12))")).over(by_day))
+    peak = F.greatest(F.max("log_level").over(by_day.rowsBetween(Window.unboundedPreceding, 0)),
+                      F.lit(0.0))
+    drawdown = level.withColumn("peak", peak).withColumn("dd", F.expr("1 - exp(log_level - peak)"))
+    return (
+        drawdown.groupBy("spell_start", "spell_end", "economic_regime", "sector")
+        .agg(F.expr("count(1)").alias("trading_days"),
+             F.expr("round(max(dd) * 100, 4)").alias("max_drawdown_pct"))
+        .orderBy("spell_start", "sector")
+    )
+
+SECTOR_DRAWDOWNS_BY_REGIME_SQL = with_warehouse(f"""
+, spells AS ({REGIME_SPELLS_BODY.replace("ORDER BY spell_start", "")}),
+months AS (
+  SELECT d.month, s.spell_start, s.spell_end, s.economic_regime
+  FROM dim_economic_regime d JOIN spells s USING (economic_regime)
+  WHERE d.month BETWEEN s.spell_start AND s.spell_end),
+daily AS (
+  SELECT sector, price_date, avg(daily_return_pct) AS r FROM fct_stock_performance
+  WHERE is_weekday AND sector IS NOT NULL AND daily_return_pct IS NOT NULL GROUP BY 1, 2),
+lv AS (
+  SELECT m.spell_start, m.spell_end, m.economic_regime, d.sector, d.price_date,
+         sum(ln(greatest(1 + d.r / 100, 1e-12))) OVER (
+           PARTITION BY m.spell_start, d.sector ORDER BY d.price_date) AS log_level
+  FROM daily d JOIN months m ON CAST(date_trunc('month', d.price_date) AS DATE) = m.month),
+pk AS (
+  SELECT *, greatest(max(log_level) OVER (
+           PARTITION BY spell_start, sector ORDER BY price_date
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0.0) AS peak
+  FROM lv)
+SELECT spell_start, spell_end, economic_regime, sector, count(*) AS trading_days,
+       round(max(1 - exp(log_level - peak)) * 100, 4) + 0.0 AS max_drawdown_pct
+FROM pk GROUP BY 1, 2, 3, 4 ORDER BY spell_start, sector""")

@@ -435,3 +435,9 @@ def sector_returns_after_regime_change(spark: SparkSession, data_dir: str) -> Da
     wh = Warehouse(spark, data_dir)
     return regimes.sector_returns_after_regime_change(wh.fct_stock_performance,
                                                       wh.dim_economic_regime)
+
+
+def sector_drawdowns_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deepest fall of an equal-weight sector index within each regime spell."""
+    wh = Warehouse(spark, data_dir)
+    return regimes.sector_drawdowns_by_regime(wh.fct_stock_performance, wh.dim_economic_regime)

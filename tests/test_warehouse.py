@@ -40,6 +40,26 @@ def test_query_matches_sql(spark, data_root, folder, name, sql):
     assert_matches_sql(getattr(catalog, name)(spark, data_dir), sql, data_dir)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sector_drawdowns_match_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    # Log-sums and exponentials may differ in the last bits between the two engines.
+    assert_matches_sql(catalog.sector_drawdowns_by_regime(spark, data_dir),
+                       regimes.SECTOR_DRAWDOWNS_BY_REGIME_SQL, data_dir, tol=1e-6)
+
+
+def test_drawdown_of_a_known_path(spark):
+    rows = [("2020-01-06", 10.0), ("2020-01-07", -50.0), ("2020-01-08", 20.0)]
+    fact = spark.createDataFrame(
+        [(d, r) for d, r in rows], "price_date string, daily_return_pct double"
+    ).selectExpr("CAST(price_date AS DATE) AS price_date", "daily_return_pct",
+                 "true AS is_weekday", "'Energy' AS sector")
+    dim = spark.createDataFrame([("2020-01-01", "Normal")], "month string, economic_regime string"
+                                ).selectExpr("CAST(month AS DATE) AS month", "economic_regime")
+    row = regimes.sector_drawdowns_by_regime(fact, dim).first()
+    assert row["trading_days"] == 3 and row["max_drawdown_pct"] == 50.0
+
+
 @pytest.mark.parametrize("name,sql,drop", [
     ("stage_stock_prices", staging.STAGED_BARS_SQL, ("dbt_updated_at",)),
     ("stage_constituents", staging.STAGED_CONSTITUENTS_SQL, ("dbt_updated_at",)),
