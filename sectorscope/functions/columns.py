@@ -36,9 +36,16 @@ def round_half_away(c: Column | str, places: int) -> Column:
     return F.round(col(c), places)
 
 
+def clean_symbol_sql(column: str) -> str:
+    """SQL form of ``clean_symbol`` for the column named ``column``."""
+    return f"nullif(upper(regexp_replace({column}, r'{_EDGE_SPACE}', '')), '')"
+
+
 def clean_symbol(c: Column | str) -> Column:
     """Trim Unicode white space and upper-case; empty text becomes NULL."""
-    trimmed = F.upper(F.regexp_replace(col(c), _EDGE_SPACE, ""))
+    if isinstance(c, str):
+        return F.expr(clean_symbol_sql(c))
+    trimmed = F.upper(F.regexp_replace(c, _EDGE_SPACE, ""))
     return F.when(trimmed != "", trimmed)
 
 

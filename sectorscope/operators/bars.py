@@ -57,18 +57,18 @@ def dedupe_latest_bars(kept: DataFrame) -> DataFrame:
     loads collapse map-side before the shuffle.
     """
     fields = ["open_price", "high_price", "low_price", "close_price", "volume"]
-    latest = F.max(F.struct("ingested_at", *fields)).alias("latest")
     return (
-        kept.groupBy("ticker", "price_date").agg(latest)
-        .select("ticker", "price_date", *[F.col(f"latest.{f}").alias(f) for f in fields],
-                F.col("latest.ingested_at").alias("ingested_at"))
+        kept.groupBy("ticker", "price_date")
+        .agg(F.expr(f"max(struct(ingested_at, {', '.join(fields)}))").alias("latest"))
+        .selectExpr("ticker", "price_date", *[f"latest.{f} AS {f}" for f in fields],
+                    "latest.ingested_at AS ingested_at")
     )
 
 
 def kept_raw_bars(bars: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Bars staging keeps, with the ticker upper-cased as staged and the close unrounded."""
-    return bars.where(bar_keep_condition(settings)).select(
-        F.upper("ticker").alias("ticker"), "date", "close", "ingested_at")
+    return bars.where(bar_keep_condition(settings)).selectExpr(
+        "upper(ticker) AS ticker", "date", "close", "ingested_at")
 
 
 def price_revisions(bars: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -99,39 +99,41 @@ def late_bar_arrivals(bars: DataFrame, settings: Settings = DEFAULT) -> DataFram
     never sees raw rows, so a ticker present in every load costs one row per load.
     """
     kept = kept_raw_bars(bars, settings)
-    per_day = kept.groupBy("ticker", "ingested_at", "date").agg(F.count(F.lit(1)).alias("n"))
-    per_load = per_day.groupBy("ticker", "ingested_at").agg(F.max("date").alias("max_date"))
-    earlier = Window.partitionBy("ticker").orderBy("ingested_at").rowsBetween(
-        Window.unboundedPreceding, -1)
-    horizon = per_load.select("ticker", "ingested_at",
-                              F.max("max_date").over(earlier).alias("held_until"))
+    per_day = kept.groupBy("ticker", "ingested_at", "date").agg(F.expr("count(1)").alias("n"))
+    per_load = per_day.groupBy("ticker", "ingested_at").agg(F.expr("max(date)").alias("max_date"))
+    horizon = per_load.selectExpr(
+        "ticker", "ingested_at",
+        "max(max_date) OVER (PARTITION BY ticker ORDER BY ingested_at "
+        "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS held_until")
     horizon = broadcast_if_small(horizon, settings.broadcast_max_bytes)
-    joined = per_day.join(horizon, ["ticker", "ingested_at"])
-    late = F.col("held_until").isNotNull() & (F.col("date") <= F.col("held_until"))
     return (
-        joined.groupBy("ingested_at")
-        .agg(F.sum("n").alias("rows"),
-             F.coalesce(F.sum(F.when(late, F.col("n"))), F.lit(0)).cast("long").alias("late_rows"),
-             F.count_distinct("ticker").alias("tickers"))
-        .select("ingested_at", F.col("rows").cast("long").alias("rows"), "late_rows", "tickers")
+        per_day.join(horizon, ["ticker", "ingested_at"])
+        .groupBy("ingested_at")
+        .agg(F.expr("CAST(sum(n) AS BIGINT)").alias("rows"),
+             F.expr("CAST(coalesce(sum(CASE WHEN held_until IS NOT NULL AND date <= held_until "
+                    "THEN n END), 0) AS BIGINT)").alias("late_rows"),
+             F.expr("count(DISTINCT ticker)").alias("tickers"))
         .orderBy("ingested_at")
     )
 
 
 def calendar_coverage(staged_bars: DataFrame) -> DataFrame:
-    """Per ticker: first and last day, bars, weekend bars and weekdays with no bar between."""
-    weekend = F.dayofweek("price_date").isin(1, 7)
-    per_day = staged_bars.groupBy("ticker", "price_date").agg(F.count(F.lit(1)).alias("n"))
+    """Per ticker: first and last day, bars, weekend bars and weekdays with no bar between.
+
+    Bars are first counted per (ticker, day), so a ticker is at most one row per day
+    when the per-ticker aggregate runs.
+    """
+    weekend = "dayofweek(price_date) IN (1, 7)"
+    per_day = staged_bars.groupBy("ticker", "price_date").agg(F.expr("count(1)").alias("n"))
     return (
         per_day.groupBy("ticker")
-        .agg(F.min("price_date").alias("first_date"),
-             F.max("price_date").alias("last_date"),
-             F.sum("n").alias("bars"),
-             F.coalesce(F.sum(F.when(weekend, F.col("n"))), F.lit(0)).alias("weekend_bars"),
-             F.count_if(~weekend).alias("weekdays_held"))
-        .select("ticker", "first_date", "last_date",
-                F.col("bars").cast("long").alias("bars"),
-                F.col("weekend_bars").cast("long").alias("weekend_bars"),
+        .agg(F.expr("min(price_date)").alias("first_date"),
+             F.expr("max(price_date)").alias("last_date"),
+             F.expr("CAST(sum(n) AS BIGINT)").alias("bars"),
+             F.expr(f"CAST(coalesce(sum(CASE WHEN {weekend} THEN n END), 0) AS BIGINT)")
+             .alias("weekend_bars"),
+             F.expr(f"count_if(NOT {weekend})").alias("weekdays_held"))
+        .select("ticker", "first_date", "last_date", "bars", "weekend_bars",
                 (weekdays_between("first_date", "last_date") - F.col("weekdays_held"))
                 .cast("long").alias("missing_weekdays"))
     )

@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectorscope.config import DEFAULT, Settings
-from sectorscope.functions.columns import clean_symbol
+from sectorscope.functions.columns import clean_symbol, clean_symbol_sql
 from sectorscope.operators.staging import bar_keep_condition
 
 
 def symbol_universe(watchlists: DataFrame) -> DataFrame:
     """Distinct cleaned symbols over every watchlist element; sector labels discarded."""
     return (
-        watchlists.select(F.explode("tickers").alias("raw"))
-        .select(clean_symbol("raw").alias("ticker"))
-        .where(F.col("ticker").isNotNull()).distinct()
+        watchlists.selectExpr("explode(tickers) AS raw")
+        .selectExpr(f"{clean_symbol_sql('raw')} AS ticker")
+        .where("ticker IS NOT NULL").distinct()
     )
 
 
@@ -42,23 +42,21 @@ def universe_diff(watchlists: DataFrame, constituents: DataFrame, bars: DataFram
     The three sources are reduced to distinct symbols (bars to per-symbol counts), tagged
     and unioned, then folded with one aggregate instead of a chain of outer joins.
     """
-    universe = symbol_universe(watchlists).select(
-        "ticker", F.lit(True).alias("u"), F.lit(False).alias("c"), F.lit(0).cast("long").alias("n"))
-    listed = (constituents.select(clean_symbol("ticker").alias("ticker"))
-              .where(F.col("ticker").isNotNull()).distinct()
-              .select("ticker", F.lit(False).alias("u"), F.lit(True).alias("c"),
-                      F.lit(0).cast("long").alias("n")))
-    landed = (bars.select(clean_symbol("ticker").alias("ticker"))
-              .where(F.col("ticker").isNotNull())
-              .groupBy("ticker").agg(F.count(F.lit(1)).alias("n"))
-              .select("ticker", F.lit(False).alias("u"), F.lit(False).alias("c"), "n"))
+    universe = symbol_universe(watchlists).selectExpr(
+        "ticker", "true AS u", "false AS c", "CAST(0 AS BIGINT) AS n")
+    listed = (constituents.selectExpr(f"{clean_symbol_sql('ticker')} AS ticker")
+              .where("ticker IS NOT NULL").distinct()
+              .selectExpr("ticker", "false AS u", "true AS c", "CAST(0 AS BIGINT) AS n"))
+    landed = (bars.selectExpr(f"{clean_symbol_sql('ticker')} AS ticker")
+              .where("ticker IS NOT NULL")
+              .groupBy("ticker").agg(F.expr("count(1)").alias("n"))
+              .selectExpr("ticker", "false AS u", "false AS c", "n"))
     return (
         universe.unionByName(listed).unionByName(landed)
         .groupBy("ticker")
-        .agg(F.bool_or("u").alias("in_universe"), F.bool_or("c").alias("in_constituents"),
-             F.sum("n").cast("long").alias("bars"))
-        .select("ticker", "in_universe", "in_constituents", (F.col("bars") > 0).alias("has_bars"),
-                "bars")
+        .agg(F.expr("bool_or(u)").alias("in_universe"), F.expr("bool_or(c)").alias("in_constituents"),
+             F.expr("CAST(sum(n) AS BIGINT)").alias("bars"))
+        .selectExpr("ticker", "in_universe", "in_constituents", "bars > 0 AS has_bars", "bars")
     )
 
 

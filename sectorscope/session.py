@@ -13,8 +13,11 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
                 app_name: str = "sectorscope") -> SparkSession:
     """Return a session tuned for the warehouse jobs.
 
-    AQE re-plans shuffles at run time (coalescing small partitions, splitting skewed
-    ones); timestamps are UTC throughout; the web UI stays off for batch use.
+    AQE re-plans shuffles at run time: it coalesces small shuffle partitions toward the
+    advisory size and splits skewed ones, so ``shuffle_partitions`` can be set high on a
+    large cluster (a few thousand for tens of terabytes) without leaving tiny tasks on
+    small inputs. Scans split files into 128 MB pieces. Timestamps are UTC throughout;
+    the web UI stays off for batch use.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -24,6 +27,9 @@ def get_session(master: str | None = None, shuffle_partitions: int | None = None
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+        "spark.sql.files.maxPartitionBytes": "128m",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
