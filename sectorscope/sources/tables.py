@@ -75,8 +75,26 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, which would then
+    also run every map-side step (staging, broadcast joins, partial aggregates) alone.
+    When the scan has fewer partitions than the default parallelism, rows are spread
+    round-robin over that many; a large table already has more splits and is unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+# Raw tables large enough that their scans are spread over the cores.
+LARGE_TABLES = ("stock_prices",)
+
+
 class RawTables:
-    """Lazy, cached handles on the raw tables of one folder."""
+    """Handles on the raw tables of one folder."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
@@ -84,5 +102,6 @@ class RawTables:
 
     def __getattr__(self, name: str) -> DataFrame:
         if name in RAW_SCHEMAS:
-            return read_raw(self.spark, self.data_dir, name)
+            df = read_raw(self.spark, self.data_dir, name)
+            return spread_scan(df) if name in LARGE_TABLES else df
         raise AttributeError(name)
