@@ -19,6 +19,7 @@ CASES = [
     ("recent_runs", runs.RECENT_RUNS_SQL),
     ("success_rate", runs.SUCCESS_RATE_SQL),
     ("task_health_by_day", runs.TASK_HEALTH_BY_DAY_SQL),
+    ("failure_messages_summary", runs.FAILURE_MESSAGES_SUMMARY_SQL),
     ("quarantine_invalid_bars", bars.QUARANTINE_INVALID_BARS_SQL),
     ("duplicate_bar_report", bars.DUPLICATE_BAR_REPORT_SQL),
     ("price_revisions", bars.PRICE_REVISIONS_SQL),
@@ -49,3 +50,33 @@ def test_query_matches_sql(spark, data_root, folder, name, sql):
 def test_dedupe_latest_bars_keys(spark, odd):
     df = catalog.dedupe_latest_bars(spark, odd).select("ticker", "price_date", "ingested_at")
     assert_matches_sql(df, bars.DEDUPE_LATEST_BARS_KEYS_SQL, odd)
+
+
+def test_run_duration_percentiles_within_rank_error(spark, data_root):
+    import numpy as np
+    from tests.conftest import duck
+    d = f"{data_root}/sf0.1"
+    got = {r["task_name"]: r for r in catalog.run_duration_percentiles(spark, d).collect()}
+    rows = duck(d).execute(
+        "SELECT task_name, duration_seconds FROM run_logs WHERE status = 'success'").fetchall()
+    by_task: dict[str, list[float]] = {}
+    for task, seconds in rows:
+        by_task.setdefault(task, []).append(seconds)
+    assert set(got) == set(by_task)
+    for task, values in by_task.items():
+        values = np.sort(np.array(values))
+        n = len(values)
+        assert got[task]["runs"] == n
+        for q, name in ((0.5, "p50_seconds"), (0.95, "p95_seconds")):
+            v = got[task][name]
+            lo = np.searchsorted(values, v, "left") + 1
+            hi = np.searchsorted(values, v, "right")
+            assert lo - 0.01 * n - 1 <= q * n <= hi + 0.01 * n + 1
+
+
+def test_quarantine_and_staging_partition_the_input(spark, odd):
+    from tests.conftest import duck
+    rejected = catalog.quarantine_invalid_bars(spark, odd).count()
+    staged = catalog.stage_stock_prices(spark, odd).count()
+    total = duck(odd).execute("SELECT count(*) FROM stock_prices").fetchall()[0][0]
+    assert rejected + staged == total
