@@ -71,8 +71,8 @@ def daily_price_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fct_stock_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily performance fact, computed (see ``build_warehouse`` for the stored one)."""
-    return Warehouse(spark, data_dir).fct_stock_performance
+    """The daily performance fact, written as a new table version in a fresh store."""
+    return warehouse.publish_fact(spark, data_dir, new_workspace(spark, "warehouse"))
 
 
 # Reports ------------------------------------------------------------------------------
@@ -183,11 +183,11 @@ def raw_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_raw_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw row counts against their minimums (the gate's evidence; see ``plans.ingest``)."""
+    """Gate the raw row counts against their minimums, logging the outcome; the checks."""
     raw = RawTables(spark, data_dir)
-    return quality.row_count_checks({
-        "economic_indicators": raw.economic_indicators, "stock_prices": raw.stock_prices,
-        "constituents": raw.constituents})
+    tables = {"economic_indicators": raw.economic_indicators, "stock_prices": raw.stock_prices,
+              "constituents": raw.constituents}
+    return ingest.verify_row_counts(_run(spark), tables, raise_on_failure=False)
 
 
 # Run health -----------------------------------------------------------------------------

@@ -39,14 +39,31 @@ def _with_slot(fact: DataFrame) -> DataFrame:
     return fact.withColumn("_slot", fact_slot())
 
 
-def _read_fact(store: TableStore, slots: list[str] | None = None) -> DataFrame:
+def read_fact(store: TableStore, slots: list[str] | None = None) -> DataFrame:
+    """The stored fact (only the given year slots, when asked: 'none' is outside the calendar).
+
+    Slots are folders, so reading some years touches only their files.
+    """
     return store.read(FACT, slots=slots).drop("slot", "_slot")
 
 
+def publish_fact(spark: SparkSession, data_dir: str, store_root: str,
+                 settings: Settings = DEFAULT, clock: dt.datetime | None = None) -> DataFrame:
+    """Compute the fact from the raw tables and write it as a new version; read it back.
+
+    The new version becomes current only when its write commits; the raw tables it
+    reads are never written.
+    """
+    store = TableStore(spark, store_root)
+    wh = Warehouse(spark, data_dir, settings, clock or now_utc())
+    store.publish(_with_slot(wh.fct_stock_performance), FACT, slot="_slot")
+    return read_fact(store).select(*marts.FACT_COLUMNS)
+
+
 def stored_models(store: TableStore) -> dict[str, DataFrame]:
     """The current version of every model in ``store``."""
     models = {name: store.read(name) for name in STAGING + DIMENSIONS}
-    models[FACT] = _read_fact(store)
+    models[FACT] = read_fact(store)
     return models
 
 
@@ -104,7 +121,7 @@ def rebuild_fact_years(spark: SparkSession, data_dir: str, store_root: str,
     fact = wh.fct_stock_performance.where(F.col("year").isin(wanted))
     if wanted:
         store.replace_slots(_with_slot(fact), FACT, "_slot")
-    return _read_fact(store, [str(y) for y in wanted])
+    return read_fact(store, [str(y) for y in wanted])
 
 
 def merge_bar_loads(spark: SparkSession, store: TableStore, staged_loads: DataFrame,
@@ -162,7 +179,7 @@ def upsert_fact_incremental(spark: SparkSession, data_dir: str, store_root: str,
         batch = kept.where((F.col("ingested_at") >= F.lit(group[0]))
                            & (F.col("ingested_at") <= F.lit(group[-1])))
         merge_bar_loads(spark, store, batch, wh, settings)
-    return _read_fact(store).select(*marts.FACT_COLUMNS)
+    return read_fact(store).select(*marts.FACT_COLUMNS)
 
 
 # DuckDB statements for the stored results, used to check the Spark results.

@@ -43,7 +43,7 @@ def test_rebuild_years_touches_only_those_years(spark, odd):
     assert all(after[s] == p for s, p in before.items() if s != "2020")
     again = rows_of(warehouse.rebuild_fact_years(spark, odd, root, [2020]))
     assert_matches_sql(
-        warehouse._read_fact(store, ["2020"]), marts.with_warehouse(
+        warehouse.read_fact(store, ["2020"]), marts.with_warehouse(
             "SELECT * FROM fct_stock_performance WHERE year = 2020"), odd)
     assert len(again) == duck(odd).execute(marts.with_warehouse(
         "SELECT count(*) FROM fct_stock_performance WHERE year = 2020")).fetchall()[0][0]
@@ -70,9 +70,9 @@ def test_merge_is_idempotent(spark, sf0001):
     wh = Warehouse(spark, sf0001)
     store = TableStore(spark, new_workspace(spark, "test-merge"))
     warehouse.merge_bar_loads(spark, store, wh.kept_bars, wh)
-    first = sorted(rows_of(warehouse._read_fact(store)), key=str)
+    first = sorted(rows_of(warehouse.read_fact(store)), key=str)
     warehouse.merge_bar_loads(spark, store, wh.kept_bars, wh)
-    assert sorted(rows_of(warehouse._read_fact(store)), key=str) == first
+    assert sorted(rows_of(warehouse.read_fact(store)), key=str) == first
 
 
 def test_ingest_macro_series(spark, odd):
@@ -114,3 +114,29 @@ def test_daily_run_stops_at_failed_gate(spark, sf0001):
     logs = {r["task_name"]: r["status"] for r in catalog.daily_ingestion_run(spark, sf0001).collect()}
     assert logs["ingest_fred"] == "success"
     assert logs["verify_bq_counts"] == "failure"
+
+
+def test_verify_row_counts_logs_the_gate(spark, sf0001):
+    from sectorscope.sources.tables import RawTables
+    raw = RawTables(spark, sf0001)
+    tables = {"economic_indicators": raw.economic_indicators, "stock_prices": raw.stock_prices,
+              "constituents": raw.constituents}
+    run = ingest.IngestRun(spark, new_workspace(spark, "test-lake"), dt.date(2027, 1, 9))
+    with pytest.raises(quality.RowCountGateError):
+        ingest.verify_row_counts(run, tables)
+    checks = {r["table_name"]: r["passed"] for r in
+              ingest.verify_row_counts(run, tables, raise_on_failure=False).collect()}
+    assert checks == {"economic_indicators": True, "stock_prices": False, "constituents": False}
+    logged = rows_of(run.run_logs().select("task_name", "status"))
+    assert logged == [("verify_bq_counts", "failure")] * 2
+    low = _low_minimums()
+    passing = ingest.IngestRun(spark, new_workspace(spark, "test-lake"), dt.date(2027, 1, 9),
+                               settings=low)
+    ingest.verify_row_counts(passing, tables)
+    assert rows_of(passing.run_logs().select("task_name", "status")) == [
+        ("verify_bq_counts", "success")]
+
+
+def _low_minimums():
+    from sectorscope.config import Settings
+    return Settings(min_rows=(("economic_indicators", 1), ("stock_prices", 1), ("constituents", 1)))

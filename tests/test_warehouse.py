@@ -160,14 +160,16 @@ def test_dim_dates_span(spark):
 
 
 def test_fact_plan_broadcasts_dimensions(spark, sf0001):
-    fact = catalog.build_fct_stock_performance(spark, sf0001)
+    from sectorscope.plans.models import Warehouse
+    fact = Warehouse(spark, sf0001).fct_stock_performance
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastHashJoin") + plan.count("BroadcastExchange") >= 3
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_reports_survive_repartitioning(spark, sf001):
-    fact = catalog.build_fct_stock_performance(spark, sf001)
+    from sectorscope.plans.models import Warehouse
+    fact = Warehouse(spark, sf001).fct_stock_performance
     a = rows_of(reports.sector_return_by_year(fact))
     b = rows_of(reports.sector_return_by_year(fact.repartition(3, "price_date")))
     assert a == b
