@@ -72,20 +72,26 @@ class TableStore:
     def publish(self, df: DataFrame, name: str, slot: str | None = None) -> str:
         """Write ``df`` as the new full version of ``name``, optionally split by ``slot``."""
         path = self._new_path(name, "full")
-        writer = df.write.mode("errorifexists")
         if slot:
-            writer = df.withColumn(SLOT, F.col(slot).cast("string")).write.mode(
-                "errorifexists").partitionBy(SLOT)
-        writer.parquet(path)
+            self._write_slots(df, slot, path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
         return path
 
     def replace_slots(self, df: DataFrame, name: str, slot: str) -> str:
         """Write a partial version replacing only the slots present in ``df``."""
         path = self._new_path(name, "part")
-        (df.withColumn(SLOT, F.col(slot).cast("string"))
-         .write.mode("errorifexists").partitionBy(SLOT).parquet(path))
+        self._write_slots(df, slot, path)
         return path
 
+    @staticmethod
+    def _write_slots(df: DataFrame, slot: str, path: str) -> None:
+        """One folder per slot value. The rebalance hint lets AQE size the write tasks by
+        the advisory partition size, so a large slot is split over several tasks and small
+        slots share one, instead of every task writing a small file into every slot."""
+        (df.withColumn(SLOT, F.col(slot).cast("string")).hint("rebalance", SLOT)
+         .write.mode("errorifexists").partitionBy(SLOT).parquet(path))
+
     def slot_paths(self, name: str) -> dict[str, str]:
         """For a slotted table, the folder holding each slot's current content."""
         versions = self.versions(name)
