@@ -67,12 +67,22 @@ def stored_models(store: TableStore) -> dict[str, DataFrame]:
     return models
 
 
+def register_views(spark: SparkSession, store_root: str) -> list[str]:
+    """Expose the current version of every stored model as a temporary view of its name,
+    for ``spark.sql`` queries (for example ``SELECT ... FROM fct_stock_performance``)."""
+    store = TableStore(spark, store_root)
+    for name, df in stored_models(store).items():
+        df.createOrReplaceTempView(name)
+    return list(MODELS)
+
+
 def build_warehouse(spark: SparkSession, data_dir: str, store_root: str,
                     settings: Settings = DEFAULT, clock: dt.datetime | None = None) -> DataFrame:
     """Build staging, dimensions and the fact in dependency order; report row counts.
 
     Each model is written as a new version and read back by the models that depend on
-    it, so the fact joins the stored dimensions rather than recomputing them.
+    it, so the fact joins the stored dimensions rather than recomputing them. Use
+    ``register_views`` afterwards to query the models with SQL.
     """
     clock = clock or now_utc()
     wh = Warehouse(spark, data_dir, settings, clock)

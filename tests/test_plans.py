@@ -18,6 +18,15 @@ def test_build_warehouse_counts(spark, odd):
     assert_matches_sql(catalog.build_warehouse(spark, odd), warehouse.BUILD_WAREHOUSE_SQL, odd)
 
 
+def test_stored_models_as_sql_views(spark, sf0001):
+    root = new_workspace(spark, "test-wh")
+    counts = {r["model"]: r["rows"] for r in
+              warehouse.build_warehouse(spark, sf0001, root).collect()}
+    warehouse.register_views(spark, root)
+    got = spark.sql("SELECT count(*) FROM fct_stock_performance").first()[0]
+    assert got == counts["fct_stock_performance"]
+
+
 def test_suite_report(spark, odd):
     assert_matches_sql(catalog.dq_suite_report(spark, odd), quality.DQ_SUITE_REPORT_SQL, odd)
 
