@@ -404,13 +404,14 @@ def ingest_constituents_from_pages(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def daily_ingestion_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the daily chain for the latest landed run date; returns its run-log rows."""
+    """Run the daily chain for the latest landed run date (today when nothing has landed);
+    returns its run-log rows."""
     raw = RawTables(spark, data_dir)
     latest = (landed.classify_landed_files(raw.landed_files).where("valid")
               .agg(F.max("run_date")).first()[0])
     tables = {name: getattr(raw, name)
               for name in ("economic_indicators", "stock_prices", "constituents")}
-    return ingest.daily_ingestion_run(_run(spark, latest), tables, raw.landed_files,
+    return ingest.daily_ingestion_run(_run(spark, latest or None), tables, raw.landed_files,
                                       raw.constituent_pages, raise_on_failure=False)
 
 

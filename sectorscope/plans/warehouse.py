@@ -35,7 +35,8 @@ def fact_slot() -> "F.Column":
     return F.coalesce(F.col("year").cast("string"), F.lit("none"))
 
 
-def _with_slot(fact: DataFrame) -> DataFrame:
+def fact_slots(fact: DataFrame) -> DataFrame:
+    """The fact with its storage slot in ``_slot``."""
     return fact.withColumn("_slot", fact_slot())
 
 
@@ -56,7 +57,7 @@ def publish_fact(spark: SparkSession, data_dir: str, store_root: str,
     """
     store = TableStore(spark, store_root)
     wh = Warehouse(spark, data_dir, settings, clock or now_utc())
-    store.publish(_with_slot(wh.fct_stock_performance), FACT, slot="_slot")
+    store.publish(fact_slots(wh.fct_stock_performance), FACT, slot="_slot")
     return read_fact(store).select(*marts.FACT_COLUMNS)
 
 
@@ -96,7 +97,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, store_root: str,
     fact = marts.fct_stock_performance(
         store.read("stg_stock_prices"), store.read("dim_tickers"), store.read("dim_dates"),
         store.read("dim_economic_regime"), settings)
-    store.publish(_with_slot(fact), FACT, slot="_slot")
+    store.publish(fact_slots(fact), FACT, slot="_slot")
     counts = quality.row_counts(stored_models(store))
     return counts.select(F.col("table_name").alias("model"), F.col("row_count").alias("rows"))
 
@@ -130,7 +131,7 @@ def rebuild_fact_years(spark: SparkSession, data_dir: str, store_root: str,
     wh = Warehouse(spark, data_dir, settings, clock or now_utc())
     fact = wh.fct_stock_performance.where(F.col("year").isin(wanted))
     if wanted:
-        store.replace_slots(_with_slot(fact), FACT, "_slot")
+        store.replace_slots(fact_slots(fact), FACT, "_slot")
     return read_fact(store, [str(y) for y in wanted])
 
 
@@ -161,7 +162,7 @@ def merge_bar_loads(spark: SparkSession, store: TableStore, staged_loads: DataFr
     else:
         store.publish(merged, LATEST_BARS, slot="_year")
     current = store.read(LATEST_BARS, slots=years).drop("slot", "_year")
-    fact = _with_slot(wh.fact_over(current.drop("ingested_at")))
+    fact = fact_slots(wh.fact_over(current.drop("ingested_at")))
     slots = sorted(r[0] for r in fact.select("_slot").distinct().collect())
     if store.exists(FACT):
         store.replace_slots(fact, FACT, "_slot")

@@ -12,6 +12,7 @@ audit and time travel; retention is an operator's decision.
 
 from __future__ import annotations
 
+import json
 import time
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SLOT = "slot"
+SCHEMA_FILE = "_schema.json"
 
 
 @dataclass(frozen=True)
@@ -69,6 +71,34 @@ class TableStore:
     def _new_path(self, name: str, kind: str) -> str:
         return f"{self.root}/{name}/v={time.time_ns():020d}.{kind}"
 
+    def _write_text(self, path: str, text: str) -> None:
+        out = self._fs(path).create(self._path(path), True)
+        out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def _read_text(self, path: str) -> str | None:
+        if not self._exists(path):
+            return None
+        stream = self._fs(path).open(self._path(path))
+        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return "\n".join(lines)
+
+    def _record_schema(self, df: DataFrame, path: str) -> None:
+        """Keep the written schema beside the data, so an empty version reads back typed."""
+        fields = [f for f in df.schema.fields if f.name != SLOT]
+        self._write_text(f"{path}/{SCHEMA_FILE}", StructType(fields).json())
+
+    def stored_schema(self, version: Version) -> StructType | None:
+        text = self._read_text(f"{version.path}/{SCHEMA_FILE}")
+        return StructType.fromJson(json.loads(text)) if text else None
+
     def publish(self, df: DataFrame, name: str, slot: str | None = None) -> str:
         """Write ``df`` as the new full version of ``name``, optionally split by ``slot``."""
         path = self._new_path(name, "full")
@@ -76,12 +106,19 @@ class TableStore:
             self._write_slots(df, slot, path)
         else:
             df.write.mode("errorifexists").parquet(path)
+        self._record_schema(df, path)
         return path
 
+    def create_if_absent(self, name: str, empty: DataFrame, slot: str | None = None) -> None:
+        """Publish ``empty`` (a typed, empty frame) when ``name`` has no version yet."""
+        if not self.exists(name):
+            self.publish(empty.limit(0), name, slot=slot)
+
     def replace_slots(self, df: DataFrame, name: str, slot: str) -> str:
         """Write a partial version replacing only the slots present in ``df``."""
         path = self._new_path(name, "part")
         self._write_slots(df, slot, path)
+        self._record_schema(df, path)
         return path
 
     @staticmethod
@@ -112,24 +149,16 @@ class TableStore:
         fulls = [v for v in versions if v.kind == "full"]
         if not fulls:
             raise FileNotFoundError(f"no committed version of {name}")
+        schema = schema or self.stored_schema(versions[-1]) or self.stored_schema(fulls[-1])
         reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        if not any(v.kind == "part" for v in versions[versions.index(fulls[-1]):]) and \
-                not self._children_start(fulls[-1].path, f"{SLOT}="):
+        current = versions[versions.index(fulls[-1]):]
+        if len(current) == 1 and not self._slot_folders(fulls[-1].path):
             return reader.parquet(fulls[-1].path)
         paths = self.slot_paths(name)
         chosen = [p for s, p in sorted(paths.items()) if slots is None or s in slots]
         if not chosen:
-            return self._empty_like(reader, fulls[-1])
+            return reader.parquet(fulls[-1].path).limit(0)
         return reader.parquet(*chosen)
 
-    def _children_start(self, path: str, prefix: str) -> bool:
-        return any(c.startswith(prefix) for c in self._children(path))
-
-    def _empty_like(self, reader, version: Version) -> DataFrame:
-        any_slot = next(iter(self.slot_paths_of(version)), None)
-        df = reader.parquet(any_slot) if any_slot else reader.parquet(version.path)
-        return df.limit(0)
-
-    def slot_paths_of(self, version: Version) -> list[str]:
-        return [f"{version.path}/{c}" for c in self._children(version.path)
-                if c.startswith(f"{SLOT}=")]
+    def _slot_folders(self, path: str) -> list[str]:
+        return [c for c in self._children(path) if c.startswith(f"{SLOT}=")]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType,
+)
 
 from sectorscope.config import DEFAULT, STATUS_FAILURE, STATUS_SUCCESS, Settings
 from sectorscope.operators import bars as bar_ops
@@ -57,8 +59,23 @@ def stream_bar_staging(spark: SparkSession, landing_dir: str, out_root: str,
     run_until_caught_up(read_landing(spark, landing_dir, STOCK_PRICES), checkpoint_dir, batch)
 
 
+STAGED_BARS = StructType([
+    StructField("ticker", StringType()), StructField("price_date", DateType()),
+    StructField("open_price", DoubleType()), StructField("high_price", DoubleType()),
+    StructField("low_price", DoubleType()), StructField("close_price", DoubleType()),
+    StructField("volume", LongType()), StructField("dbt_updated_at", TimestampType()),
+    StructField("batch_id", LongType()),
+])
+
+
 def staged_bars(spark: SparkSession, out_root: str) -> DataFrame:
-    return spark.read.parquet(f"{out_root}/staged_bars").drop("batch_id")
+    """Every bar the stream has staged so far (empty before its first batch)."""
+    path = f"{out_root}/staged_bars"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+        return spark.createDataFrame([], STAGED_BARS).drop("batch_id")
+    return spark.read.schema(STAGED_BARS).parquet(path).drop("batch_id")
 
 
 def stream_run_health(spark: SparkSession, landing_dir: str, out_root: str,
@@ -79,13 +96,21 @@ def stream_run_health(spark: SparkSession, landing_dir: str, out_root: str,
         latest.alias("latest"))
     store = TableStore(spark, out_root)
 
-    def batch(df: DataFrame, batch_id: int) -> None:
-        store.publish(df.select(
+    def shape(df: DataFrame) -> DataFrame:
+        return df.select(
             "task_name", "attempts", "successes", "failures",
             F.col("latest.logged_at").alias("last_logged_at"),
             F.when(F.col("latest.failed"), F.lit(STATUS_FAILURE))
-            .otherwise(F.col("latest.status")).alias("last_status")), "run_health")
+            .otherwise(F.col("latest.status")).alias("last_status"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        store.publish(shape(df), "run_health")
 
+    empty = spark.createDataFrame([], RUN_LOGS)
+    store.create_if_absent("run_health", shape(empty.groupBy("task_name").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count(F.lit(1)).alias("successes"),
+        F.count(F.lit(1)).alias("failures"),
+        F.max(F.struct("logged_at", F.lit(False).alias("failed"), "status")).alias("latest"))))
     run_until_caught_up(health, checkpoint_dir, batch, output_mode="complete")
 
 
@@ -106,6 +131,8 @@ def stream_macro_regime(spark: SparkSession, landing_dir: str, out_root: str,
     def batch(df: DataFrame, batch_id: int) -> None:
         store.publish(marts.dim_economic_regime_from_panel(df, settings), "dim_economic_regime")
 
+    empty = staging.staged_macro_rows(spark.createDataFrame([], ECONOMIC_INDICATORS))
+    store.create_if_absent("dim_economic_regime", marts.dim_economic_regime(empty, settings))
     run_until_caught_up(panel, checkpoint_dir, batch, output_mode="complete")
 
 
@@ -128,6 +155,9 @@ def stream_fact_upsert(spark: SparkSession, landing_dir: str, data_dir: str, out
         warehouse.merge_bar_loads(spark, store, staging.kept_bars(df, settings), wh, settings)
         df.unpersist()
 
+    empty = staging.kept_bars(spark.createDataFrame([], STOCK_PRICES), settings)
+    store.create_if_absent(warehouse.FACT, warehouse.fact_slots(wh.fact_over(empty)),
+                           slot="_slot")
     run_until_caught_up(read_landing(spark, landing_dir, STOCK_PRICES), checkpoint_dir, batch)
 
 
