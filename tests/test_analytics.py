@@ -82,7 +82,7 @@ def test_approx_distinct_within_five_percent(spark, odd):
 
 
 def _brute_force_tables(page_html):
-    """First-table rows by a plain Python scan, as a reference for the Spark version."""
+    """First-table rows by a plain Python scan: the expected result for the Spark version."""
     m = re.search(r"(?is)<table\b[^>]*>(.*?)</table\s*>", page_html)
     if not m:
         return []
