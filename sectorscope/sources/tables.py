@@ -14,6 +14,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from sectorscope.functions.joins import estimated_bytes
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, typ, True) for name, typ in fields])
@@ -76,19 +78,33 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a scan that is too small to give every core a split.
 
-    A table stored as a few large row groups is read by a few tasks, which would then
-    also run every map-side step (staging, broadcast joins, partial aggregates) alone.
-    When the scan has fewer partitions than the default parallelism, rows are spread
-    round-robin over that many; a large table already has more splits and is unchanged.
+    A small table stored as one or a few row groups is read by a few tasks, which would
+    then also run every map-side step (staging, broadcast joins, partial aggregates)
+    alone. When the table's size is below one split per core, rows are spread
+    round-robin over the default parallelism. The check uses the plan's size estimate
+    (file sizes), so a large table is left as it is without computing its splits.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    spark = df.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    if estimated_bytes(df) < split * target:
         return df.repartition(target)
     return df
 
 
+def _bytes(text: str) -> int:
+    """A Spark size setting ('128m', '1g', '134217728b' or plain bytes) in bytes."""
+    text = text.strip().lower()
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text.endswith("b") and text[:-1].isdigit():
+        return int(text[:-1])
+    if text[-1:] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
 # Raw tables large enough that their scans are spread over the cores.
 LARGE_TABLES = ("stock_prices",)
 
