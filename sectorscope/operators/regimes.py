@@ -141,8 +141,10 @@ def regime_clusters(regimes: DataFrame, k: int = 5, seed: int = 7,
     """Cluster months with complete macro measures into ``k`` groups (k-means).
 
     Measures are standardised by their mean and population standard deviation. Spark
-    ML's k-means gives the starting centres; Lloyd rounds then repeat until the
-    assignment no longer changes, so every month sits with its nearest cluster mean.
+    ML's k-means gives the starting centres; Lloyd rounds (assign each month to the
+    nearest centre, move each centre to its months' mean) then repeat until no centre
+    moves, so every month sits with its nearest cluster mean. Each round is one small
+    aggregate over the cached months; only the k means reach the driver.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
@@ -175,10 +177,12 @@ def regime_clusters(regimes: DataFrame, k: int = 5, seed: int = 7,
         means = current.groupBy("cluster").agg(*[F.avg(f"z{i}").alias(f"m{i}") for i in range(3)])
         fresh = {int(r["cluster"]): [r["m0"], r["m1"], r["m2"]] for r in means.collect()}
         new_centres = [fresh.get(i, centres[i]) for i in range(k)]
-        if new_centres == centres:
+        moved = max(abs(a - b) for old, new in zip(centres, new_centres)
+                    for a, b in zip(old, new))
+        centres = new_centres
+        if moved <= 1e-12:
             assigned = current
             break
-        centres = new_centres
     assigned = assigned if assigned is not None else points.withColumn("cluster", _nearest(centres))
     return assigned.select("month", F.col("cluster").cast("long").alias("cluster"),
                            "economic_regime").orderBy("month")

@@ -19,7 +19,11 @@ from sectorscope.sources.tables import ECONOMIC_INDICATORS, RUN_LOGS, STOCK_PRIC
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: StructType,
                  max_files_per_trigger: int = 1) -> DataFrame:
-    """New Parquet files of ``landing_dir`` as a stream (oldest files first)."""
+    """New Parquet files of ``landing_dir`` as a stream (oldest files first).
+
+    ``max_files_per_trigger`` bounds each micro-batch; raise it with the landing rate so
+    a batch holds a few hundred megabytes.
+    """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
             .parquet(landing_dir))
 
@@ -41,7 +45,8 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def stream_bar_staging(spark: SparkSession, landing_dir: str, out_root: str,
-                       checkpoint_dir: str, settings: Settings = DEFAULT) -> None:
+                       checkpoint_dir: str, settings: Settings = DEFAULT,
+                       max_files_per_trigger: int = 1) -> None:
     """Stage landed bars as they arrive; rejected rows are counted per batch.
 
     Late bars of any age are accepted: staging has no event-time state, so nothing is
@@ -56,7 +61,8 @@ def stream_bar_staging(spark: SparkSession, landing_dir: str, out_root: str,
         _write_batch(rejected, f"{out_root}/rejected_counts", batch_id)
         df.unpersist()
 
-    run_until_caught_up(read_landing(spark, landing_dir, STOCK_PRICES), checkpoint_dir, batch)
+    run_until_caught_up(read_landing(spark, landing_dir, STOCK_PRICES, max_files_per_trigger),
+                        checkpoint_dir, batch)
 
 
 STAGED_BARS = StructType([
@@ -79,14 +85,14 @@ def staged_bars(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_run_health(spark: SparkSession, landing_dir: str, out_root: str,
-                      checkpoint_dir: str) -> None:
+                      checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
     """Per-task outcome counts kept in checkpointed aggregation state.
 
     Each micro-batch updates the state and writes the complete, current table as a new
     version. The last status is the status of the latest row ('failure' when rows tie
     on that time with different statuses).
     """
-    logs = read_landing(spark, landing_dir, RUN_LOGS)
+    logs = read_landing(spark, landing_dir, RUN_LOGS, max_files_per_trigger)
     latest = F.max(F.struct("logged_at", (F.col("status") == STATUS_FAILURE).alias("failed"),
                             "status"))
     health = logs.groupBy("task_name").agg(
@@ -115,7 +121,8 @@ def stream_run_health(spark: SparkSession, landing_dir: str, out_root: str,
 
 
 def stream_macro_regime(spark: SparkSession, landing_dir: str, out_root: str,
-                        checkpoint_dir: str, settings: Settings = DEFAULT) -> None:
+                        checkpoint_dir: str, settings: Settings = DEFAULT,
+                        max_files_per_trigger: int = 1) -> None:
     """Maintain the regime dimension as observations arrive.
 
     The monthly panel (largest value per series and month) is the streaming state: one
@@ -124,7 +131,8 @@ def stream_macro_regime(spark: SparkSession, landing_dir: str, out_root: str,
     its own month and the inflation figure twelve rows later, and the dimension is
     replaced by a new version.
     """
-    staged = staging.staged_macro_rows(read_landing(spark, landing_dir, ECONOMIC_INDICATORS))
+    staged = staging.staged_macro_rows(
+        read_landing(spark, landing_dir, ECONOMIC_INDICATORS, max_files_per_trigger))
     panel = marts.macro_monthly_panel(staged)
     store = TableStore(spark, out_root)
 
@@ -137,7 +145,8 @@ def stream_macro_regime(spark: SparkSession, landing_dir: str, out_root: str,
 
 
 def stream_fact_upsert(spark: SparkSession, landing_dir: str, data_dir: str, out_root: str,
-                       checkpoint_dir: str, settings: Settings = DEFAULT) -> None:
+                       checkpoint_dir: str, settings: Settings = DEFAULT,
+                       max_files_per_trigger: int = 1) -> None:
     """Upsert landed bars into the fact by (ticker, day) as they arrive, latest load winning.
 
     Dimensions are read as they stand in ``data_dir``. Each batch is staged, rejected
@@ -158,7 +167,8 @@ def stream_fact_upsert(spark: SparkSession, landing_dir: str, data_dir: str, out
     empty = staging.kept_bars(spark.createDataFrame([], STOCK_PRICES), settings)
     store.create_if_absent(warehouse.FACT, warehouse.fact_slots(wh.fact_over(empty)),
                            slot="_slot")
-    run_until_caught_up(read_landing(spark, landing_dir, STOCK_PRICES), checkpoint_dir, batch)
+    run_until_caught_up(read_landing(spark, landing_dir, STOCK_PRICES, max_files_per_trigger),
+                        checkpoint_dir, batch)
 
 
 # DuckDB statement for the run-health table over the whole log, used to check the stream.
