@@ -177,6 +177,12 @@ def regime_clusters(regimes: DataFrame, k: int = 5, seed: int = 7,
         means = current.groupBy("cluster").agg(*[F.avg(f"z{i}").alias(f"m{i}") for i in range(3)])
         fresh = {int(r["cluster"]): [r["m0"], r["m1"], r["m2"]] for r in means.collect()}
         new_centres = [fresh.get(i, centres[i]) for i in range(k)]
+        empty = [i for i in range(k) if i not in fresh]
+        if empty:
+            # An emptied cluster restarts at the month farthest from its own centre.
+            far = _farthest_points(current, centres, len(empty))
+            for i, point in zip(empty, far):
+                new_centres[i] = point
         moved = max(abs(a - b) for old, new in zip(centres, new_centres)
                     for a, b in zip(old, new))
         centres = new_centres
@@ -188,6 +194,16 @@ def regime_clusters(regimes: DataFrame, k: int = 5, seed: int = 7,
                            "economic_regime").orderBy("month")
 
 
+def _farthest_points(assigned: DataFrame, centres: list[list[float]], n: int) -> list[list[float]]:
+    """The ``n`` points farthest from their assigned centre (a top-n, not a collect)."""
+    own = None
+    for j, c in enumerate(centres):
+        d = sum((F.col(f"z{i}") - F.lit(c[i])) ** 2 for i in range(3))
+        own = F.when(F.col("cluster") == j, d) if own is None else own.when(F.col("cluster") == j, d)
+    rows = assigned.withColumn("_d", own).orderBy(F.desc("_d"), "month").limit(n).collect()
+    return [[r["z0"], r["z1"], r["z2"]] for r in rows]
+
+
 def _nearest(centres: list[list[float]]):
     """Index of the nearest centre (squared Euclidean), lowest index on ties."""
     dists = [sum((F.col(f"z{i}") - F.lit(c[i])) ** 2 for i in range(3)) for c in centres]

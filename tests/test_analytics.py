@@ -199,3 +199,20 @@ def test_anomaly_flags_find_inverted_ranges(spark):
     flagged = {r["price_date"].day: set(r["flags"]) for r in bar_anomaly_flags(bars).collect()}
     assert "high_below_low" in flagged[29]
     assert "price_jump" in flagged[30]
+
+
+def test_clusters_on_few_distinct_points(spark):
+    import datetime as dt
+    # Made-up months: two tight groups and three lone points, so k=5 needs every group.
+    values = [0, 0, 0, 0, 0, 10, 10, 10, 10, 20, 30, 40]
+    rows = [(dt.date(2000 + i // 12, i % 12 + 1, 1), float(v), float(v), float(v), "Normal")
+            for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "month date, fed_funds_rate double, "
+                                     "inflation_rate_yoy double, unemployment_rate double, "
+                                     "economic_regime string")
+    out = regimes.regime_clusters(df).collect()
+    assert len(out) == 12 and sorted({r["cluster"] for r in out}) == [0, 1, 2, 3, 4]
+    by_value = {}
+    for r, v in zip(sorted(out, key=lambda r: r["month"]), values):
+        by_value.setdefault(v, set()).add(r["cluster"])
+    assert all(len(c) == 1 for c in by_value.values())
