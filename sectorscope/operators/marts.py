@@ -233,3 +233,14 @@ SELECT ticker, price_date, round(close_price - open_price, 4) AS daily_pnl,
        round(high_price - low_price, 4) AS daily_range
 FROM stg_stock_prices""")
 FCT_STOCK_PERFORMANCE_SQL = with_warehouse("SELECT * FROM fct_stock_performance")
+
+DIM_DATES_SQL = """
+SELECT md5(strftime(d, '%Y-%m-%d')) AS date_id, d AS full_date,
+       CAST(year(d) AS BIGINT) AS year, CAST(month(d) AS BIGINT) AS month,
+       CAST(quarter(d) AS BIGINT) AS quarter, CAST(dayofweek(d) + 1 AS BIGINT) AS day_of_week,
+       strftime(d, '%B') AS month_name, dayofweek(d) NOT IN (0, 6) AS is_weekday,
+       CAST(date_trunc('month', d) AS DATE) AS month_start,
+       CAST(date_trunc('quarter', d) AS DATE) AS quarter_start
+FROM (SELECT CAST(range AS DATE) AS d
+      FROM range(TIMESTAMP '2010-01-01', TIMESTAMP '2026-12-31', INTERVAL 1 DAY))
+"""

@@ -13,6 +13,7 @@ from tests.conftest import assert_matches_sql, rows_of
 
 MODEL_CASES = [
     ("build_dim_tickers", marts.DIM_TICKERS_SQL),
+    ("build_dim_dates", marts.DIM_DATES_SQL),
     ("macro_monthly_panel", marts.MACRO_MONTHLY_PANEL_SQL),
     ("cpi_year_over_year", marts.CPI_YEAR_OVER_YEAR_SQL),
     ("build_dim_economic_regime", marts.DIM_ECONOMIC_REGIME_SQL),
