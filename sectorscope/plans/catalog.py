@@ -358,9 +358,9 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_suite_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse, evaluate all 33 declared assertions and persist the outcome."""
-    root = new_workspace(spark, "warehouse")
-    warehouse.build_warehouse(spark, data_dir, root)
-    return warehouse.run_quality_suite(spark, root)
+    root, built_at = new_workspace(spark, "warehouse"), now_utc()
+    warehouse.build_warehouse(spark, data_dir, root, clock=built_at)
+    return warehouse.run_quality_suite(spark, root, built_at=built_at)
 
 
 # Years rewritten by the registered correction job.

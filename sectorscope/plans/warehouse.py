@@ -103,16 +103,17 @@ def build_warehouse(spark: SparkSession, data_dir: str, store_root: str,
 
 
 def run_quality_suite(spark: SparkSession, store_root: str, settings: Settings = DEFAULT,
-                      clock: dt.datetime | None = None) -> DataFrame:
+                      built_at: dt.datetime | None = None) -> DataFrame:
     """Evaluate every declared assertion on the stored models and persist the outcome.
 
-    The result is written with the build time, one version per evaluation, and read back.
+    The result is written with ``built_at`` (the clock of the build it checks), one
+    version per evaluation, and read back.
     """
     store = TableStore(spark, store_root)
     report = quality.suite_report(stored_models(store), settings)
-    store.publish(report.withColumn("evaluated_at", clock_column(clock or now_utc())),
+    store.publish(report.withColumn("built_at", clock_column(built_at or now_utc())),
                   SUITE_RESULTS)
-    return store.read(SUITE_RESULTS).drop("evaluated_at")
+    return store.read(SUITE_RESULTS).drop("built_at")
 
 
 def rebuild_fact_years(spark: SparkSession, data_dir: str, store_root: str,
