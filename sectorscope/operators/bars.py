@@ -16,7 +16,7 @@ from sectorscope.config import DEFAULT, Settings
 from sectorscope.functions.columns import weekdays_between
 from sectorscope.functions.joins import broadcast_if_small
 from sectorscope.operators.marts import with_warehouse
-from sectorscope.operators.staging import bar_keep_condition
+from sectorscope.operators.staging import STAGED_BARS_SQL, bar_keep_condition
 
 BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume", "ingested_at")
 
@@ -274,9 +274,18 @@ FROM stg_stock_prices
 WHERE CAST(date_trunc('month', price_date) AS DATE) NOT IN (SELECT month FROM dim_economic_regime)
 GROUP BY 1 ORDER BY 1""")
 
-DEDUPE_LATEST_BARS_KEYS_SQL = """
-SELECT upper(ticker) AS ticker, date AS price_date, max(ingested_at) AS ingested_at
-FROM stock_prices
-WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0 AND date >= DATE '2010-01-01'
-GROUP BY 1, 2
+# Ties on the latest load are broken like Spark's struct ordering (NULL fields smallest).
+_LATEST_KEY = ("(ingested_at, " + ", ".join(
+    f"{c} IS NOT NULL, coalesce({c}, 0)"
+    for c in ("open_price", "high_price", "low_price", "close_price", "volume")) + ")")
+
+DEDUPE_LATEST_BARS_SQL = f"""
+WITH kept AS ({STAGED_BARS_SQL})
+SELECT ticker, price_date, l.open_price, l.high_price, l.low_price, l.close_price, l.volume,
+       l.ingested_at
+FROM (SELECT ticker, price_date,
+             arg_max({{'open_price': open_price, 'high_price': high_price,
+                      'low_price': low_price, 'close_price': close_price, 'volume': volume,
+                      'ingested_at': ingested_at}}, {_LATEST_KEY}) AS l
+      FROM kept GROUP BY ticker, price_date)
 """

@@ -47,9 +47,11 @@ def test_query_matches_sql(spark, data_root, folder, name, sql):
     assert_matches_sql(getattr(catalog, name)(spark, data_dir), sql, data_dir)
 
 
-def test_dedupe_latest_bars_keys(spark, odd):
-    df = catalog.dedupe_latest_bars(spark, odd).select("ticker", "price_date", "ingested_at")
-    assert_matches_sql(df, bars.DEDUPE_LATEST_BARS_KEYS_SQL, odd)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dedupe_latest_bars_exactly(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_matches_sql(catalog.dedupe_latest_bars(spark, data_dir), bars.DEDUPE_LATEST_BARS_SQL,
+                       data_dir, tol=0.0)
 
 
 def test_run_duration_percentiles_within_rank_error(spark, data_root):
