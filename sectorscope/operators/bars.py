@@ -280,12 +280,11 @@ _LATEST_KEY = ("(ingested_at, " + ", ".join(
     for c in ("open_price", "high_price", "low_price", "close_price", "volume")) + ")")
 
 DEDUPE_LATEST_BARS_SQL = f"""
-WITH kept AS ({STAGED_BARS_SQL})
 SELECT ticker, price_date, l.open_price, l.high_price, l.low_price, l.close_price, l.volume,
        l.ingested_at
 FROM (SELECT ticker, price_date,
              arg_max({{'open_price': open_price, 'high_price': high_price,
                       'low_price': low_price, 'close_price': close_price, 'volume': volume,
                       'ingested_at': ingested_at}}, {_LATEST_KEY}) AS l
-      FROM kept GROUP BY ticker, price_date)
+      FROM ({STAGED_BARS_SQL}) kept GROUP BY ticker, price_date)
 """

@@ -208,3 +208,15 @@ REBUILD_FACT_YEARS_SQL = marts.with_warehouse("""
 SELECT performance_id, ticker, price_date, close_price, daily_return_pct, sector, year,
        economic_regime
 FROM fct_stock_performance WHERE year IN (2012, 2020, 2024)""")
+
+# The fact over latest-load bars: what incremental merges converge to, whatever the batches.
+_FACT_OVER_LATEST_CTES = marts.WAREHOUSE_CTES_SQL.replace(
+    "FROM stg_stock_prices s\n", "FROM latest_bars s\n")
+UPSERT_FACT_INCREMENTAL_SQL = (
+    f"WITH latest_bars AS ({bar_ops.DEDUPE_LATEST_BARS_SQL}),\n"
+    f"{_FACT_OVER_LATEST_CTES.strip()}\nSELECT * FROM fct_stock_performance\n")
+STREAM_FACT_UPSERT_SQL = (
+    f"WITH latest_bars AS ({bar_ops.DEDUPE_LATEST_BARS_SQL}),\n"
+    f"{_FACT_OVER_LATEST_CTES.strip()}\n"
+    "SELECT performance_id, ticker, price_date, close_price, daily_return_pct, sector, "
+    "economic_regime, is_weekday FROM fct_stock_performance\n")

@@ -59,19 +59,8 @@ def test_rebuild_years_touches_only_those_years(spark, odd):
 
 
 def test_upsert_equals_fact_over_latest_bars(spark, odd):
-    fact = catalog.upsert_fact_incremental(spark, odd)
-    keys = ("performance_id", "ticker", "price_date", "ticker_id", "sector", "company_name",
-            "date_id", "year", "month", "quarter", "is_weekday", "regime_id", "economic_regime")
-    sql = marts.with_warehouse(f"""
-        , k AS (SELECT DISTINCT ticker, price_date FROM stg_stock_prices)
-        SELECT md5(k.ticker || '-' || strftime(k.price_date, '%Y-%m-%d')), k.ticker, k.price_date,
-               t.ticker_id, t.sector, t.company_name, d.date_id, d.year, d.month, d.quarter,
-               d.is_weekday, r.regime_id, r.economic_regime
-        FROM k LEFT JOIN dim_tickers t ON k.ticker = t.ticker
-        LEFT JOIN dim_dates d ON k.price_date = d.full_date
-        LEFT JOIN dim_economic_regime r
-          ON CAST(date_trunc('month', k.price_date) AS DATE) = r.month""")
-    assert_matches_sql(fact.select(*keys), sql, odd)
+    assert_matches_sql(catalog.upsert_fact_incremental(spark, odd),
+                       warehouse.UPSERT_FACT_INCREMENTAL_SQL, odd)
 
 
 def test_merge_is_idempotent(spark, sf0001):
