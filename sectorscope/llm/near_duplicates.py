@@ -36,7 +36,7 @@ TOKENS = 64          # minwise tokens of a document
 TREES = 8            # a pair at the threshold shares no root token in 0.25 ** 8 of cases
 BRANCHES = 3         # tokens on which a large node branches
 LEAF_DOCS = 64       # a node up to this size is compared exhaustively
-MAX_DEPTH = 6        # documents that agree on so many chosen tokens are candidates as they are
+MAX_DEPTH = 6        # documents that agree on more chosen tokens are candidates as they are
 GROUP_SHINGLES = 1_000_000  # shingles that one task compares at once
 PIVOTS = 64          # documents that all parts of a split group share
 
@@ -107,19 +107,24 @@ def _candidates(classes: DataFrame, least: float) -> DataFrame:
         edges = nodes.select("members").mapInArrow(
             lambda batches: _similar_in_node(batches, least), "a binary, b binary")
         found = edges if found is None else found.unionByName(edges)
-        large = sizes.filter(F.col("size") > LEAF_DOCS).select("node")
+        large = sizes.filter(F.col("size") > LEAF_DOCS)
         if large.isEmpty():
             return found
         crowded = level.join(broadcast_if_few(large), "node")
-        if depth == MAX_DEPTH:
-            firsts = stored(crowded.groupBy("node").agg(F.min("set_id").alias("b")), "firsts")
-            together = crowded.join(broadcast_if_few(firsts), "node")
-            return found.unionByName(together.selectExpr("set_id AS a", "b"))
+        # A node that keeps half of the node above it holds documents that agree throughout.
+        dense = F.lit(depth == MAX_DEPTH)
+        if depth:
+            dense = dense | (2 * F.col("size") >= F.col("size_above"))
+            agreeing = crowded.filter(dense)
+            firsts = stored(agreeing.groupBy("node").agg(F.min("set_id").alias("b")), "firsts")
+            found = found.unionByName(agreeing.join(broadcast_if_few(firsts), "node")
+                                      .selectExpr("set_id AS a", "b"))
+            crowded = crowded.filter(~dense)
         level = stored(crowded.selectExpr(
             "set_id", "tokens",
             f"explode(array_distinct(transform(sequence(1, {BRANCHES}), i -> "
-            f"pmod(xxhash64(node, i), {TOKENS})))) AS chosen", "node AS parent")
-            .selectExpr("set_id", "tokens",
+            f"pmod(xxhash64(node, i), {TOKENS})))) AS chosen", "node AS parent", "size AS size_above")
+            .selectExpr("set_id", "tokens", "size_above",
                         "xxhash64(parent, chosen, tokens[int(chosen)]) AS node"), "tree-level")
     return found
 
@@ -203,7 +208,7 @@ def _split_groups(members: DataFrame, sets: DataFrame, percent: int,
         "component", "explode(sequence(0L, parts - 1)) AS p", "int(place % rest_parts) AS q",
         "set_id")
     dealt = every.unionByName(outside).selectExpr(
-        "struct(component, p, long(q) AS q) AS part", "set_id")
+        "struct(component, p, bigint(q) AS q) AS part", "set_id")
     return first.unionByName(_links(dealt, sets, percent))
 
 

@@ -5,14 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.llm import (decontamination, exact_duplicates, language, near_duplicates, packing,
-                             tokens)
+from sectorscope.llm import (chat_views, decontamination, exact_duplicates, html_text, language,
+                             near_duplicates, packing, personal_data, repeated_lines, tokens)
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visible text of every web page."""
+    return html_text.extract_text(_table(spark, data_dir, "pages"))
+
+
+def conversation_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation from the point of view of each speaker, with loss masks."""
+    return chat_views.speaker_views(_table(spark, data_dir, "conversations"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document."""
+    return personal_data.find_personal_data(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without later copies of repeated passages."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeated_lines.without_repeated_lines(docs)
+
+
 def document_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into token sequences: one row per piece."""
     docs = _table(spark, data_dir, "documents")
