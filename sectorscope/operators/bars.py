@@ -78,8 +78,8 @@ def price_revisions(bars: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """
     return (
         kept_raw_bars(bars, settings).groupBy("ticker", "date")
-        .agg(F.count_distinct("ingested_at").alias("loads"),
-             F.count_distinct("close").alias("distinct_closes"),
+        .agg(F.size(F.collect_set("ingested_at")).cast("long").alias("loads"),
+             F.size(F.collect_set("close")).cast("long").alias("distinct_closes"),
              F.min(F.struct("ingested_at", "close")).alias("first"),
              F.max(F.struct("ingested_at", "close")).alias("latest"))
         .where(F.col("distinct_closes") >= 2)

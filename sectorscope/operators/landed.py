@@ -11,8 +11,8 @@ from sectorscope.config import USED_SERIES
 from sectorscope.functions.columns import strict_date
 
 # Snapshot object names: one CSV per series and run date, one CSV of all bars per run date.
-SERIES_SNAPSHOT = r"^fred/(" + "|".join(USED_SERIES) + r")/([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
-BARS_SNAPSHOT = r"^stocks/all_tickers/([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$"
+SERIES_SNAPSHOT = r"^fred/(" + "|".join(USED_SERIES) + r")/([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
+BARS_SNAPSHOT = r"^stocks/all_tickers/([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv\z"
 BARS_DATASET = "all_tickers"
 SNAPSHOT_DATASETS: tuple[str, ...] = USED_SERIES + (BARS_DATASET,)
 

@@ -136,8 +136,7 @@ def next_month_regime_forecast(regimes: DataFrame, spark: SparkSession) -> DataF
     return choices.withColumn("rank", F.row_number().over(rank).cast("long")).orderBy("rank")
 
 
-def regime_clusters(regimes: DataFrame, k: int = 5, seed: int = 7,
-                    max_rounds: int = 100) -> DataFrame:
+def regime_clusters(regimes: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Cluster months with complete macro measures into ``k`` groups (k-means).
 
     Measures are standardised by their mean and population standard deviation. Spark
@@ -162,7 +161,7 @@ def regime_clusters(regimes: DataFrame, k: int = 5, seed: int = 7,
     points = months.select("month", "economic_regime",
                            *[c.cast("double").alias(f"z{i}")
                              for i, c in enumerate(z_cols)]).cache()
-    n = points.count()
+    n = points.select("z0", "z1", "z2").distinct().count()  # fewer points make fewer clusters
     if n == 0:
         return points.select("month", F.lit(None).cast("long").alias("cluster"),
                              "economic_regime")
@@ -170,8 +169,10 @@ def regime_clusters(regimes: DataFrame, k: int = 5, seed: int = 7,
     features = VectorAssembler(inputCols=["z0", "z1", "z2"], outputCol="features")
     model = KMeans(k=k, seed=seed, maxIter=200, tol=0.0).fit(features.transform(points))
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    assigned = None
-    for _ in range(max_rounds):
+    if len(centres) < k:
+        held = points.withColumn("cluster", _nearest(centres))
+        centres += _farthest_points(held, centres, k - len(centres))
+    while True:
         nearest = _nearest(centres)
         current = points.withColumn("cluster", nearest)
         means = current.groupBy("cluster").agg(*[F.avg(f"z{i}").alias(f"m{i}") for i in range(3)])
@@ -187,10 +188,8 @@ def regime_clusters(regimes: DataFrame, k: int = 5, seed: int = 7,
                     for a, b in zip(old, new))
         centres = new_centres
         if moved <= 1e-12:
-            assigned = current
             break
-    assigned = assigned if assigned is not None else points.withColumn("cluster", _nearest(centres))
-    return assigned.select("month", F.col("cluster").cast("long").alias("cluster"),
+    return current.select("month", F.col("cluster").cast("long").alias("cluster"),
                            "economic_regime").orderBy("month")
 
 

@@ -2,8 +2,8 @@
 
 Models are published to a ``TableStore`` as new versions, so a rebuild never
 overwrites what it reads and a failed build leaves the previous marts readable. The
-fact is stored in one slot per calendar year (plus ``none`` for bars outside the
-calendar), which lets a correction rewrite chosen years and lets incremental loads
+fact is stored in one slot per calendar year (and one per year of bars outside the
+calendar, ``none-<year>``), which lets a correction rewrite chosen years and lets incremental loads
 touch only the years they change.
 """
 
@@ -31,8 +31,9 @@ SUITE_RESULTS = "dq_suite_results"
 
 
 def fact_slot() -> "F.Column":
-    """Storage slot of a fact row: its calendar year, or 'none' outside the calendar."""
-    return F.coalesce(F.col("year").cast("string"), F.lit("none"))
+    """Storage slot of a fact row: its calendar year, or 'none-<year>' outside the calendar."""
+    return F.coalesce(F.col("year").cast("string"),
+                      F.concat(F.lit("none-"), F.year("price_date").cast("string")))
 
 
 def fact_slots(fact: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def fact_slots(fact: DataFrame) -> DataFrame:
 
 
 def read_fact(store: TableStore, slots: list[str] | None = None) -> DataFrame:
-    """The stored fact (only the given year slots, when asked: 'none' is outside the calendar).
+    """The stored fact (only the given year slots, when asked: 'none-<year>' is outside the calendar).
 
     Slots are folders, so reading some years touches only their files.
     """
@@ -132,26 +133,25 @@ def rebuild_fact_years(spark: SparkSession, data_dir: str, store_root: str,
     wh = Warehouse(spark, data_dir, settings, clock or now_utc())
     fact = wh.fct_stock_performance.where(F.col("year").isin(wanted))
     if wanted:
-        store.replace_slots(fact_slots(fact), FACT, "_slot")
+        store.replace_slots(fact_slots(fact), FACT, "_slot", [str(y) for y in wanted])
     return read_fact(store, [str(y) for y in wanted])
 
 
 def merge_bar_loads(spark: SparkSession, store: TableStore, staged_loads: DataFrame,
-                    wh: Warehouse, settings: Settings = DEFAULT) -> list[str]:
+                    wh: Warehouse, settings: Settings = DEFAULT) -> None:
     """Merge staged bars of one or more loads into the fact by (ticker, day), latest load winning.
 
     ``staged_loads`` holds kept bars shaped as staged plus ``ingested_at``. Within the
     input the latest load per key wins (max over a struct led by ``ingested_at``); the
     result is merged with the stored latest bars of the affected years only, and those
     years of the fact are recomputed from the merged bars and written as one partial
-    version. Re-merging a load already applied leaves the table unchanged. Returns the
-    fact slots rewritten.
+    version. Re-merging a load already applied leaves the table unchanged.
     """
     incoming = bar_ops.dedupe_latest_bars(staged_loads).withColumn(
         "_year", F.year("price_date").cast("string"))
     years = sorted(r[0] for r in incoming.select("_year").distinct().collect())
     if not years:
-        return []
+        return
     if store.exists(LATEST_BARS):
         held = store.read(LATEST_BARS, slots=years).drop("slot", "_year")
         merged = bar_ops.dedupe_latest_bars(held.unionByName(incoming.drop("_year")))
@@ -159,17 +159,15 @@ def merge_bar_loads(spark: SparkSession, store: TableStore, staged_loads: DataFr
         merged = incoming.drop("_year")
     merged = merged.withColumn("_year", F.year("price_date").cast("string"))
     if store.exists(LATEST_BARS):
-        store.replace_slots(merged, LATEST_BARS, "_year")
+        store.replace_slots(merged, LATEST_BARS, "_year", years)
     else:
         store.publish(merged, LATEST_BARS, slot="_year")
     current = store.read(LATEST_BARS, slots=years).drop("slot", "_year")
     fact = fact_slots(wh.fact_over(current.drop("ingested_at")))
-    slots = sorted(r[0] for r in fact.select("_slot").distinct().collect())
     if store.exists(FACT):
-        store.replace_slots(fact, FACT, "_slot")
+        store.replace_slots(fact, FACT, "_slot", years + [f"none-{year}" for year in years])
     else:
         store.publish(fact, FACT, slot="_slot")
-    return slots
 
 
 def upsert_fact_incremental(spark: SparkSession, data_dir: str, store_root: str,

@@ -5,8 +5,9 @@ Without a transactional table format, a table here is a folder of versions,
 version only when its job commits, and readers take only committed versions, so an
 interrupted or failed write is never seen and the previous content stays readable.
 A table may be split into slots (a partition column, e.g. the fact's year): a ``full``
-version replaces every slot, a ``part`` version replaces only the slots it holds, which
-rewrites some years without touching the others. Old versions are left in place for
+version replaces every slot, a ``part`` version replaces only the slots named in the list
+beside it (``r=<sequence>.json``), which rewrites some years without touching the others and
+also empties a slot that has no rows any more. Old versions are left in place for
 audit and time travel; retention is an operator's decision.
 """
 
@@ -54,16 +55,18 @@ class TableStore:
         return [s.getPath().getName() for s in self._fs(path).listStatus(self._path(path))]
 
     def versions(self, name: str) -> list[Version]:
-        """Committed versions of ``name``, oldest first."""
+        """Committed versions that make up ``name`` now: the last full one and later parts."""
         base = f"{self.root}/{name}"
         found = []
-        for child in self._children(base):
+        for child in sorted(self._children(base), reverse=True):
             if not child.startswith("v="):
                 continue
             seq, _, kind = child[2:].partition(".")
             if self._exists(f"{base}/{child}/_SUCCESS"):
                 found.append(Version(f"{base}/{child}", int(seq), kind))
-        return sorted(found, key=lambda v: v.sequence)
+                if kind == "full":
+                    break
+        return found[::-1]
 
     def exists(self, name: str) -> bool:
         return any(v.kind == "full" for v in self.versions(name))
@@ -114,13 +117,21 @@ class TableStore:
         if not self.exists(name):
             self.publish(empty.limit(0), name, slot=slot)
 
-    def replace_slots(self, df: DataFrame, name: str, slot: str) -> str:
-        """Write a partial version replacing only the slots present in ``df``."""
+    def replace_slots(self, df: DataFrame, name: str, slot: str, replaced: list[str]) -> str:
+        """Write a partial version that replaces the slots ``replaced``, also by nothing.
+
+        ``df`` may hold rows of these slots only.
+        """
         path = self._new_path(name, "part")
+        self._write_text(self._replaced_list(path), json.dumps(sorted(replaced)))
         self._write_slots(df, slot, path)
         self._record_schema(df, path)
         return path
 
+    @staticmethod
+    def _replaced_list(path: str) -> str:
+        return path.replace("/v=", "/r=").removesuffix(".part") + ".json"
+
     @staticmethod
     def _write_slots(df: DataFrame, slot: str, path: str) -> None:
         """One folder per slot value. The rebalance hint lets AQE size the write tasks by
@@ -137,6 +148,9 @@ class TableStore:
             raise FileNotFoundError(f"no committed version of {name}")
         current: dict[str, str] = {}
         for v in versions[fulls[-1]:]:
+            if v.kind == "part":
+                for slot in json.loads(self._read_text(self._replaced_list(v.path))):
+                    current.pop(slot, None)
             for child in self._children(v.path):
                 if child.startswith(f"{SLOT}="):
                     current[child[len(SLOT) + 1:]] = f"{v.path}/{child}"

@@ -18,14 +18,15 @@ from sectorscope.sources.tables import ECONOMIC_INDICATORS, RUN_LOGS, STOCK_PRIC
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: StructType,
-                 max_files_per_trigger: int = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """New Parquet files of ``landing_dir`` as a stream (oldest files first).
 
-    ``max_files_per_trigger`` bounds each micro-batch; raise it with the landing rate so
-    a batch holds a few hundred megabytes.
+    A micro-batch takes all files that have landed, unless ``max_files_per_trigger`` bounds it.
     """
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint_dir: str, batch_fn,
@@ -46,7 +47,7 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def stream_bar_staging(spark: SparkSession, landing_dir: str, out_root: str,
                        checkpoint_dir: str, settings: Settings = DEFAULT,
-                       max_files_per_trigger: int = 1) -> None:
+                       max_files_per_trigger: int | None = None) -> None:
     """Stage landed bars as they arrive; rejected rows are counted per batch.
 
     Late bars of any age are accepted: staging has no event-time state, so nothing is
@@ -85,7 +86,7 @@ def staged_bars(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def stream_run_health(spark: SparkSession, landing_dir: str, out_root: str,
-                      checkpoint_dir: str, max_files_per_trigger: int = 1) -> None:
+                      checkpoint_dir: str, max_files_per_trigger: int | None = None) -> None:
     """Per-task outcome counts kept in checkpointed aggregation state.
 
     Each micro-batch updates the state and writes the complete, current table as a new
@@ -122,7 +123,7 @@ def stream_run_health(spark: SparkSession, landing_dir: str, out_root: str,
 
 def stream_macro_regime(spark: SparkSession, landing_dir: str, out_root: str,
                         checkpoint_dir: str, settings: Settings = DEFAULT,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int | None = None) -> None:
     """Maintain the regime dimension as observations arrive.
 
     The monthly panel (largest value per series and month) is the streaming state: one
@@ -146,7 +147,7 @@ def stream_macro_regime(spark: SparkSession, landing_dir: str, out_root: str,
 
 def stream_fact_upsert(spark: SparkSession, landing_dir: str, data_dir: str, out_root: str,
                        checkpoint_dir: str, settings: Settings = DEFAULT,
-                       max_files_per_trigger: int = 1) -> None:
+                       max_files_per_trigger: int | None = None) -> None:
     """Upsert landed bars into the fact by (ticker, day) as they arrive, latest load winning.
 
     Dimensions are read as they stand in ``data_dir``. Each batch is staged, rejected

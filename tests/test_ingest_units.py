@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from sectorscope.config import USED_SERIES
+from sectorscope.operators.landed import classify_landed_files
 from sectorscope.operators.universe import symbol_universe
 from sectorscope.plans import ingest
 from sectorscope.session import new_workspace
@@ -21,69 +22,64 @@ def _run(spark):
 
 def test_macro_rows_keep_columns_and_drop_missing(spark):
     landed = spark.createDataFrame([
-        ("FEDFUNDS", dt.date(2024, 1, 1), 5.33, T0),
+        ("FEDFUNDS", dt.date(2024, 1, 1), 1.75, T0),
         ("FEDFUNDS", dt.date(2024, 2, 1), None, T0),
         ("FEDFUNDS", dt.date(2024, 3, 1), float("nan"), T0),
-        ("unrate", dt.date(2024, 1, 1), 3.7, T0),          # wrong case: not a used series
+        ("unrate", dt.date(2024, 1, 1), 6.2, T0),          # wrong case: not a used series
         ("UNRATE", dt.date(2009, 12, 1), 9.9, T0),         # before the history start
-        ("GDP", dt.date(2024, 1, 1), 28000.0, T0),
-        ("GDP", dt.date(2024, 1, 1), 28000.0, T0),         # a repeated row stays
+        ("GDP", dt.date(2024, 1, 1), 21.5, T0),
+        ("GDP", dt.date(2024, 1, 1), 21.5, T0),         # a repeated row stays
     ], ECONOMIC_INDICATORS)
     run = _run(spark)
     out = ingest.ingest_macro_series(run, landed)
     assert out.columns == ["series_id", "date", "value", "ingested_at"]
     assert sorted(rows_of(out.drop("ingested_at")), key=str) == sorted([
-        ("FEDFUNDS", dt.date(2024, 1, 1), 5.33),
-        ("GDP", dt.date(2024, 1, 1), 28000.0),
-        ("GDP", dt.date(2024, 1, 1), 28000.0),
+        ("FEDFUNDS", dt.date(2024, 1, 1), 1.75),
+        ("GDP", dt.date(2024, 1, 1), 21.5),
+        ("GDP", dt.date(2024, 1, 1), 21.5),
     ], key=str)
     logs = rows_of(run.run_logs().select("task_name", "status", "rows_processed", "error_message"))
     assert logs == [("ingest_fred", "success", 3, "")]
 
 
-def test_used_series():
-    assert "FEDFUNDS" in USED_SERIES and len(USED_SERIES) == 4
-
-
-def test_universe_flattens_to_fifty_symbols(spark):
-    lists = [(i, f"Sector {i}", [f"S{i}T{j}" for j in range(5)], T0) for i in range(10)]
-    lists.append((10, "Energy", [" s0t0", "S0T0 ", "\t", None], T0))   # padded repeats, blanks
-    lists.append((11, "Energy", [], T0))
+def test_universe_has_each_clean_symbol_once(spark):
+    lists = [(1, "Energy", ["QQA", " qqa", "qqb\t", "\t", None], T0), (2, None, [], T0),
+             (3, "Utilities", ["QQB", "qqc"], T0)]
     universe = symbol_universe(spark.createDataFrame(lists, WATCHLISTS))
-    assert universe.count() == 50
+    assert sorted(r["ticker"] for r in universe.collect()) == ["QQA", "QQB", "QQC"]
 
 
 def test_bars_have_ohlcv_columns_and_positive_closes(spark):
     landed = spark.createDataFrame([
-        ("AAPL", dt.date(2024, 1, 2), 185.0, 187.0, 184.0, 186.0, 50_000_000, T0),
-        (" msft ", dt.date(2024, 1, 2), 410.0, 421.0, 409.0, 420.0, 20_000_000, T0),
-        ("MSFT", dt.date(2024, 1, 3), float("nan"), 1.0, 1.0, -1.0, 1, T0),
+        ("QQA", dt.date(2024, 1, 2), 12.0, 14.5, 11.0, 13.25, 900, T0),
+        (" qqb ", dt.date(2024, 1, 2), 70.0, 72.0, 69.5, 71.5, 300, T0),
+        ("QQB", dt.date(2024, 1, 3), float("nan"), 1.0, 1.0, -1.0, 1, T0),
         ("ZZZZ", dt.date(2024, 1, 2), 1.0, 1.0, 1.0, 1.0, 1, T0),             # not in the universe
     ], STOCK_PRICES)
-    watch = spark.createDataFrame([(1, "Tech", ["AAPL", "msft"], T0)], WATCHLISTS)
+    watch = spark.createDataFrame([(1, "Tech", ["QQA", "qqb"], T0)], WATCHLISTS)
     out = ingest.ingest_daily_bars(_run(spark), landed, watch)
     assert out.columns == ["ticker", "date", "open", "high", "low", "close", "volume", "ingested_at"]
     got = sorted(rows_of(out.select("ticker", "close")))
-    assert got == [("AAPL", 186.0), ("MSFT", 420.0)]
+    assert got == [("QQA", 13.25), ("QQB", 71.5)]
 
 
 def test_snapshots_round_trip(spark):
     landed = spark.createDataFrame([
-        ("FEDFUNDS", dt.date(2024, 1, 1), 5.33, T0),
+        ("FEDFUNDS", dt.date(2024, 1, 1), 1.75, T0),
         ("CPIAUCSL", dt.date(2024, 1, 1), 308.417, T0),
         ("CPIAUCSL", dt.date(2024, 2, 1), 310.326, T0),
     ], ECONOMIC_INDICATORS)
     run = _run(spark)
     loaded = rows_of(ingest.ingest_macro_series(run, landed))
+    names = [f"fred/{series}/{run.run_date}.csv" for series in USED_SERIES]
+    listed = spark.createDataFrame([(name, 1, None) for name in names],
+                                   "path string, size_bytes long, modified_at timestamp")
+    assert classify_landed_files(listed).where("valid").count() == len(names)
     snap = (spark.read.option("header", True)
-            .schema("series_id string, date date, value double, ingested_at timestamp, "
-                    "run_date date")
-            .csv(run.path("snapshots", "fred")))
+            .schema("series_id string, date date, value double, ingested_at timestamp")
+            .csv([run.path("snapshots", name) for name in names]))
     assert sorted(rows_of(snap.select("series_id", "date", "value", "ingested_at")),
                   key=str) == sorted(loaded, key=str)
-    folders = sorted(r[0] for r in snap.select("series_id").distinct().collect())
-    assert folders == ["CPIAUCSL", "FEDFUNDS"]
-    assert {r[0] for r in snap.select("run_date").distinct().collect()} == {run.run_date}
 
 
 def test_table_store_round_trip(spark):
@@ -93,8 +89,12 @@ def test_table_store_round_trip(spark):
     store.publish(df, "t", slot="year")
     assert sorted(rows_of(store.read("t").select("year", "v")), key=str) == sorted(
         rows_of(df), key=str)
-    store.replace_slots(spark.createDataFrame([(2021, "B")], "year int, v string"), "t", "year")
+    store.replace_slots(spark.createDataFrame([(2021, "B")], "year int, v string"), "t", "year",
+                        ["2021"])
     assert sorted(rows_of(store.read("t").select("year", "v")), key=str) == sorted(
         [(2020, "a"), (2021, "B"), (None, "c")], key=str)
+    store.replace_slots(df.limit(0), "t", "year", ["2021"])
+    assert sorted(rows_of(store.read("t").select("year", "v")), key=str) == sorted(
+        [(2020, "a"), (None, "c")], key=str)
     store.publish(spark.createDataFrame([(2022, "z")], "year int, v string"), "t", slot="year")
     assert rows_of(store.read("t").select("year", "v")) == [(2022, "z")]

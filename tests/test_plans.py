@@ -110,8 +110,43 @@ def test_ingest_rerun_stores_batch_once(spark, sf0001):
 
 def test_daily_run_stops_at_failed_gate(spark, sf0001):
     logs = {r["task_name"]: r["status"] for r in catalog.daily_ingestion_run(spark, sf0001).collect()}
-    assert logs["ingest_fred"] == "success"
-    assert logs["verify_bq_counts"] == "failure"
+    assert logs == {"ingest_fred": "success", "ingest_stocks": "failure"}  # too few bars
+
+
+def test_daily_run_logs_every_gate(spark, sf0001):
+    from sectorscope.sources.tables import RawTables
+    raw = RawTables(spark, sf0001)
+    tables = {name: getattr(raw, name) for name in ("economic_indicators", "stock_prices")}
+    landed = spark.createDataFrame([("fred/FEDFUNDS/2027-01-09.csv", 1, None)],
+                                   raw.landed_files.schema)
+    pages = raw.constituent_pages.unionByName(spark.createDataFrame(
+        [(999, None, None, None)], raw.constituent_pages.schema))
+    run = ingest.IngestRun(spark, new_workspace(spark, "test-lake"), dt.date(2027, 1, 9),
+                           settings=_low_minimums())
+    logs = ingest.daily_ingestion_run(run, tables, landed, pages).orderBy("logged_at").collect()
+    assert [(r["task_name"], r["status"]) for r in logs] == [
+        (task, "success") for task in ("ingest_fred", "ingest_stocks", "ingest_sp500",
+                                       "snapshot_sensor", "verify_bq_counts")]
+    assert "pages gave no rows" in logs[2]["error_message"]
+
+
+def test_empty_rerun_leaves_no_rows(spark, sf0001):
+    from sectorscope.sources.tables import RawTables
+    raw = RawTables(spark, sf0001)
+    run = ingest.IngestRun(spark, new_workspace(spark, "test-lake"), dt.date(2027, 1, 9))
+    assert ingest.ingest_macro_series(run, raw.economic_indicators).count() > 0
+    assert ingest.ingest_macro_series(run, raw.economic_indicators.limit(0)).count() == 0
+
+
+def test_merges_keep_bars_outside_the_calendar(spark, sf0001):
+    from sectorscope.plans.models import Warehouse
+    wh = Warehouse(spark, sf0001)
+    store = TableStore(spark, new_workspace(spark, "test-merge"))
+    for day in ("2026-12-31", "2027-01-04", "2026-06-01"):
+        bar = wh.kept_bars.limit(1).withColumn("price_date", F.lit(day).cast("date"))
+        warehouse.merge_bar_loads(spark, store, bar, wh)
+    held = warehouse.read_fact(store).select(F.col("price_date").cast("string")).collect()
+    assert sorted(r[0] for r in held) == ["2026-06-01", "2026-12-31", "2027-01-04"]
 
 
 def test_verify_row_counts_logs_the_gate(spark, sf0001):
