@@ -18,6 +18,7 @@ is null, and such rows are kept.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 from collections.abc import Iterator
 
@@ -91,42 +92,45 @@ def _similar_in_node(batches: Iterator[pa.RecordBatch], least: float) -> Iterato
 
 
 def _candidates(classes: DataFrame, least: float) -> DataFrame:
-    """Edges between set identities that meet in a node of some tree and seem similar."""
+    """Edges that connect set identities which meet in a node of some tree and seem similar.
+
+    Documents that agree on all tokens of a path are connected through a vertex of their node.
+    """
     step = TOKENS // TREES
     level = classes.selectExpr(
         "set_id", "tokens",
         f"explode(transform(sequence(0, {TREES - 1}), t -> "
         f"xxhash64(t, tokens[t * {step}]))) AS node")
-    found = None
+    compared, agreeing = [], []
     for depth in range(MAX_DEPTH + 1):
-        sizes = stored(level.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1"),
+        nodes = stored(level.groupBy("node").agg(F.count("*").alias("size")).filter("size > 1"),
                        "nodes")
-        small = broadcast_if_few(sizes.filter(F.col("size") <= LEAF_DOCS).select("node"))
-        nodes = (level.join(small, "node").groupBy("node")
-                 .agg(F.collect_list(F.struct("set_id", "tokens")).alias("members")))
-        edges = nodes.select("members").mapInArrow(
-            lambda batches: _similar_in_node(batches, least), "a binary, b binary")
-        found = edges if found is None else found.unionByName(edges)
-        large = sizes.filter(F.col("size") > LEAF_DOCS)
-        if large.isEmpty():
-            return found
-        crowded = level.join(broadcast_if_few(large), "node")
+        is_small = F.col("size") <= LEAF_DOCS
+        n_small, n_large = nodes.agg(F.count_if(is_small), F.count_if(~is_small)).first()
+        small = nodes.filter(is_small).select("node")
+        compared.append(level.join(broadcast_if_few(small, n_small), "node")
+                        .select("node", "set_id", "tokens"))
+        if not n_large:
+            break
+        crowded = level.join(broadcast_if_few(nodes.filter(~is_small), n_large), "node")
         # A node that keeps half of the node above it holds documents that agree throughout.
         dense = F.lit(depth == MAX_DEPTH)
         if depth:
             dense = dense | (2 * F.col("size") >= F.col("size_above"))
-            agreeing = crowded.filter(dense)
-            firsts = stored(agreeing.groupBy("node").agg(F.min("set_id").alias("b")), "firsts")
-            found = found.unionByName(agreeing.join(broadcast_if_few(firsts), "node")
-                                      .selectExpr("set_id AS a", "b"))
-            crowded = crowded.filter(~dense)
-        level = stored(crowded.selectExpr(
+            agreeing.append(crowded.filter(dense).selectExpr("set_id AS a", "unhex(hex(node)) AS b"))
+        if depth == MAX_DEPTH:
+            break
+        level = stored(crowded.filter(~dense).selectExpr(
             "set_id", "tokens",
             f"explode(array_distinct(transform(sequence(1, {BRANCHES}), i -> "
             f"pmod(xxhash64(node, i), {TOKENS})))) AS chosen", "node AS parent", "size AS size_above")
             .selectExpr("set_id", "tokens", "size_above",
                         "xxhash64(parent, chosen, tokens[int(chosen)]) AS node"), "tree-level")
-    return found
+    members = (functools.reduce(DataFrame.unionByName, compared).groupBy("node")
+               .agg(F.collect_list(F.struct("set_id", "tokens")).alias("members")))
+    similar = members.select("members").mapInArrow(
+        lambda batches: _similar_in_node(batches, least), "a binary, b binary")
+    return functools.reduce(DataFrame.unionByName, agreeing, similar)
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

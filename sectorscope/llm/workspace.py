@@ -27,9 +27,13 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_few(table: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a stored table for broadcast if its counted rows allow it; else a shuffle join."""
-    return F.broadcast(table) if table.count() <= max_rows else table
+def broadcast_if_few(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a stored table for broadcast if its ``rows``, counted if unknown, allow it.
+
+    Otherwise it is joined by a shuffle.
+    """
+    rows = table.count() if rows is None else rows
+    return F.broadcast(table) if rows <= BROADCAST_MAX_ROWS else table
 
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
