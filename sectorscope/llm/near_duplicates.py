@@ -147,28 +147,51 @@ def linked_sets(ids: list[bytes], sets: list[np.ndarray],
                 percent: int = THRESHOLD_PERCENT) -> list[tuple[bytes, bytes]]:
     """Links that connect all sets of which 100 * intersection >= percent * union.
 
-    Every set is compared with all sets that it is not yet connected to, so the components are
-    exact; each set gives at most one link.
+    With shingles ordered from rare to common, two such sets share one of the first few of each
+    (prefix filter), so a set is compared only with those that it meets there and is not yet
+    connected to. The components are exact; each set gives at most one link.
     """
     sizes = np.array([len(s) for s in sets])
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-    marked = np.zeros(len(distinct), bool)
+    starts = np.cumsum(sizes) - sizes
+    _, numbers, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)
+    order = np.lexsort((numbers, uses[numbers], owners))
+    first_few = np.arange(len(order)) - starts[owners] <= (sizes - -(-percent * sizes // 100))[owners]
+    keys, holders = numbers[order][first_few], owners[first_few]
+    own_keys = np.searchsorted(holders, np.arange(len(sets) + 1))
+    lengths = np.bincount(keys, minlength=len(uses))
+    ends, met = np.cumsum(lengths), holders[np.argsort(keys, kind="stable")]
+
+    marked = np.zeros(len(uses), bool)
+    settled = lengths < 2  # shingles whose holders are all connected
     group = np.arange(len(ids))
     for i in range(len(ids)):
-        apart = group != group[i]
-        if not apart.any():
-            break
-        own = numbers[starts[i]:starts[i] + sizes[i]]
-        marked[own] = True
-        shared = np.add.reduceat(marked[numbers], starts, dtype=np.int64)
-        marked[own] = False
-        near = apart & (100 * shared >= percent * (sizes + sizes[i] - shared))
-        if near.any():
+        own = keys[own_keys[i]:own_keys[i + 1]]
+        own = own[~settled[own]]
+        if not len(own):
+            continue
+        meeting = met[_ranges(ends[own] - lengths[own], lengths[own])]
+        near = np.unique(meeting[group[meeting] != group[i]])
+        near = near[100 * np.minimum(sizes[near], sizes[i]) >= percent * np.maximum(sizes[near], sizes[i])]
+        if len(near):
+            shingles = numbers[starts[i]:starts[i] + sizes[i]]
+            marked[shingles] = True
+            shared = np.add.reduceat(marked[numbers[_ranges(starts[near], sizes[near])]],
+                                     np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+            marked[shingles] = False
+            near = near[100 * shared >= percent * (sizes[near] + sizes[i] - shared)]
             group[np.isin(group, group[near])] = group[i]
+        settled[own] = np.logical_and.reduceat(group[meeting] == group[i],
+                                               np.cumsum(lengths[own]) - lengths[own])
     return [(ids[i], ids[root]) for i, root in enumerate(group) if i != root]
 
 
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length, one range after another."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(lengths.sum()) + np.repeat(starts - before, lengths)
+
+
 def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Exact links within each group; ``groups`` has (part, set_id), ``sets`` the shingles."""
     def compare(rows: pd.DataFrame) -> pd.DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from sectorscope.llm import near_duplicates as near
@@ -113,3 +114,24 @@ def test_repeated_lines_match_brute_force(spark):
             line for i, line in enumerate(own) if i not in gone)
     found = without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), minimum)
     assert {r["doc_id"]: r["text"] for r in found.collect()} == expected
+
+
+@pytest.mark.parametrize("percent", [50, 75, 100])
+def test_linked_sets_connect_exactly_the_similar_ones(percent):
+    rng = random.Random(percent)
+    for _ in range(60):
+        shared, sets = set(range(rng.choice([0, 4, 30]))), []
+        for family in range(5):
+            base = [1000 * (family + 1) + i for i in range(rng.choice([1, 4, 40]))]
+            for copy in range(rng.randrange(1, 7)):
+                own = {10_000 * (copy + 1) + x if rng.random() < 0.1 else x for x in base}
+                sets.append(sorted(own | shared if rng.random() < 0.5 else own))
+        wanted, found = list(range(len(sets))), list(range(len(sets)))
+        similar = [(i, j) for i in range(len(sets)) for j in range(i)
+                   if 100 * len({*sets[i]} & {*sets[j]}) >= percent * len({*sets[i], *sets[j]})]
+        links = near.linked_sets(list(range(len(sets))),
+                                 [np.array(s, np.uint64) for s in sets], percent)
+        for names, edges in ((wanted, similar), (found, links)):
+            for i, j in edges:
+                names[:] = [min(names[i], names[j]) if n in (names[i], names[j]) else n for n in names]
+        assert found == wanted
