@@ -74,18 +74,23 @@ def sector_return_by_regime(fact: DataFrame, settings: Settings = DEFAULT) -> Da
 
 
 def sector_return_rollup(fact: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    """Year-sector returns with per-year subtotals and a grand total in one pass.
+    """Year-sector returns with per-year subtotals and a grand total.
 
-    ``rollup`` expands each input row into its three grouping levels inside the partial
-    aggregate, so the subtotals are means over all their rows, not means of means.
+    The rows are summed per (year, sector) first, in exact units of 1e-4 as in
+    ``annualized_mean_return``, and only these sums are rolled up, so the subtotals are means
+    over all their rows, not means of means.
     """
     level = F.expr("CASE grouping_id() WHEN 0 THEN 'year_sector' WHEN 1 THEN 'year' "
                    "ELSE 'all' END")
+    sums = year_report_rows(fact).groupBy("year", "sector").agg(
+        F.expr("sum(CAST(round(daily_return_pct * 10000) AS BIGINT)) AS units"),
+        F.expr("count(daily_return_pct) AS returns"), F.expr("count(1) AS days"))
+    mean = "try_divide(CAST(sum(units) AS DOUBLE), CAST(sum(returns) AS DOUBLE)) / 10000.0D"
     return (
-        year_report_rows(fact).rollup("year", "sector")
-        .agg(_annualized(settings).alias("annualized_return"),
-             F.expr("count(1)").alias("trading_days"),
-             level.alias("level"))
+        sums.rollup("year", "sector")
+        .agg(F.expr(f"round({mean} * {float(settings.trading_days_per_year)}D, 2)")
+             .alias("annualized_return"),
+             F.sum("days").alias("trading_days"), level.alias("level"))
         .select("level", "year", "sector", "annualized_return", "trading_days")
         .orderBy(F.col("year").asc_nulls_last(), F.col("sector").asc_nulls_last())
     )

@@ -10,6 +10,7 @@ touch only the years they change.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,12 +84,13 @@ def build_warehouse(spark: SparkSession, data_dir: str, store_root: str,
     """Build staging, dimensions and the fact in dependency order; report row counts.
 
     Each model is written as a new version and read back by the models that depend on
-    it, so the fact joins the stored dimensions rather than recomputing them. Use
-    ``register_views`` afterwards to query the models with SQL.
+    it, so the fact joins the stored dimensions rather than recomputing them. All models
+    become current together after the last one is written, so a failed build changes
+    nothing. Use ``register_views`` afterwards to query the models with SQL.
     """
     clock = clock or now_utc()
     wh = Warehouse(spark, data_dir, settings, clock)
-    store = TableStore(spark, store_root)
+    store = TableStore(spark, store_root, build=uuid.uuid4().hex)
     for name in STAGING:
         store.publish(getattr(wh, name), name)
     store.publish(marts.dim_tickers(store.read("stg_constituents")), "dim_tickers")
@@ -99,6 +101,7 @@ def build_warehouse(spark: SparkSession, data_dir: str, store_root: str,
         store.read("stg_stock_prices"), store.read("dim_tickers"), store.read("dim_dates"),
         store.read("dim_economic_regime"), settings)
     store.publish(fact_slots(fact), FACT, slot="_slot")
+    store.commit_build()
     counts = quality.row_counts(stored_models(store))
     return counts.select(F.col("table_name").alias("model"), F.col("row_count").alias("rows"))
 

@@ -7,7 +7,9 @@ interrupted or failed write is never seen and the previous content stays readabl
 A table may be split into slots (a partition column, e.g. the fact's year): a ``full``
 version replaces every slot, a ``part`` version replaces only the slots named in the list
 beside it (``r=<sequence>.json``), which rewrites some years without touching the others and
-also empties a slot that has no rows any more. Old versions are left in place for
+also empties a slot that has no rows any more. Versions of several tables that belong
+to one build carry its name (``v=<sequence>.<kind>.<build>``) and become current together, when
+the build is committed. Old versions are left in place for
 audit and time travel; retention is an operator's decision.
 """
 
@@ -23,6 +25,7 @@ from pyspark.sql.types import StructType
 
 SLOT = "slot"
 SCHEMA_FILE = "_schema.json"
+BUILDS = "_builds"
 
 
 @dataclass(frozen=True)
@@ -33,10 +36,14 @@ class Version:
 
 
 class TableStore:
-    """Versioned tables below ``root`` (a folder every executor can reach)."""
+    """Versioned tables below ``root`` (a folder every executor can reach).
 
-    def __init__(self, spark: SparkSession, root: str):
+    What a store with a ``build`` writes is seen by that store alone until ``commit_build``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, build: str | None = None):
         self.spark = spark
+        self.build = build
         self.root = root.rstrip("/")
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
@@ -61,8 +68,8 @@ class TableStore:
         for child in sorted(self._children(base), reverse=True):
             if not child.startswith("v="):
                 continue
-            seq, _, kind = child[2:].partition(".")
-            if self._exists(f"{base}/{child}/_SUCCESS"):
+            seq, kind, *build = child[2:].split(".")
+            if self._exists(f"{base}/{child}/_SUCCESS") and all(map(self._is_current, build)):
                 found.append(Version(f"{base}/{child}", int(seq), kind))
                 if kind == "full":
                     break
@@ -71,8 +78,16 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return any(v.kind == "full" for v in self.versions(name))
 
+    def _is_current(self, build: str) -> bool:
+        return build == self.build or self._exists(f"{self.root}/{BUILDS}/{build}")
+
+    def commit_build(self) -> None:
+        """Make all versions of this store's build current, by creating one file."""
+        self._write_text(f"{self.root}/{BUILDS}/{self.build}", "")
+
     def _new_path(self, name: str, kind: str) -> str:
-        return f"{self.root}/{name}/v={time.time_ns():020d}.{kind}"
+        build = f".{self.build}" if self.build else ""
+        return f"{self.root}/{name}/v={time.time_ns():020d}.{kind}{build}"
 
     def _write_text(self, path: str, text: str) -> None:
         out = self._fs(path).create(self._path(path), True)

@@ -173,3 +173,23 @@ def test_verify_row_counts_logs_the_gate(spark, sf0001):
 def _low_minimums():
     from sectorscope.config import Settings
     return Settings(min_rows=(("economic_indicators", 1), ("stock_prices", 1), ("constituents", 1)))
+
+
+def test_failed_build_leaves_all_models_current(spark, sf0001, monkeypatch):
+    root = new_workspace(spark, "test-build")
+    warehouse.build_warehouse(spark, sf0001, root)
+    store = TableStore(spark, root)
+    before = {name: store.versions(name) for name in warehouse.MODELS}
+    assert all(len(versions) == 1 for versions in before.values())
+
+    def fail(*_):
+        raise RuntimeError("no fact today")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(warehouse.marts, "fct_stock_performance", fail)
+        with pytest.raises(RuntimeError, match="no fact today"):
+            warehouse.build_warehouse(spark, sf0001, root)
+    assert {name: store.versions(name) for name in warehouse.MODELS} == before
+    warehouse.build_warehouse(spark, sf0001, root)
+    after = {name: store.versions(name) for name in warehouse.MODELS}
+    assert all(after[name] != before[name] for name in warehouse.MODELS)
