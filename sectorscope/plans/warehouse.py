@@ -2,9 +2,9 @@
 
 Models are published to a ``TableStore`` as new versions, so a rebuild never
 overwrites what it reads and a failed build leaves the previous marts readable. The
-fact is stored in one slot per calendar year (and one per year of bars outside the
-calendar, ``none-<year>``), which lets a correction rewrite chosen years and lets incremental loads
-touch only the years they change.
+fact is stored in slots of one calendar year and one bucket of tickers (``<year>-<bucket>``, and
+``none-<year>-<bucket>`` for bars outside the calendar), which lets a correction rewrite chosen
+years and lets incremental loads touch only the years and buckets they change.
 """
 
 from __future__ import annotations
@@ -29,25 +29,30 @@ FACT = "fct_stock_performance"
 MODELS = STAGING + DIMENSIONS + (FACT,)
 LATEST_BARS = "latest_bars"
 SUITE_RESULTS = "dq_suite_results"
-
-
-def fact_slot() -> "F.Column":
-    """Storage slot of a fact row: its calendar year, or 'none-<year>' outside the calendar."""
-    return F.coalesce(F.col("year").cast("string"),
-                      F.concat(F.lit("none-"), F.year("price_date").cast("string")))
+# Parts that the tickers of a year are stored in. Changing it needs a full build of the fact.
+TICKER_BUCKETS = 8
+_BUCKET = f"pmod(hash(ticker), {TICKER_BUCKETS})"
 
 
 def fact_slots(fact: DataFrame) -> DataFrame:
     """The fact with its storage slot in ``_slot``."""
-    return fact.withColumn("_slot", fact_slot())
+    return fact.withColumn("_slot", F.expr(
+        f"concat(coalesce(string(year), concat('none-', year(price_date))), '-', {_BUCKET})"))
 
 
-def read_fact(store: TableStore, slots: list[str] | None = None) -> DataFrame:
-    """The stored fact (only the given year slots, when asked: 'none-<year>' is outside the calendar).
+def _bar_slots(bars: DataFrame) -> DataFrame:
+    """Bars with the storage slot of their year and ticker in ``_slot``."""
+    return bars.withColumn("_slot", F.expr(f"concat(year(price_date), '-', {_BUCKET})"))
 
-    Slots are folders, so reading some years touches only their files.
-    """
-    return store.read(FACT, slots=slots).drop("slot", "_slot")
+
+def year_slots(years: Iterable[int]) -> list[str]:
+    """All slots that hold the fact of the given calendar years."""
+    return [f"{year}-{bucket}" for year in years for bucket in range(TICKER_BUCKETS)]
+
+
+def read_fact(store: TableStore, years: Iterable[int] | None = None) -> DataFrame:
+    """The stored fact (only the files of the given calendar years, when asked)."""
+    return store.read(FACT, None if years is None else year_slots(years)).drop("_slot")
 
 
 def publish_fact(spark: SparkSession, data_dir: str, store_root: str,
@@ -136,8 +141,8 @@ def rebuild_fact_years(spark: SparkSession, data_dir: str, store_root: str,
     wh = Warehouse(spark, data_dir, settings, clock or now_utc())
     fact = wh.fct_stock_performance.where(F.col("year").isin(wanted))
     if wanted:
-        store.replace_slots(fact_slots(fact), FACT, "_slot", [str(y) for y in wanted])
-    return read_fact(store, [str(y) for y in wanted])
+        store.replace_slots(fact_slots(fact), FACT, "_slot", year_slots(wanted))
+    return read_fact(store, wanted)
 
 
 def merge_bar_loads(spark: SparkSession, store: TableStore, staged_loads: DataFrame,
@@ -146,29 +151,24 @@ def merge_bar_loads(spark: SparkSession, store: TableStore, staged_loads: DataFr
 
     ``staged_loads`` holds kept bars shaped as staged plus ``ingested_at``. Within the
     input the latest load per key wins (max over a struct led by ``ingested_at``); the
-    result is merged with the stored latest bars of the affected years only, and those
-    years of the fact are recomputed from the merged bars and written as one partial
-    version. Re-merging a load already applied leaves the table unchanged.
+    result is merged with the stored latest bars of the affected slots only (year and ticker
+    bucket), and those slots of the fact are recomputed from the merged bars and written as one
+    partial version. Re-merging a load already applied leaves the table unchanged.
     """
-    incoming = bar_ops.dedupe_latest_bars(staged_loads).withColumn(
-        "_year", F.year("price_date").cast("string"))
-    years = sorted(r[0] for r in incoming.select("_year").distinct().collect())
-    if not years:
+    incoming = _bar_slots(bar_ops.dedupe_latest_bars(staged_loads))
+    slots = sorted(r[0] for r in incoming.select("_slot").distinct().collect())
+    if not slots:
         return
     if store.exists(LATEST_BARS):
-        held = store.read(LATEST_BARS, slots=years).drop("slot", "_year")
-        merged = bar_ops.dedupe_latest_bars(held.unionByName(incoming.drop("_year")))
-    else:
-        merged = incoming.drop("_year")
-    merged = merged.withColumn("_year", F.year("price_date").cast("string"))
-    if store.exists(LATEST_BARS):
-        store.replace_slots(merged, LATEST_BARS, "_year", years)
+        held = store.read(LATEST_BARS, slots)
+        merged = bar_ops.dedupe_latest_bars(held.unionByName(incoming).drop("_slot"))
+        store.replace_slots(_bar_slots(merged), LATEST_BARS, "_slot", slots)
     else:
-        store.publish(merged, LATEST_BARS, slot="_year")
-    current = store.read(LATEST_BARS, slots=years).drop("slot", "_year")
-    fact = fact_slots(wh.fact_over(current.drop("ingested_at")))
+        store.publish(incoming, LATEST_BARS, slot="_slot")
+    current = store.read(LATEST_BARS, slots).drop("_slot", "ingested_at")
+    fact = fact_slots(wh.fact_over(current))
     if store.exists(FACT):
-        store.replace_slots(fact, FACT, "_slot", years + [f"none-{year}" for year in years])
+        store.replace_slots(fact, FACT, "_slot", slots + [f"none-{slot}" for slot in slots])
     else:
         store.publish(fact, FACT, slot="_slot")
 

@@ -4,10 +4,11 @@ Without a transactional table format, a table here is a folder of versions,
 ``<root>/<name>/v=<sequence>.<kind>``. Spark's file committer writes ``_SUCCESS`` into a
 version only when its job commits, and readers take only committed versions, so an
 interrupted or failed write is never seen and the previous content stays readable.
-A table may be split into slots (a partition column, e.g. the fact's year): a ``full``
-version replaces every slot, a ``part`` version replaces only the slots named in the list
-beside it (``r=<sequence>.json``), which rewrites some years without touching the others and
-also empties a slot that has no rows any more. Versions of several tables that belong
+A table may be split into slots (a partition column, e.g. the fact's year and ticker bucket):
+a ``full`` version replaces every slot, a ``part`` version replaces only chosen ones, and
+also empties a slot that has no rows any more. Beside a part stands a list of the version that
+holds each slot (``r=<sequence>.part.json``), so a read looks up the newest committed version
+alone, however many there are. Versions of several tables that belong
 to one build carry its name (``v=<sequence>.<kind>.<build>``) and become current together, when
 the build is committed. Old versions are left in place for
 audit and time travel; retention is an operator's decision.
@@ -15,26 +16,20 @@ audit and time travel; retention is an operator's decision.
 
 from __future__ import annotations
 
+import functools
 import json
 import time
-from dataclasses import dataclass
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 SLOT = "slot"
 SCHEMA_FILE = "_schema.json"
 BUILDS = "_builds"
 
 
-@dataclass(frozen=True)
-class Version:
-    path: str
-    sequence: int
-    kind: str  # 'full' or 'part'
-
-
 class TableStore:
     """Versioned tables below ``root`` (a folder every executor can reach).
 
@@ -61,22 +56,27 @@ class TableStore:
             return []
         return [s.getPath().getName() for s in self._fs(path).listStatus(self._path(path))]
 
-    def versions(self, name: str) -> list[Version]:
-        """Committed versions that make up ``name`` now: the last full one and later parts."""
+    def _layout(self, name: str) -> tuple[str, dict[str, str]] | None:
+        """The full version of ``name``, and the version of each slot replaced since then."""
         base = f"{self.root}/{name}"
-        found = []
         for child in sorted(self._children(base), reverse=True):
             if not child.startswith("v="):
                 continue
-            seq, kind, *build = child[2:].split(".")
+            _, kind, *build = child.split(".")
             if self._exists(f"{base}/{child}/_SUCCESS") and all(map(self._is_current, build)):
-                found.append(Version(f"{base}/{child}", int(seq), kind))
                 if kind == "full":
-                    break
-        return found[::-1]
+                    return child, {}
+                layout = json.loads(self._read_text(self._layout_file(f"{base}/{child}")))
+                return layout["full"], layout["slots"]
+        return None
+
+    def versions(self, name: str) -> list[str]:
+        """Committed versions that ``name`` is read from now, oldest first."""
+        full, held = self._layout(name) or (None, {})
+        return sorted({full, *held.values()}) if full else []
 
     def exists(self, name: str) -> bool:
-        return any(v.kind == "full" for v in self.versions(name))
+        return self._layout(name) is not None
 
     def _is_current(self, build: str) -> bool:
         return build == self.build or self._exists(f"{self.root}/{BUILDS}/{build}")
@@ -108,15 +108,13 @@ class TableStore:
         reader.close()
         return "\n".join(lines)
 
-    def _record_schema(self, df: DataFrame, path: str) -> None:
+    def _record_schema(self, df: DataFrame, path: str, slotted: bool) -> None:
         """Keep the written schema beside the data, so an empty version reads back typed."""
         fields = [f for f in df.schema.fields if f.name != SLOT]
+        if slotted:
+            fields.append(StructField(SLOT, StringType()))
         self._write_text(f"{path}/{SCHEMA_FILE}", StructType(fields).json())
 
-    def stored_schema(self, version: Version) -> StructType | None:
-        text = self._read_text(f"{version.path}/{SCHEMA_FILE}")
-        return StructType.fromJson(json.loads(text)) if text else None
-
     def publish(self, df: DataFrame, name: str, slot: str | None = None) -> str:
         """Write ``df`` as the new full version of ``name``, optionally split by ``slot``."""
         path = self._new_path(name, "full")
@@ -124,7 +122,7 @@ class TableStore:
             self._write_slots(df, slot, path)
         else:
             df.write.mode("errorifexists").parquet(path)
-        self._record_schema(df, path)
+        self._record_schema(df, path, slot is not None)
         return path
 
     def create_if_absent(self, name: str, empty: DataFrame, slot: str | None = None) -> None:
@@ -137,15 +135,20 @@ class TableStore:
 
         ``df`` may hold rows of these slots only.
         """
+        layout = self._layout(name)
+        if layout is None:
+            raise FileNotFoundError(f"no committed version of {name}")
         path = self._new_path(name, "part")
-        self._write_text(self._replaced_list(path), json.dumps(sorted(replaced)))
+        held = layout[1] | dict.fromkeys(replaced, path.rpartition("/")[2])
+        self._write_text(self._layout_file(path), json.dumps({"full": layout[0], "slots": held}))
         self._write_slots(df, slot, path)
-        self._record_schema(df, path)
+        self._record_schema(df, path, slotted=True)
         return path
 
     @staticmethod
-    def _replaced_list(path: str) -> str:
-        return path.replace("/v=", "/r=").removesuffix(".part") + ".json"
+    def _layout_file(path: str) -> str:
+        folder, _, version = path.rpartition("/v=")
+        return f"{folder}/r={version}.json"
 
     @staticmethod
     def _write_slots(df: DataFrame, slot: str, path: str) -> None:
@@ -155,39 +158,35 @@ class TableStore:
         (df.withColumn(SLOT, F.col(slot).cast("string")).hint("rebalance", SLOT)
          .write.mode("errorifexists").partitionBy(SLOT).parquet(path))
 
-    def slot_paths(self, name: str) -> dict[str, str]:
-        """For a slotted table, the folder holding each slot's current content."""
-        versions = self.versions(name)
-        fulls = [i for i, v in enumerate(versions) if v.kind == "full"]
-        if not fulls:
-            raise FileNotFoundError(f"no committed version of {name}")
-        current: dict[str, str] = {}
-        for v in versions[fulls[-1]:]:
-            if v.kind == "part":
-                for slot in json.loads(self._read_text(self._replaced_list(v.path))):
-                    current.pop(slot, None)
-            for child in self._children(v.path):
-                if child.startswith(f"{SLOT}="):
-                    current[child[len(SLOT) + 1:]] = f"{v.path}/{child}"
-        return current
-
-    def read(self, name: str, schema: StructType | None = None,
-             slots: list[str] | None = None) -> DataFrame:
-        """The current content of ``name`` (only the given slots, when asked)."""
-        versions = self.versions(name)
-        fulls = [v for v in versions if v.kind == "full"]
-        if not fulls:
+    def read(self, name: str, slots: list[str] | None = None) -> DataFrame:
+        """The current content of ``name`` (only the given slots, when asked).
+
+        Slots are folders, so the files of other slots are not touched.
+        """
+        layout = self._layout(name)
+        if layout is None:
             raise FileNotFoundError(f"no committed version of {name}")
-        schema = schema or self.stored_schema(versions[-1]) or self.stored_schema(fulls[-1])
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        current = versions[versions.index(fulls[-1]):]
-        if len(current) == 1 and not self._slot_folders(fulls[-1].path):
-            return reader.parquet(fulls[-1].path)
-        paths = self.slot_paths(name)
-        chosen = [p for s, p in sorted(paths.items()) if slots is None or s in slots]
-        if not chosen:
-            return reader.parquet(fulls[-1].path).limit(0)
-        return reader.parquet(*chosen)
-
-    def _slot_folders(self, path: str) -> list[str]:
-        return [c for c in self._children(path) if c.startswith(f"{SLOT}=")]
+        full, held = layout
+        base = f"{self.root}/{name}"
+        newest = max([full, *held.values()])
+        schema = StructType.fromJson(json.loads(self._read_text(f"{base}/{newest}/{SCHEMA_FILE}")))
+        reader = self.spark.read.schema(schema)
+        if SLOT not in schema.names:
+            return reader.parquet(f"{base}/{full}")
+        if slots is None:
+            wanted = {full: f"{SLOT} IS NULL OR NOT {_one_of(held)}"}
+        else:
+            wanted = {full: _one_of(set(slots) - set(held))}
+        for version in sorted(set(held.values())):
+            own = {s for s, v in held.items() if v == version and (slots is None or s in slots)}
+            if own:
+                wanted[version] = _one_of(own)
+        parts = [reader.parquet(f"{base}/{version}").where(rows).drop(SLOT)
+                 for version, rows in wanted.items()]
+        return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _one_of(slots: Iterable[str]) -> str:
+    """SQL condition that a row's slot is one of ``slots``."""
+    names = ", ".join("'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'" for s in sorted(slots))
+    return f"{SLOT} IN ({names})" if names else "false"

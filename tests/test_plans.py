@@ -41,18 +41,27 @@ def test_failed_build_keeps_previous_version(spark, sf0001):
     assert store.read("t").count() == 3
 
 
+def _files(table, key):
+    """The stored files that hold the rows of each value of ``key``."""
+    files: dict = {}
+    for value, file in table.select(key, F.input_file_name()).distinct().collect():
+        files.setdefault(value, set()).add(file)
+    return files
+
+
 def test_rebuild_years_touches_only_those_years(spark, odd):
     root = new_workspace(spark, "test-wh")
     warehouse.build_warehouse(spark, odd, root)
     store = TableStore(spark, root)
-    before = {s: p for s, p in store.slot_paths(warehouse.FACT).items()}
+    before = _files(warehouse.read_fact(store), "year")
     warehouse.rebuild_fact_years(spark, odd, root, [2020])
-    after = store.slot_paths(warehouse.FACT)
-    assert after["2020"] != before["2020"]
-    assert all(after[s] == p for s, p in before.items() if s != "2020")
+    after = _files(warehouse.read_fact(store), "year")
+    assert not after[2020] & before[2020]
+    assert {y: f for y, f in after.items() if y != 2020} == {
+        y: f for y, f in before.items() if y != 2020}
     again = rows_of(warehouse.rebuild_fact_years(spark, odd, root, [2020]))
     assert_matches_sql(
-        warehouse.read_fact(store, ["2020"]), marts.with_warehouse(
+        warehouse.read_fact(store, [2020]), marts.with_warehouse(
             "SELECT * FROM fct_stock_performance WHERE year = 2020"), odd)
     assert len(again) == duck(odd).execute(marts.with_warehouse(
         "SELECT count(*) FROM fct_stock_performance WHERE year = 2020")).fetchall()[0][0]
@@ -138,6 +147,22 @@ def test_empty_rerun_leaves_no_rows(spark, sf0001):
     assert ingest.ingest_macro_series(run, raw.economic_indicators.limit(0)).count() == 0
 
 
+def test_merge_of_one_ticker_leaves_other_buckets_in_place(spark, sf0001):
+    from sectorscope.plans.models import Warehouse
+    wh = Warehouse(spark, sf0001)
+    store = TableStore(spark, new_workspace(spark, "test-merge"))
+    warehouse.merge_bar_loads(spark, store, wh.kept_bars, wh)
+    bucket = F.expr(f"pmod(hash(ticker), {warehouse.TICKER_BUCKETS})")
+    before = _files(warehouse.read_fact(store).withColumn("bucket", bucket), "bucket")
+    one = wh.kept_bars.where(F.col("ticker") == wh.kept_bars.agg(F.min("ticker")).first()[0])
+    touched = one.select(bucket).first()[0]
+    warehouse.merge_bar_loads(spark, store, one, wh)
+    after = _files(warehouse.read_fact(store).withColumn("bucket", bucket), "bucket")
+    assert len(before) > 1 and after[touched] != before[touched]
+    assert {b: f for b, f in after.items() if b != touched} == {
+        b: f for b, f in before.items() if b != touched}
+
+
 def test_merges_keep_bars_outside_the_calendar(spark, sf0001):
     from sectorscope.plans.models import Warehouse
     wh = Warehouse(spark, sf0001)
