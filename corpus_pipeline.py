@@ -14,10 +14,10 @@ from sectorscope.llm.workspace import drop_rows, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined, as they have no letters."""
+    """Drop documents without letters and those whose letters form no language of the corpus."""
     model = language.fit_language_model(docs)
     found = language.identify_languages(docs, model)
-    return drop_rows(docs, found.filter(found["lang_pred"] == language.UNDETERMINED))
+    return drop_rows(docs, found.filter(~found["accepted"]))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

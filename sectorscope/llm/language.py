@@ -5,6 +5,10 @@ a distribution over the languages; a document's probabilities are the mean over
 its text. It is trained in numpy by backpropagation through time on a bounded sample of labelled
 documents. Words repeat, so each Python task runs the network once per distinct word.
 
+One more output stands for letters that form no learned language. It is trained on words of random
+letters and takes its share from the languages, so encoded data, random strings and other languages
+score low. ``accepted`` tells whether a text scores as labelled documents do.
+
 Only letters count: white space, digits and ASCII punctuation separate words, and case is
 ignored. Defined results: a null text or one without a letter gets the language ``und`` with
 score 0; ties go to the language first in sorted order; training needs one labelled document.
@@ -29,6 +33,7 @@ HIDDEN = 16
 EPOCHS = 3
 BATCH_WORDS = 256
 LEARNING_RATE = 0.01
+RANDOM_WORDS = 0.2       # words of random letters in training, per labelled word
 WORD_BYTES = 24          # longer words are read in pieces
 CACHED_WORDS = 300_000   # distinct words whose result a task holds at once
 SLICE_TEXT_BYTES = 4 << 20  # text whose new words the network reads together
@@ -42,16 +47,37 @@ def words_of(text: str) -> list[bytes]:
     return text.lower().encode().translate(_FOLD).split()
 
 
+def random_words(count: int, random: np.random.Generator) -> list[bytes]:
+    """Words of random letters: every other one of a to z, the rest each from one other script."""
+    words = []
+    for number in range(count):
+        first, size = (97, 26) if number % 2 else (64 * int(random.integers(3, 752)), 64)
+        length = random.integers(1, 12 if number % 4 < 2 else WORD_BYTES + 1)
+        words.append("".join(map(chr, first + random.integers(0, size, length))))
+    return words_of(" ".join(words))
+
+
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-x))
 
 
 @dataclass
 class LanguageModel:
-    """Weights by name (``f_`` forward, ``b_`` backward direction) and the languages."""
+    """Weights by name (``f_`` forward, ``b_`` backward direction) and the languages.
+
+    Long texts that score below ``least_score`` are in none of the languages.
+    """
 
     languages: list[str]
     weights: dict[str, np.ndarray]
+    least_score: float = 0.0
+
+    def accepts(self, letters: int, score: float) -> bool:
+        """Whether a text of so many bytes of letters may be in a learned language.
+
+        Scores of short texts vary more, so less is asked of them.
+        """
+        return letters > 0 and score >= self.least_score - letters ** -0.5
 
     def _read(self, side: str, data: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         """Hidden state at each position of equally long words (position, word)."""
@@ -70,7 +96,7 @@ class LanguageModel:
         return states, steps
 
     def positions(self, data: np.ndarray) -> tuple[np.ndarray, tuple]:
-        """Language probabilities at each position of equally long words."""
+        """Probabilities at each position of equally long words: the languages, then none."""
         forward, backward = self._read("f_", data), self._read("b_", data)
         states = np.concatenate([forward[0], backward[0]], axis=2)
         scores = states @ self.weights["out"] + self.weights["out_bias"]
@@ -107,7 +133,7 @@ class LanguageModel:
         return grads
 
     def word_sums(self, words: list[bytes]) -> np.ndarray:
-        """Sum of the position probabilities of each word."""
+        """Sum of the language probabilities over the positions of each word."""
         sums = np.zeros((len(words), len(self.languages)), np.float32)
         by_length: dict[int, tuple[list[int], list[bytes]]] = {}
         for i, word in enumerate(words):
@@ -120,13 +146,16 @@ class LanguageModel:
             for at in range(0, len(pieces), 4096):
                 data = np.frombuffer(b"".join(pieces[at:at + 4096]), np.uint8)
                 found, _ = self.positions(data.reshape(-1, length).T)
-                np.add.at(sums, owners[at:at + 4096], found.sum(axis=0))
+                np.add.at(sums, owners[at:at + 4096], found.sum(axis=0)[:, :-1])
         return sums
 
 
 def train(words: list[bytes], labels: list[str], hidden: int = HIDDEN, epochs: int = EPOCHS,
           seed: int = 7) -> LanguageModel:
-    """Fit the network to words and the language of the document that each comes from."""
+    """Fit the network to words and the language of the document that each comes from.
+
+    Words of random letters are added, which belong to no language.
+    """
     random = np.random.default_rng(seed)
     languages = sorted(set(labels))
     if not languages:
@@ -135,14 +164,17 @@ def train(words: list[bytes], labels: list[str], hidden: int = HIDDEN, epochs: i
     def draw(*shape: int) -> np.ndarray:
         return (random.standard_normal(shape) * shape[0] ** -0.5).astype(np.float32)
 
-    weights = {"out": draw(2 * hidden, len(languages)),
-               "out_bias": np.zeros(len(languages), np.float32)}
+    weights = {"out": draw(2 * hidden, len(languages) + 1),
+               "out_bias": np.zeros(len(languages) + 1, np.float32)}
     for side in ("f_", "b_"):
         weights |= {side + "input": 4 * draw(256, 3 * hidden),
                     side + "within": draw(hidden, 3 * hidden),
                     side + "bias": np.zeros(3 * hidden, np.float32)}
     model = LanguageModel(languages, weights)
     numbers = {language: i for i, language in enumerate(languages)}
+    targets = [numbers[label] for label in labels]
+    foreign = random_words(int(RANDOM_WORDS * len(words)) + 1, random)
+    words, targets = words + foreign, np.array(targets + [len(languages)] * len(foreign))
     by_length: dict[int, list[int]] = {}
     for i, word in enumerate(words):
         by_length.setdefault(min(len(word), WORD_BYTES), []).append(i)
@@ -158,9 +190,9 @@ def train(words: list[bytes], labels: list[str], hidden: int = HIDDEN, epochs: i
         for at in random.permutation(len(batches)):
             length, members = batches[at]
             data = np.frombuffer(b"".join(words[i][:length] for i in members), np.uint8)
-            own = np.array([numbers[labels[i]] for i in members])
             step += 1
-            for k, g in model.gradients(data.reshape(-1, length).T, own).items():  # Adam
+            for k, g in model.gradients(data.reshape(-1, length).T,
+                                        targets[members]).items():  # Adam
                 first[k] += 0.1 * (g - first[k])
                 second[k] += 0.001 * (g * g - second[k])
                 weights[k] -= (LEARNING_RATE * first[k] / (1 - 0.9 ** step)
@@ -171,7 +203,8 @@ def train(words: list[bytes], labels: list[str], hidden: int = HIDDEN, epochs: i
 def fit_language_model(labelled: DataFrame, documents: int = TRAIN_DOCUMENTS) -> LanguageModel:
     """Train on about ``documents`` rows of ``labelled`` (text, lang), as many for each language.
 
-    Rows are chosen by a hash of their text; null texts and labels are ignored.
+    Rows are chosen by a hash of their text; null texts and labels are ignored. The least score
+    is half of what all but a hundredth of these documents reach.
     """
     labelled = labelled.select("text", "lang").dropna()
     counts = labelled.groupBy("lang").count()
@@ -188,12 +221,19 @@ def fit_language_model(labelled: DataFrame, documents: int = TRAIN_DOCUMENTS) ->
     spread = F.expr(f"transform(sequence(0, {TRAIN_WORDS - 1}), "
                     f"i -> all[int(i * size(all) / {TRAIN_WORDS})])")
     rows = words.select(spread.alias("words"), "lang").limit(2 * documents).collect()
-    pairs = sorted((word, row["lang"]) for row in rows for word in words_of(" ".join(row["words"])))
-    return train([word for word, _ in pairs], [lang for _, lang in pairs])
+    texts = [(own, row["lang"]) for row in rows if (own := words_of(" ".join(row["words"])))]
+    pairs = sorted((word, lang) for own, lang in texts for word in own)
+    model = train([word for word, _ in pairs], [lang for _, lang in pairs])
+    sums = model.word_sums([word for own, _ in texts for word in own])
+    starts = np.cumsum([0, *(len(own) for own, _ in texts[:-1])])
+    letters = [sum(map(len, own)) for own, _ in texts]
+    scores = np.add.reduceat(sums, starts).max(axis=1) / letters
+    model.least_score = float(np.quantile(scores, 0.01)) / 2
+    return model
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """doc_id, text_key, lang_pred and score of each row of ``docs``, from its whole text."""
+    """doc_id, text_key, lang_pred, score and accepted of each row of ``docs``, from its whole text."""
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[bytes, int] = {}
         sums = np.empty((0, len(model.languages)), np.float32)
@@ -207,17 +247,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     known, new, sums = {}, set().union(*words), sums[:0]
                 known.update(zip(new, range(len(known), len(known) + len(new))))
                 sums = np.concatenate([sums, model.word_sums(list(new))])
-                found, scores = [], []
+                found, scores, accepted = [], [], []
                 for own in words:
                     rows = np.fromiter(map(known.__getitem__, own), np.int64, len(own))
-                    pooled = sums[rows].sum(axis=0, dtype=np.float64) / max(1, sum(map(len, own)))
+                    size = sum(map(len, own))
+                    pooled = sums[rows].sum(axis=0, dtype=np.float64) / max(1, size)
                     found.append(model.languages[pooled.argmax()] if own else UNDETERMINED)
                     scores.append(min(1.0, float(pooled.max())))
+                    accepted.append(model.accepts(size, scores[-1]))
                 rows = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("text_key"), pa.array(found, pa.string()),
-                     pa.array(scores, pa.float64())], ["doc_id", "text_key", "lang_pred", "score"])
+                     pa.array(scores, pa.float64()), pa.array(accepted, pa.bool_())],
+                    ["doc_id", "text_key", "lang_pred", "score", "accepted"])
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text",
                        F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("has_letter"))
-    return rows.mapInArrow(label, "doc_id long, text_key long, lang_pred string, score double")
+    return rows.mapInArrow(label, "doc_id long, text_key long, lang_pred string, score double, "
+                                  "accepted boolean")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
 import zlib
@@ -174,6 +175,21 @@ def test_languages_of_held_out_documents(spark, sf001):
             .collect()] == [True, True, True, False]
 
 
+def test_pipeline_drops_what_is_no_language(spark, sf001):
+    rng = random.Random(8)
+    # Invented texts in no language of the corpus: random letters, encoded bytes, another script.
+    planted = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(60)),
+               base64.b64encode(rng.randbytes(600)).decode(),
+               " ".join("".join(rng.choices("абвгдежзиклмнопрст", k=6)) for _ in range(60)), "12 !?"]
+    clean = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang")
+    short = clean.selectExpr("-doc_id - 1000 AS doc_id", "substring_index(text, ' ', 4) AS text", "lang")
+    odd = spark.createDataFrame([(-i, text, None) for i, text in enumerate(planted, 1)], clean.schema)
+    docs = clean.union(short.filter("text rlike '[a-z]'")).union(odd)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, sf001)
+    assert [r["doc_id"] for r in docs.join(kept, "doc_id", "left_anti").orderBy("doc_id").collect()] \
+        == [-4, -3, -2, -1]
+
+
 def test_counts_across_blocks(spark, tmp_path):
     rng = np.random.default_rng(6)
     files, expected = [], []
