@@ -11,7 +11,8 @@ score low. ``accepted`` tells whether a text scores as labelled documents do.
 
 Only letters count: white space, digits and ASCII punctuation separate words, and case is
 ignored. Defined results: a null text or one without a letter gets the language ``und`` with
-score 0; ties go to the language first in sorted order; training needs one labelled document.
+score 0; ties go to the language first in sorted order. Without a labelled text that has a letter
+the model knows no language: every text gets ``und`` with score 0, and all with letters are accepted.
 """
 
 from __future__ import annotations
@@ -136,7 +137,7 @@ class LanguageModel:
         """Sum of the language probabilities over the positions of each word."""
         sums = np.zeros((len(words), len(self.languages)), np.float32)
         by_length: dict[int, tuple[list[int], list[bytes]]] = {}
-        for i, word in enumerate(words):
+        for i, word in enumerate(words if self.languages else []):
             for at in range(0, len(word), WORD_BYTES):
                 piece = word[at:at + WORD_BYTES]
                 owners, pieces = by_length.setdefault(len(piece), ([], []))
@@ -159,7 +160,7 @@ def train(words: list[bytes], labels: list[str], hidden: int = HIDDEN, epochs: i
     random = np.random.default_rng(seed)
     languages = sorted(set(labels))
     if not languages:
-        raise ValueError("no labelled document to learn from")
+        return LanguageModel([], {})
 
     def draw(*shape: int) -> np.ndarray:
         return (random.standard_normal(shape) * shape[0] ** -0.5).astype(np.float32)
@@ -210,7 +211,7 @@ def fit_language_model(labelled: DataFrame, documents: int = TRAIN_DOCUMENTS) ->
     counts = labelled.groupBy("lang").count()
     counts = {row["lang"]: row["count"] for row in counts.orderBy("lang").limit(documents).collect()}
     if not counts:
-        raise ValueError("no labelled document to learn from")
+        return train([], [])
     chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
     wanted = None
     for lang, count in counts.items():
@@ -224,6 +225,8 @@ def fit_language_model(labelled: DataFrame, documents: int = TRAIN_DOCUMENTS) ->
     texts = [(own, row["lang"]) for row in rows if (own := words_of(" ".join(row["words"])))]
     pairs = sorted((word, lang) for own, lang in texts for word in own)
     model = train([word for word, _ in pairs], [lang for _, lang in pairs])
+    if not texts:
+        return model
     sums = model.word_sums([word for own, _ in texts for word in own])
     starts = np.cumsum([0, *(len(own) for own, _ in texts[:-1])])
     letters = [sum(map(len, own)) for own, _ in texts]
@@ -252,8 +255,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     rows = np.fromiter(map(known.__getitem__, own), np.int64, len(own))
                     size = sum(map(len, own))
                     pooled = sums[rows].sum(axis=0, dtype=np.float64) / max(1, size)
-                    found.append(model.languages[pooled.argmax()] if own else UNDETERMINED)
-                    scores.append(min(1.0, float(pooled.max())))
+                    found.append(model.languages[pooled.argmax()] if own and model.languages
+                                 else UNDETERMINED)
+                    scores.append(min(1.0, float(pooled.max(initial=0))))
                     accepted.append(model.accepts(size, scores[-1]))
                 rows = batch.slice(first, len(texts))
                 yield pa.RecordBatch.from_arrays(

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 import corpus_pipeline
 from sectorscope.llm import decontamination as bench
-from sectorscope.llm import language, packing, personal_data
+from sectorscope.llm import language, packing, personal_data, queries
 from sectorscope.llm.chat_views import speaker_views
 from sectorscope.llm.html_text import extract_text, visible_text
 from sectorscope.llm.token_counts import count_tokens
@@ -190,6 +190,17 @@ def test_pipeline_drops_what_is_no_language(spark, sf001):
         == [-4, -3, -2, -1]
 
 
+@pytest.mark.parametrize("rows", [[], [(1, "some words", None), (2, "12", None), (3, None, None)],
+                                  [(1, "some words", None), (2, "12", "en")]])
+def test_languages_without_labelled_text(spark, tmp_path, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.document_languages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["lang_pred"], r["score"]) for r in found] == [(r[0], "und", 0) for r in rows]
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path)).collect()
+    assert [r["doc_id"] for r in kept] == [r[0] for r in rows[:1]]
+
+
 def test_counts_across_blocks(spark, tmp_path):
     rng = np.random.default_rng(6)
     files, expected = [], []
