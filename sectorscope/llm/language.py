@@ -202,26 +202,27 @@ def train(words: list[bytes], labels: list[str], hidden: int = HIDDEN, epochs: i
 
 
 def fit_language_model(labelled: DataFrame, documents: int = TRAIN_DOCUMENTS) -> LanguageModel:
-    """Train on about ``documents`` rows of ``labelled`` (text, lang), as many for each language.
+    """Train on about ``documents`` texts of ``labelled`` (text, lang), as many for each language.
 
-    Rows are chosen by a hash of their text; null texts and labels are ignored. The least score
-    is half of what all but a hundredth of these documents reach.
+    Texts are chosen by their hash, and copies count once; null texts and labels are ignored. The
+    least score is half of what all but a hundredth of these texts reach.
     """
-    labelled = labelled.select("text", "lang").dropna()
-    counts = labelled.groupBy("lang").count()
+    labelled = labelled.select("text", "lang", F.xxhash64("text").alias("text_key")).dropna()
+    counts = labelled.select("text_key", "lang").distinct().groupBy("lang").count()
     counts = {row["lang"]: row["count"] for row in counts.orderBy("lang").limit(documents).collect()}
     if not counts:
         return train([], [])
-    chance = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    chance = F.pmod("text_key", F.lit(1 << 40))
     wanted = None
     for lang, count in counts.items():
         share = min(1.0, documents / len(counts) / count)
-        one = (F.col("lang") == lang) & (chance < int(1_000_000 * share) + 1)
+        one = (F.col("lang") == lang) & (chance < int((1 << 40) * share) + 1)
         wanted = one if wanted is None else wanted | one
-    words = labelled.filter(wanted).select(F.split("text", r"\s+").alias("all"), "lang")
+    words = labelled.filter(wanted).select(
+        F.split("text", r"\s+").alias("all"), "lang", "text_key")
     spread = F.expr(f"transform(sequence(0, {TRAIN_WORDS - 1}), "
                     f"i -> all[int(i * size(all) / {TRAIN_WORDS})])")
-    rows = words.select(spread.alias("words"), "lang").limit(2 * documents).collect()
+    rows = words.select(spread.alias("words"), "lang", "text_key").distinct().collect()
     texts = [(own, row["lang"]) for row in rows if (own := words_of(" ".join(row["words"])))]
     pairs = sorted((word, lang) for own, lang in texts for word in own)
     model = train([word for word, _ in pairs], [lang for _, lang in pairs])

@@ -201,6 +201,19 @@ def test_languages_without_labelled_text(spark, tmp_path, rows):
     assert [r["doc_id"] for r in kept] == [r[0] for r in rows[:1]]
 
 
+def test_copies_count_once_in_training(spark, monkeypatch):
+    taken = []
+    monkeypatch.setattr(language, "train", lambda words, labels: taken.append(
+        sorted(set(zip(words, labels)))) or language.LanguageModel([], {}))
+    monkeypatch.setattr(language.LanguageModel, "word_sums", lambda self, words: np.ones((len(words), 1)))
+    # Invented one-word texts; one of them has thousands of copies.
+    texts = [(f"{a}{b}", "en" if a < "n" else "de") for a in "abcdnopq" for b in "klmnopqrst"]
+    for copies in (1, 4000):
+        docs = spark.createDataFrame(texts + texts[:1] * copies, "text string, lang string")
+        language.fit_language_model(docs, documents=80)
+    assert taken[0] == taken[1] == sorted((text.encode(), lang) for text, lang in texts)
+
+
 def test_counts_across_blocks(spark, tmp_path):
     rng = np.random.default_rng(6)
     files, expected = [], []
