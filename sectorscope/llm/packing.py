@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectorscope.llm.tokens import encoding
+from sectorscope.llm.tokens import encode_with_marks
 from sectorscope.llm.workspace import stored
 
 CAPACITY = 2048
@@ -42,11 +42,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY,
                  end_id: int = END_ID) -> DataFrame:
     """One row per piece of each document, with a random ``place`` that spreads the pieces."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, random = encoding(vocabulary).encode_ordinary, np.random.default_rng()
+        random = np.random.default_rng()
         for batch in batches:
             rows = []
             for i, text in enumerate(batch.column("text")):
-                ids = array("I", encode(text.as_py() or ""))
+                ids = array("I", encode_with_marks(vocabulary, text.as_py() or ""))
                 ids.append(end_id)
                 data, start = memoryview(ids), 0
                 end = len(ids) % capacity or capacity

@@ -12,6 +12,9 @@ import tiktoken
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 VOCABULARY = "byte_bpe_50k.tiktoken"
+# Texts may hold this literal; ``encode_with_marks`` makes one token of it, as the vocabulary's
+# JSON form does, while ``encode_ordinary`` spells it.
+MARKS = {"<|endoftext|>": 50256}
 
 
 def tokenizer_path(name: str = VOCABULARY) -> str:
@@ -25,4 +28,9 @@ def encoding(path: str) -> tiktoken.Encoding:
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN,
-                             mergeable_ranks=ranks, special_tokens={})
+                             mergeable_ranks=ranks, special_tokens=MARKS)
+
+
+def encode_with_marks(path: str, text: str) -> list[int]:
+    """Token ids of ``text``, where each mark is a single token."""
+    return encoding(path).encode(text, allowed_special="all")

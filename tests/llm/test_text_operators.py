@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sectorscope.llm import decontamination as bench
@@ -18,7 +19,7 @@ from sectorscope.llm import language, packing, personal_data, queries
 from sectorscope.llm.chat_views import speaker_views
 from sectorscope.llm.html_text import extract_text, visible_text
 from sectorscope.llm.token_counts import count_tokens
-from sectorscope.llm.tokens import encoding, tokenizer_path
+from sectorscope.llm.tokens import tokenizer_path
 
 # An invented page with omitted end tags, hidden parts and a table.
 PAGE = """<html><head><title>no</title><script>var a = "<p>no</p>"</script><body>
@@ -79,13 +80,15 @@ def test_packing_keeps_every_token(spark):
     rng = random.Random(4)
     rows = [(i, " ".join(rng.choices(["alpha", "beta", "x1"], k=rng.randrange(90)))) for i in range(150)]
     rows += [(None, None), (7, ""), (7, ""), (500, "word " * 200)]
-    capacity, encode = 64, encoding(tokenizer_path()).encode_ordinary
+    rows += [(501, "one<|endoftext|>two <|endoftext|>\n\n it's")]
+    published = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
+    capacity = 64
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = packing.pack(packing.token_pieces(docs, tokenizer_path(), capacity), capacity,
                          block_pieces=60).toPandas()
     expected = []
     for doc_id, text in rows:
-        ids = np.array([*encode(text or ""), 0], "<u4")
+        ids = np.array([*published.encode(text or "").ids, 0], "<u4")
         cuts = sorted({0, *range(len(ids) % capacity, len(ids), capacity)})
         for piece, (start, end) in enumerate(zip(cuts, [*cuts[1:], len(ids)])):
             expected.append((-1 if doc_id is None else doc_id, piece, start, end - start, zlib.crc32(ids[start:end].tobytes())))
