@@ -51,10 +51,14 @@ _SPELLED_HINT = re.compile(rf"[\s-](?:{_WORD}|\d+)[\s-]+(?:{_WORD}|\d)")
 _BRACKETED = re.compile(r"[\[({<]\s*(?:(at|@)|(dot|\.|punkt|punto|point))\s*[\])}>]\s*",
                         re.IGNORECASE)
 # Bare words stand for signs only where a whole address follows: name at host dot com.
-_SPOKEN = re.compile(r"[A-Za-z0-9_%+-]+(?:(?:\.|\s+dot\s+)[A-Za-z0-9_%+-]+)*(?:\s+at\s+|@)"
+# An address starts with its run of characters, or right after another address.
+_SPOKEN = re.compile(r"(?:(?<![A-Za-z0-9_%+-])|(?<=[A-Za-z])(?=[%+-]))"
+                     r"[A-Za-z0-9_%+-]++(?:(?:\.|\s+dot\s+)[A-Za-z0-9_%+-]+)*(?:\s+at\s+|@)"
                      r"[A-Za-z0-9-]+(?:(?:\.|\s+dot\s+)[A-Za-z0-9-]+)*?(?:\.|\s+dot\s+)"
                      r"(?:com|org|net|edu|gov|info|biz|io|co|eu|us|uk|de|fr|es|it|nl|ch|at|ca|au)\b",
                      re.IGNORECASE)
+# Every such address with a word for a sign holds this: "dot", or "at" before a dotted host.
+_SPOKEN_HINT = re.compile(r"\s(?:dot\s|at\s+[A-Za-z0-9-]+\.)", re.IGNORECASE)
 _SPOKEN_SIGN = re.compile(r"\s+(?:(at)|(dot))\s+", re.IGNORECASE)
 
 Span = tuple[str, int, int]
@@ -132,7 +136,7 @@ def _undisguised(text: str) -> Rewritten:
                      for part in _SPELLED_PART.finditer(out.text, run.start(), run.end())])
     out.replace([(len(out.text[:m.start()].rstrip()), m.end(), "@" if m[1] else ".")
                  for m in _BRACKETED.finditer(out.text)])
-    if " dot " in out.text.lower():
+    if _SPOKEN_HINT.search(out.text):
         out.replace([(sign.start(), sign.end(), "@" if sign[1] else ".")
                      for spoken in _SPOKEN.finditer(out.text)
                      for sign in _SPOKEN_SIGN.finditer(out.text, spoken.start(), spoken.end())])

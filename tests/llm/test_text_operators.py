@@ -111,6 +111,9 @@ def test_plain_addresses_match_the_pattern(text):
 # Invented contact details.
 @pytest.mark.parametrize("text, hidden", [
     ("mail joe at example dot com now", "joe at example dot com"),
+    ("mail joe at example.com now", "joe at example.com"),
+    ("joe at example\ndot com", "joe at example\ndot com"),
+    ("joe@example\tDOT\ncom", "joe@example\tDOT\ncom"),
     ("joe [at] example (dot) com", "joe [at] example (dot) com"),
     ("call plus one five five five one two three four five six seven!",
      "plus one five five five one two three four five six seven"),
