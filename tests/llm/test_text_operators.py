@@ -62,7 +62,7 @@ def test_speaker_views(spark):
              (1, 3, "cem", None), (1, 300, "ann", "late"), (None, 0, None, "alone")]
     views = speaker_views(spark.createDataFrame(
         turns, "conv_id long, turn long, role string, text string")).collect()
-    assert len(views) == 3 * 2 + 1
+    assert len(views) == 3 + 1
     for view in views:
         at, trained = 0, ""
         for run in view["mask_runs"]:
@@ -73,7 +73,27 @@ def test_speaker_views(spark):
         assert trained == "".join(f"{content}<|end|>\n" for content in own)
     ann = next(v for v in views if v["perspective"] == "ann" and v["segment"] == 0)
     assert [(m["role"], m["name"]) for m in ann["messages"]] == [
-        ("system", None), ("assistant", None), ("user", "bob"), ("user", "cem")]
+        ("system", None), ("assistant", None), ("user", "bob"), ("user", "cem"), ("assistant", None)]
+
+
+def test_long_conversations_continue_in_segments(spark):
+    # Invented turns: one conversation without turn numbers, one with a single number, one of rules.
+    turns = [(conv, turn, "ann" if i % 3 else "bob", f"{i:03}") for conv, turn in ((1, None), (2, 5))
+             for i in range(100)]
+    turns += [(1, None, "system", "rules"), (2, 1, "system", "rules"), (2, 9, "system", "late")]
+    turns += [(3, i, "system", f"{i:03}") for i in range(25)] + [(4, 1000, "ann", "short")]
+    views = speaker_views(spark.createDataFrame(
+        turns + turns[:50], "conv_id long, turn long, role string, text string"), 10).collect()
+    for conv in (1, 2, 3, 4):
+        said = sorted({(-1 if t is None else t, role, text) for c, t, role, text in turns if c == conv})
+        for speaker in {role for _, role, _ in said if role != "system" or conv == 3}:
+            own = sorted((v for v in views if (v["conv_id"], v["perspective"]) == (conv, speaker)),
+                         key=lambda v: v["segment"])
+            assert [v["segment"] for v in own] == list(range(-(-len(said) // 10)))
+            for view in own:
+                at = 10 * view["segment"]
+                before = [text for _, role, text in said[:at] if role == "system" and conv != 3]
+                assert [m["content"] for m in view["messages"]] == before + [t[2] for t in said[at:at + 10]]
 
 
 def test_packing_keeps_every_token(spark):
