@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.llm import (chat_views, decontamination, exact_duplicates, html_text, language,
-                             near_duplicates, packing, personal_data, repeated_lines, tokens)
+from sectorscope.llm import (chat_views, decontamination, exact_duplicates, html_text, infilling,
+                             language, near_duplicates, packing, personal_data, repeated_lines,
+                             token_tables, tokens)
+from sectorscope.session import new_workspace
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +65,19 @@ def document_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document its component of near duplicates."""
     return near_duplicates.near_duplicates(_table(spark, data_dir, "documents")).drop("text_key")
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle forms of all documents, with digests of the output and the text rebuilt."""
+    found = infilling.fill_in_middle(_table(spark, data_dir, "documents"))
+    restored = infilling.original_text(F.col("output"), F.col("form"))
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored, 256).alias("restored_sha256"))
+
+
+def stored_token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token ids of all documents, written as an ORC table and read back: place, count and checksum."""
+    path = f"{new_workspace(spark, 'token-tables')}/documents"
+    token_tables.write_token_table(_table(spark, data_dir, "documents"), path, tokens.tokenizer_path())
+    return token_tables.with_checksums(token_tables.read_token_table(spark, path))
