@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectorscope.config import USED_SERIES
+from sectorscope.config import STATUS_SUCCESS, TASK_BARS, TASK_MACRO, USED_SERIES
 from sectorscope.functions.columns import strict_date
 
 # Snapshot object names: one CSV per series and run date, one CSV of all bars per run date.
@@ -53,6 +53,26 @@ def snapshot_presence(spark: SparkSession, files: DataFrame, first: dt.date,
             .orderBy("dataset", "run_date"))
 
 
+def plan_backfill(spark: SparkSession, logs: DataFrame, files: DataFrame, first: dt.date,
+                  last: dt.date) -> DataFrame:
+    """Run dates on which an ingestion task has to run again, and why.
+
+    A task is due again if it never ran, if no attempt succeeded, or if one did but a snapshot that it
+    should have left is missing. Constituents are replaced by every run, so they need no backfill.
+    """
+    task = F.when(F.col("dataset") == BARS_DATASET, TASK_BARS).otherwise(TASK_MACRO).alias("task_name")
+    missing = snapshot_presence(spark, files, first, last).withColumn("missing", F.lit(1))
+    due = (expected_snapshots(spark, first, last).join(missing, ["dataset", "run_date"], "left")
+           .groupBy("run_date", task).agg(F.count("missing").alias("missing_snapshots")))
+    ran = logs.groupBy("run_date", "task_name").agg(
+        F.max(F.col("status") == STATUS_SUCCESS).alias("succeeded"))
+    reason = (F.when(F.col("succeeded").isNull(), "never_ran").when(~F.col("succeeded"), "failed")
+              .when(F.col("missing_snapshots") > 0, "snapshot_missing"))
+    return (due.join(ran, ["run_date", "task_name"], "left").withColumn("reason", reason)
+            .where("reason IS NOT NULL")
+            .select("run_date", "task_name", "reason", "missing_snapshots"))
+
+
 LANDED_FILE_INVENTORY_SQL = """
 WITH m AS (
   SELECT path, size_bytes,
@@ -86,3 +106,19 @@ SELECT dataset, run_date FROM expected
 ANTI JOIN (SELECT dataset, run_date FROM inventory WHERE valid) USING (dataset, run_date)
 ORDER BY dataset, run_date
 """
+
+PLAN_BACKFILL_SQL = f"""
+WITH missing AS ({SNAPSHOT_PRESENCE_SQL}),
+due AS (
+  SELECT CAST(d AS DATE) AS run_date, task_name,
+         (SELECT count(*) FROM missing m WHERE m.run_date = CAST(d AS DATE)
+          AND (m.dataset = 'all_tickers') = (task_name = 'ingest_stocks')) AS missing_snapshots
+  FROM (VALUES ('ingest_fred'), ('ingest_stocks')) t(task_name),
+       range(TIMESTAMP '2026-05-24', TIMESTAMP '2027-01-10', INTERVAL 1 DAY) r(d)),
+ran AS (SELECT run_date, task_name, bool_or(status = 'success') AS succeeded FROM run_logs GROUP BY ALL)
+SELECT run_date, task_name,
+       CASE WHEN succeeded IS NULL THEN 'never_ran' WHEN NOT succeeded THEN 'failed'
+            ELSE 'snapshot_missing' END AS reason, missing_snapshots
+FROM due LEFT JOIN ran USING (run_date, task_name)
+WHERE succeeded IS NOT TRUE OR missing_snapshots > 0
+"""

@@ -8,18 +8,21 @@ without collecting it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectorscope.config import DEFAULT
 from sectorscope.operators import bars, landed, macro, marts, quality, regimes, reports, runs
-from sectorscope.operators import classify, staging, universe
+from sectorscope.operators import allocation, classify, staging, universe
 from sectorscope.operators.constituents import constituents_from_pages
 from sectorscope.functions.clock import now_utc
 from sectorscope.plans import ingest, warehouse
 from sectorscope.plans.models import Warehouse
 from sectorscope.session import new_workspace
 from sectorscope.sources.html import extract_first_tables
+from sectorscope.sources.store import TableStore
 from sectorscope.sources.tables import RawTables
 
 
@@ -442,3 +445,56 @@ def sector_drawdowns_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deepest fall of an equal-weight sector index within each regime spell."""
     wh = Warehouse(spark, data_dir)
     return regimes.sector_drawdowns_by_regime(wh.fct_stock_performance, wh.dim_economic_regime)
+
+
+# Sectors and the economy -------------------------------------------------------------------
+
+def backtest_regime_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month, the sector that did best so far in the prevailing regime, against all sectors."""
+    wh = Warehouse(spark, data_dir)
+    return allocation.backtest_regime_rotation(wh.fct_stock_performance, wh.dim_economic_regime)
+
+
+def sector_macro_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sector's monthly return reacts to changes of rate, inflation and unemployment."""
+    wh = Warehouse(spark, data_dir)
+    return allocation.sector_macro_sensitivity(wh.fct_stock_performance, wh.dim_economic_regime)
+
+
+def sector_correlation_by_regime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sectors' daily returns move together in each regime."""
+    return allocation.sector_correlation_by_regime(Warehouse(spark, data_dir).fct_stock_performance)
+
+
+# Time whose report the registered job compares with today's.
+RESTATED_SINCE = dt.datetime(2027, 1, 4, tzinfo=dt.timezone.utc)
+
+
+def restated_regime_returns(spark: SparkSession, data_dir: str,
+                            cutoff: dt.datetime = RESTATED_SINCE) -> DataFrame:
+    """The regime report as it was at ``cutoff`` next to today's.
+
+    Bars loaded before and since are read by two scans that share no rows.
+    """
+    then, now = Warehouse(spark, data_dir, loaded_before=cutoff), Warehouse(spark, data_dir)
+    since = staging.stage_stock_prices(now.raw.stock_prices.where(F.col("ingested_at") >= F.lit(cutoff)))
+    return allocation.restated_regime_returns(
+        then.fct_stock_performance, now.fact_over(since), then.dim_economic_regime,
+        now.dim_economic_regime)
+
+
+# Upkeep ------------------------------------------------------------------------------------
+
+def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past run dates whose ingestion tasks have to run again, with the reason."""
+    raw, s = RawTables(spark, data_dir), DEFAULT
+    return landed.plan_backfill(spark, raw.run_logs, raw.landed_files, s.snapshot_first, s.snapshot_last)
+
+
+def track_constituent_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History of constituents after the stored snapshot and the newly fetched pages."""
+    wh = Warehouse(spark, data_dir)
+    store = TableStore(spark, new_workspace(spark, "history"))
+    warehouse.track_constituents(spark, store, wh.stg_constituents)
+    fetched = ingest.ingest_constituents_from_pages(_run(spark), wh.raw.constituent_pages)
+    return warehouse.track_constituents(spark, store, fetched)

@@ -18,12 +18,16 @@ from sectorscope.sources.tables import RawTables
 
 
 class Warehouse:
-    """Staging models, dimensions and the fact over one folder of raw tables."""
+    """Staging models, dimensions and the fact over one folder of raw tables.
+
+    With ``loaded_before`` they are what a build at that time would have given, apart from
+    constituents, which each load replaces.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULT,
-                 clock: dt.datetime | None = None):
+                 clock: dt.datetime | None = None, loaded_before: dt.datetime | None = None):
         self.spark = spark
-        self.raw = RawTables(spark, data_dir)
+        self.raw = RawTables(spark, data_dir, loaded_before)
         self.settings = settings
         self.clock = clock
 

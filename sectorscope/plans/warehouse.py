@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sectorscope.config import DEFAULT, Settings
 from sectorscope.functions.clock import clock_column, now_utc
 from sectorscope.operators import bars as bar_ops
-from sectorscope.operators import marts, quality
+from sectorscope.operators import history, marts, quality
 from sectorscope.plans.models import Warehouse
 from sectorscope.sources.store import TableStore
 
@@ -28,6 +28,7 @@ DIMENSIONS = ("dim_tickers", "dim_dates", "dim_economic_regime")
 FACT = "fct_stock_performance"
 MODELS = STAGING + DIMENSIONS + (FACT,)
 LATEST_BARS = "latest_bars"
+CONSTITUENT_HISTORY = "constituent_history"
 SUITE_RESULTS = "dq_suite_results"
 # Parts that the tickers of a year are stored in. Changing it needs a full build of the fact.
 TICKER_BUCKETS = 8
@@ -195,6 +196,20 @@ def upsert_fact_incremental(spark: SparkSession, data_dir: str, store_root: str,
     return read_fact(store).select(*marts.FACT_COLUMNS)
 
 
+def track_constituents(spark: SparkSession, store: TableStore, snapshot: DataFrame,
+                       applied_at: dt.datetime | None = None) -> DataFrame:
+    """Apply a constituent snapshot to the stored history and return the history.
+
+    A snapshot without any ticker is a failed fetch and changes nothing.
+    """
+    store.create_if_absent(CONSTITUENT_HISTORY, spark.createDataFrame([], history.HISTORY))
+    if not history.snapshot_records(snapshot).isEmpty():
+        held = store.read(CONSTITUENT_HISTORY)
+        store.publish(history.apply_snapshot(held, snapshot, applied_at or now_utc()),
+                      CONSTITUENT_HISTORY)
+    return store.read(CONSTITUENT_HISTORY)
+
+
 # DuckDB statements for the stored results, used to check the Spark results.
 BUILD_WAREHOUSE_SQL = marts.with_warehouse("""
 SELECT 'stg_macro_indicators' AS model, count(*) AS rows FROM stg_macro_indicators

@@ -7,6 +7,8 @@ changing a type.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -14,6 +16,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from sectorscope.functions.clock import clock_column
+
 
 def _schema(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(name, typ, True) for name, typ in fields])
@@ -75,14 +79,22 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+# Tables that every load appends to, so that a past state is the rows loaded by then.
+APPENDED = ("stock_prices", "economic_indicators")
+
+
 class RawTables:
-    """Handles on the raw tables of one folder."""
+    """Handles on the raw tables of one folder, optionally as they were before a load time."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, loaded_before: dt.datetime | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self.loaded_before = loaded_before
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in RAW_SCHEMAS:
-            return read_raw(self.spark, self.data_dir, name)
-        raise AttributeError(name)
+        if name not in RAW_SCHEMAS:
+            raise AttributeError(name)
+        table = read_raw(self.spark, self.data_dir, name)
+        if self.loaded_before is None or name not in APPENDED:
+            return table
+        return table.where(F.col("ingested_at") < clock_column(self.loaded_before))

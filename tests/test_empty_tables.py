@@ -16,6 +16,8 @@ JOBS = [
     "regime_clusters", "next_month_regime_forecast", "html_table_extract",
     "constituent_changes", "sector_classifier_from_returns", "build_warehouse",
     "upsert_fact_incremental", "ingest_daily_bars", "daily_ingestion_run",
+    "backtest_regime_rotation", "sector_macro_sensitivity", "sector_correlation_by_regime",
+    "restated_regime_returns", "plan_backfill", "track_constituent_history",
 ]
 
 
@@ -36,6 +38,9 @@ def test_job_on_empty_tables(spark, empty_dir, name):
     elif name == "daily_ingestion_run":
         outcomes = [(r["task_name"], r["status"], r["rows_processed"]) for r in rows]
         assert ("ingest_fred", "success", 0) in outcomes
-        assert ("snapshot_sensor", "failure", 0) in outcomes
+        assert ("ingest_stocks", "failure", 0) in outcomes  # too few bars end the chain
+        assert len(outcomes) == 2
+    elif name == "plan_backfill":
+        assert {r["reason"] for r in rows} == {"never_ran"}
     elif name not in ("dq_not_null", "dq_unique"):
         assert rows == []

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from sectorscope.config import USED_SERIES
 from sectorscope.operators.landed import classify_landed_files
 from sectorscope.operators.universe import symbol_universe
@@ -20,26 +23,37 @@ def _run(spark):
     return ingest.IngestRun(spark, new_workspace(spark, "unit-lake"), dt.date(2027, 1, 9), clock)
 
 
-def test_macro_rows_keep_columns_and_drop_missing(spark):
-    landed = spark.createDataFrame([
-        ("FEDFUNDS", dt.date(2024, 1, 1), 1.75, T0),
-        ("FEDFUNDS", dt.date(2024, 2, 1), None, T0),
-        ("FEDFUNDS", dt.date(2024, 3, 1), float("nan"), T0),
-        ("unrate", dt.date(2024, 1, 1), 6.2, T0),          # wrong case: not a used series
-        ("UNRATE", dt.date(2009, 12, 1), 9.9, T0),         # before the history start
-        ("GDP", dt.date(2024, 1, 1), 21.5, T0),
-        ("GDP", dt.date(2024, 1, 1), 21.5, T0),         # a repeated row stays
-    ], ECONOMIC_INDICATORS)
+def _macro(*rows):
+    return [(series, dt.date.fromisoformat(day), value, T0) for series, day, value in rows]
+
+
+def test_macro_load_starts_in_2010_and_stamps_one_load_time(spark):
+    nan = float("nan")
+    landed = spark.createDataFrame(_macro(
+        ("GDP", "2009-12-31", 3.0), ("GDP", "2010-01-01", 4.0), ("GDP", "2010-01-01", 4.0),
+        ("T10Y", "2015-01-01", 5.0), ("UNRATE", "2015-01-01", nan), ("UNRATE", "2015-01-01", None),
+        ("UNRATE", "2015-02-01", 0.0)), ECONOMIC_INDICATORS)
     run = _run(spark)
-    out = ingest.ingest_macro_series(run, landed)
-    assert out.columns == ["series_id", "date", "value", "ingested_at"]
-    assert sorted(rows_of(out.drop("ingested_at")), key=str) == sorted([
-        ("FEDFUNDS", dt.date(2024, 1, 1), 1.75),
-        ("GDP", dt.date(2024, 1, 1), 21.5),
-        ("GDP", dt.date(2024, 1, 1), 21.5),
-    ], key=str)
-    logs = rows_of(run.run_logs().select("task_name", "status", "rows_processed", "error_message"))
-    assert logs == [("ingest_fred", "success", 3, "")]
+    stored = ingest.ingest_macro_series(run, landed.repartition(3)).collect()
+    assert {row.ingested_at for row in stored} == {run.clock.replace(tzinfo=None)}
+    assert sorted((row.series_id, str(row.date), row.value) for row in stored) == [
+        ("GDP", "2010-01-01", 4.0), ("GDP", "2010-01-01", 4.0), ("UNRATE", "2015-02-01", 0.0)]
+
+
+def test_failed_load_keeps_the_stored_batch_and_an_empty_one_clears_it(spark):
+    run = _run(spark)
+    rows = spark.createDataFrame(_macro(("GDP", "2020-01-01", 1.0), ("GDP", "2020-04-01", 2.0)),
+                                 ECONOMIC_INDICATORS)
+    earlier = ingest.IngestRun(spark, run.root, dt.date(2027, 1, 8))
+    for each in (earlier, run):
+        ingest.ingest_macro_series(each, rows)
+    stopped = rows.withColumn("value", F.when(F.col("value") > 1, F.raise_error(F.lit("stopped")))
+                              .otherwise(F.col("value")))
+    with pytest.raises(Exception, match="stopped"):
+        ingest.ingest_macro_series(run, stopped)
+    assert run.read_run_partition("economic_indicators", ECONOMIC_INDICATORS).count() == 2
+    assert ingest.ingest_macro_series(run, rows.limit(0)).count() == 0
+    assert earlier.read_run_partition("economic_indicators", ECONOMIC_INDICATORS).count() == 2
 
 
 def test_universe_has_each_clean_symbol_once(spark):
@@ -49,18 +63,18 @@ def test_universe_has_each_clean_symbol_once(spark):
     assert sorted(r["ticker"] for r in universe.collect()) == ["QQA", "QQB", "QQC"]
 
 
-def test_bars_have_ohlcv_columns_and_positive_closes(spark):
+def test_bar_load_cleans_prices_and_keeps_repeats(spark):
+    nan, day = float("nan"), dt.date(2012, 5, 7)
     landed = spark.createDataFrame([
-        ("QQA", dt.date(2024, 1, 2), 12.0, 14.5, 11.0, 13.25, 900, T0),
-        (" qqb ", dt.date(2024, 1, 2), 70.0, 72.0, 69.5, 71.5, 300, T0),
-        ("QQB", dt.date(2024, 1, 3), float("nan"), 1.0, 1.0, -1.0, 1, T0),
-        ("ZZZZ", dt.date(2024, 1, 2), 1.0, 1.0, 1.0, 1.0, 1, T0),             # not in the universe
-    ], STOCK_PRICES)
-    watch = spark.createDataFrame([(1, "Tech", ["QQA", "qqb"], T0)], WATCHLISTS)
-    out = ingest.ingest_daily_bars(_run(spark), landed, watch)
-    assert out.columns == ["ticker", "date", "open", "high", "low", "close", "volume", "ingested_at"]
-    got = sorted(rows_of(out.select("ticker", "close")))
-    assert got == [("QQA", 13.25), ("QQB", 71.5)]
+        ("\tqqa", day, nan, nan, None, 0.5, None, T0), ("\tqqa", day, nan, nan, None, 0.5, None, T0),
+        ("QQA", dt.date(2009, 12, 31), 1.0, 1.0, 1.0, 1.0, 1, T0), ("QQA", day, 1.0, 1.0, 1.0, nan, 1, T0),
+        ("QQA", day, 1.0, 1.0, 1.0, 0.0, 1, T0), ("QQ", day, 1.0, 1.0, 1.0, 1.0, 1, T0)], STOCK_PRICES)
+    lists = spark.createDataFrame([(7, None, ["qqa ", "unseen"], T0)], WATCHLISTS)
+    run = _run(spark)
+    stored = ingest.ingest_daily_bars(run, landed, lists)
+    assert rows_of(stored.drop("ingested_at")) == [("QQA", day, None, None, None, 0.5, None)] * 2
+    counts = run.store.read("bar_symbol_counts").select("ticker", "rows")
+    assert sorted(rows_of(counts)) == [("QQA", 2), ("UNSEEN", 0)]
 
 
 def test_snapshots_round_trip(spark):
