@@ -69,6 +69,8 @@ class Settings:
     # Run dates the snapshot-presence check expects, inclusive.
     snapshot_first: dt.date = dt.date(2026, 5, 24)
     snapshot_last: dt.date = dt.date(2027, 1, 9)
+    # Time of day (UTC) by which a run date's snapshots are due.
+    snapshot_due: dt.timedelta = dt.timedelta(hours=7)
     # Estimated size under which a join side is broadcast to every task.
     broadcast_max_bytes: int = 64 * 1024 * 1024
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.config import ACCEPTED_SECTORS, DEFAULT, Settings
+from sectorscope.operators import marts
 from sectorscope.operators.marts import with_warehouse
 
 DRIVERS = {"fed_funds_rate": "rate_effect", "inflation_rate_yoy": "inflation_effect",
@@ -23,8 +24,8 @@ _MONTH = "trunc(price_date, 'month') AS month"
 
 
 def _sums(fact: DataFrame, *keys: str) -> DataFrame:
-    """Returns in units of 1e-4, how many there are and how many rows, per key, over weekdays."""
-    return fact.where("is_weekday").groupBy(*(F.expr(key) for key in keys)).agg(
+    """Returns in units of 1e-4, how many there are and how many rows, per key."""
+    return fact.groupBy(*(F.expr(key) for key in keys)).agg(
         F.expr("sum(CAST(round(daily_return_pct * 10000) AS BIGINT)) AS units"),
         F.expr("count(daily_return_pct) AS returns"), F.expr("count(1) AS days"))
 
@@ -33,6 +34,23 @@ def _mean(units: str = "units", returns: str = "returns") -> Column:
     return F.expr(f"try_divide(CAST({units} AS DOUBLE), {returns}) / 10000")
 
 
+def _annual(settings: Settings) -> Column:
+    return F.round(_mean("sum(units)", "sum(returns)") * settings.trading_days_per_year, 2)
+
+
+def _latest_labels(labels: DataFrame, dates: DataFrame, date: str, last_day: int) -> DataFrame:
+    """For each of ``dates`` the ``label`` of the latest row of ``labels`` (since, label) up to then.
+
+    ``last_day`` is 0 if a label counts from its own date on, and -1 if from the day after. Both sides
+    have one row per date at most, so that a window without a key stays small.
+    """
+    known = Window.orderBy("day").rangeBetween(Window.unboundedPreceding, last_day)
+    asked = dates.select(F.unix_date(date).alias("day"), F.lit(None).cast("string").alias("label")).distinct()
+    return (labels.select(F.unix_date("since").alias("day"), "label").unionByName(asked)
+            .withColumn("latest", F.last("label", ignorenulls=True).over(known)).where("label IS NULL")
+            .select(F.date_from_unix_date("day").alias(date), F.col("latest").alias("label")))
+
+
 def _of_accepted_sectors(sums: DataFrame) -> DataFrame:
     return sums.where(F.col("sector").isin(*ACCEPTED_SECTORS) & (F.col("returns") > 0))
 
@@ -45,14 +63,9 @@ def backtest_regime_rotation(fact: DataFrame, regimes: DataFrame) -> DataFrame:
     what it then returned, next to the mean of all sectors.
     """
     held = _of_accepted_sectors(_sums(
-        fact.where("economic_regime IS NOT NULL"), _MONTH, "economic_regime", "sector"))
-    # One row per month, so that a window without a key stays small.
-    known = Window.orderBy("month").rangeBetween(Window.unboundedPreceding, -1)
-    days = F.unix_date("month").alias("month")
-    signals = (regimes.select(days, F.col("economic_regime").alias("label")).unionByName(
-        held.select(days, F.lit(None).cast("string").alias("label")).distinct())
-        .withColumn("signal", F.last("label", ignorenulls=True).over(known)).where("label IS NULL")
-        .select(F.date_from_unix_date("month").alias("month"), F.col("signal").alias("signal_regime")))
+        fact.where("is_weekday AND economic_regime IS NOT NULL"), _MONTH, "economic_regime", "sector"))
+    signals = _latest_labels(regimes.selectExpr("month AS since", "economic_regime AS label"), held, "month",
+                             -1).withColumnRenamed("label", "signal_regime")
     past = held.select(F.col("month").alias("earlier"), F.col("economic_regime").alias("signal_regime"),
                        "sector", "units", "returns")
     scores = (signals.join(past, "signal_regime").where("earlier < month").groupBy("month", "sector")
@@ -78,7 +91,7 @@ def sector_macro_sensitivity(fact: DataFrame, regimes: DataFrame, least_months:
     order = Window.orderBy("month")  # one row per month
     changes = regimes.select("month", *((F.col(name) - F.lag(name).over(order)).alias(name)
                                         for name in DRIVERS)).dropna()
-    months = (_of_accepted_sectors(_sums(fact, _MONTH, "sector"))
+    months = (_of_accepted_sectors(_sums(fact.where("is_weekday"), _MONTH, "sector"))
               .select("month", "sector", _mean().alias("result")).join(changes, "month"))
     measures = [*DRIVERS, "result"]
     left = {(a, b): f"{a}_{b}" for i, a in enumerate(measures) for b in measures[i:]}
@@ -110,7 +123,7 @@ def sector_macro_sensitivity(fact: DataFrame, regimes: DataFrame, least_months:
 def sector_correlation_by_regime(fact: DataFrame) -> DataFrame:
     """Per regime, how the mean daily returns of each two sectors correlate on the dates they share."""
     days = _of_accepted_sectors(_sums(
-        fact.where("economic_regime IS NOT NULL"), "price_date", "economic_regime", "sector"))
+        fact.where("is_weekday AND economic_regime IS NOT NULL"), "price_date", "economic_regime", "sector"))
     # One row per date, with a value for each sector at most.
     dates = days.groupBy("price_date", "economic_regime").agg(
         F.sort_array(F.collect_list(F.struct("sector", _mean().alias("value")))).alias("sectors"))
@@ -133,9 +146,9 @@ def restated_regime_returns(earlier: DataFrame, later: DataFrame, regimes_then:
     ``earlier`` and ``later`` are the fact over the bars loaded before and since that time; both versions
     come from their monthly sums, and each classifies the months by its own macro figures.
     """
-    old = _sums(earlier, _MONTH, "sector")
-    both = old.unionByName(_sums(later, _MONTH, "sector"))
-    annual = F.round(_mean("sum(units)", "sum(returns)") * settings.trading_days_per_year, 2)
+    old = _sums(earlier.where("is_weekday"), _MONTH, "sector")
+    both = old.unionByName(_sums(later.where("is_weekday"), _MONTH, "sector"))
+    annual = _annual(settings)
 
     def report(sums: DataFrame, regimes: DataFrame, version: str) -> DataFrame:
         return (sums.join(regimes.select("month", "economic_regime"), "month")
@@ -153,6 +166,46 @@ def restated_regime_returns(earlier: DataFrame, later: DataFrame, regimes_then:
                         "round(annual_now - annual_then, 2) AS return_change", "days_then", "days_now"))
 
 
+def known_regimes(staged_macro: DataFrame, first_load: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """The regime that the latest classified month seemed to be in, from each date (``since``) on.
+
+    A macro figure is known from the day after its load. The first load (one row, ``ingested_at``) brought
+    in the past, so its figures count from the second month after their own. Loads that repeat what
+    was known add nothing, so only revisions and new months are classified again.
+    """
+    month = "trunc(indicator_date, 'month')"
+    since = F.expr(f"CASE WHEN ingested_at = first_at THEN add_months({month}, 2) "
+                   "ELSE date_add(to_date(ingested_at), 1) END").alias("since")
+    earlier = (Window.partitionBy("series_id", "month").orderBy("since")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    news = (staged_macro.join(F.broadcast(first_load.selectExpr("ingested_at AS first_at")))  # one row
+            .groupBy("series_id", F.expr(month).alias("month"), since)
+            .agg(F.max("indicator_value").alias("indicator_value"))
+            .withColumn("held", F.max("indicator_value").over(earlier))
+            .where("held IS NULL OR indicator_value > held"))
+    versions = news.select(F.col("since").alias("version")).distinct()
+    seen = versions.join(news, F.col("since") <= F.col("version")).selectExpr(
+        "version", "series_id", "month AS indicator_date", "indicator_value")
+    panel = marts.macro_monthly_panel(seen, "version")
+    return (marts.dim_economic_regime_from_panel(panel, settings, "version")
+            .groupBy(F.col("version").alias("since")).agg(F.max_by("economic_regime", "month").alias("label")))
+
+
+def regime_returns_without_hindsight(fact: DataFrame, known: DataFrame,
+                                     settings: Settings = DEFAULT) -> DataFrame:
+    """Sector returns by the regime known on each trade date (see ``known_regimes``).
+
+    ``agreeing_days`` counts the rows that the final figures put in the same regime.
+    """
+    days = _sums(fact.where("weekday(price_date) < 5"), "price_date", "economic_regime", "sector")
+    labels = _latest_labels(known, days, "price_date", 0).withColumnRenamed("label", "known_regime")
+    return (days.join(labels.where("known_regime IS NOT NULL"), "price_date")
+            .groupBy("known_regime", "sector").agg(
+                _annual(settings).alias("annualized_return"), F.sum("days").alias("trading_days"),
+                F.expr("coalesce(sum(days) FILTER (WHERE economic_regime = known_regime), 0L) "
+                       "AS agreeing_days")))
+
+
 # DuckDB statements for the same results, used to check the Spark results.
 _SECTORS_SQL = ", ".join(f"'{sector}'" for sector in ACCEPTED_SECTORS)
 _INPUT_SQL = f"""

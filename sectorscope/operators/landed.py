@@ -17,8 +17,11 @@ BARS_DATASET = "all_tickers"
 SNAPSHOT_DATASETS: tuple[str, ...] = USED_SERIES + (BARS_DATASET,)
 
 
-def classify_landed_files(files: DataFrame) -> DataFrame:
-    """Each landed object with its dataset and run date when its name is a valid snapshot."""
+def classify_landed_files(files: DataFrame, *kept: str) -> DataFrame:
+    """Each landed object with its dataset and run date when its name is a valid snapshot.
+
+    Columns named in ``kept`` follow the size.
+    """
     series_date = F.regexp_extract("path", SERIES_SNAPSHOT, 2)
     bars_date = F.regexp_extract("path", BARS_SNAPSHOT, 1)
     is_series = F.col("path").rlike(SERIES_SNAPSHOT)
@@ -27,9 +30,10 @@ def classify_landed_files(files: DataFrame) -> DataFrame:
     dataset = (F.when(is_series, F.regexp_extract("path", SERIES_SNAPSHOT, 1))
                .when(is_bars, F.lit(BARS_DATASET)))
     return (
-        files.select("path", dataset.alias("ds"), run_date.alias("run_date"), "size_bytes")
+        files.select("path", dataset.alias("ds"), run_date.alias("run_date"), "size_bytes",
+                     *kept)
         .select("path", F.when(F.col("run_date").isNotNull(), F.col("ds")).alias("dataset"),
-                "run_date", F.col("run_date").isNotNull().alias("valid"), "size_bytes")
+                "run_date", F.col("run_date").isNotNull().alias("valid"), "size_bytes", *kept)
     )
 
 
@@ -53,6 +57,33 @@ def snapshot_presence(spark: SparkSession, files: DataFrame, first: dt.date,
             .orderBy("dataset", "run_date"))
 
 
+def snapshot_arrivals(files: DataFrame) -> DataFrame:
+    """When each snapshot first landed, and in a row without a snapshot the latest time of any file.
+
+    One row per snapshot, so it can be the state of a stream.
+    """
+    seen = F.array(F.struct("dataset", "run_date"), F.struct(
+        F.lit(None).cast("string").alias("dataset"), F.lit(None).cast("date").alias("run_date")))
+    return (classify_landed_files(files, "modified_at")
+            .select(F.explode(seen).alias("snapshot"), "modified_at")
+            .groupBy("snapshot.dataset", "snapshot.run_date")
+            .agg(F.min("modified_at").alias("first_at"), F.max("modified_at").alias("last_at")))
+
+
+def snapshot_alarms(spark: SparkSession, arrivals: DataFrame, first: dt.date, last: dt.date,
+                    due: dt.timedelta) -> DataFrame:
+    """Overdue snapshots by the latest time in ``arrivals``, and when late ones landed after all."""
+    clock = arrivals.where("dataset IS NULL").select(F.col("last_at").alias("now"))
+    due_at = F.col("run_date").cast("timestamp") + F.lit(due)
+    events = F.array(F.struct(F.lit("missing").alias("event"), F.col("due_at").alias("event_at")),
+                     F.struct(F.lit("landed_late").alias("event"), F.col("first_at").alias("event_at")))
+    return (expected_snapshots(spark, first, last).withColumn("due_at", due_at)
+            .join(F.broadcast(clock), F.col("now") > F.col("due_at"))  # one row
+            .join(arrivals.select("dataset", "run_date", "first_at"), ["dataset", "run_date"], "left")
+            .where("first_at IS NULL OR first_at > due_at")
+            .select("dataset", "run_date", F.inline(events)).where("event_at IS NOT NULL"))
+
+
 def plan_backfill(spark: SparkSession, logs: DataFrame, files: DataFrame, first: dt.date,
                   last: dt.date) -> DataFrame:
     """Run dates on which an ingestion task has to run again, and why.
@@ -122,3 +153,20 @@ SELECT run_date, task_name,
 FROM due LEFT JOIN ran USING (run_date, task_name)
 WHERE succeeded IS NOT TRUE OR missing_snapshots > 0
 """
+
+SNAPSHOT_ALARMS_SQL = f"""
+WITH inventory AS ({LANDED_FILE_INVENTORY_SQL}),
+landed AS (
+  SELECT dataset, run_date, min(modified_at) AS landed_at FROM inventory JOIN landed_files USING (path)
+  WHERE valid GROUP BY ALL),
+due AS (
+  SELECT ds AS dataset, CAST(d AS DATE) AS run_date, (d + INTERVAL 7 HOUR)::TIMESTAMPTZ AS due_at
+  FROM (VALUES ('FEDFUNDS'), ('CPIAUCSL'), ('GDP'), ('UNRATE'), ('all_tickers')) t(ds),
+       range(TIMESTAMP '2026-05-24', TIMESTAMP '2027-01-10', INTERVAL 1 DAY) r(d)),
+overdue AS (
+  SELECT * FROM due LEFT JOIN landed USING (dataset, run_date)
+  WHERE due_at < (SELECT max(modified_at) FROM landed_files) AND (landed_at IS NULL OR landed_at > due_at))
+SELECT dataset, run_date, 'missing' AS event, due_at AS event_at FROM overdue
+UNION ALL SELECT dataset, run_date, 'landed_late', landed_at FROM overdue
+WHERE landed_at IS NOT NULL
+"""

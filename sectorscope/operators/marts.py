@@ -53,26 +53,30 @@ def dim_dates(spark: SparkSession, settings: Settings = DEFAULT) -> DataFrame:
     )
 
 
-def macro_monthly_panel(staged_macro: DataFrame) -> DataFrame:
+def macro_monthly_panel(staged_macro: DataFrame, *versions: str) -> DataFrame:
     """One row per month holding any staged observation, with the largest value per series.
 
+    Columns named in ``versions`` tell apart panels that are built at once.
+
     Months with only other series (GDP, unknown ids) appear with NULL measures, as they
     take a position in the year-over-year lag. One aggregate, one shuffle.
     """
     def largest(series: str, name: str):
         return F.expr(f"max(CASE WHEN series_id = '{series}' THEN indicator_value END)").alias(name)
 
-    return staged_macro.groupBy(F.expr("trunc(indicator_date, 'month')").alias("month")).agg(
+    month = F.expr("trunc(indicator_date, 'month')").alias("month")
+    return staged_macro.groupBy(*versions, month).agg(
         largest("FEDFUNDS", "fed_funds_rate"),
         largest("CPIAUCSL", "cpi"),
         largest("UNRATE", "unemployment_rate"),
     )
 
 
-def _with_cpi_lag(panel: DataFrame, settings: Settings) -> DataFrame:
+def _with_cpi_lag(panel: DataFrame, settings: Settings, *versions: str) -> DataFrame:
     lag = settings.cpi_lag_rows
+    each = f"PARTITION BY {', '.join(versions)} " if versions else ""
     return panel.selectExpr(
-        "*", f"lag(cpi, {lag}) OVER (ORDER BY month) AS cpi_year_ago").selectExpr(
+        "*", f"lag(cpi, {lag}) OVER ({each}ORDER BY month) AS cpi_year_ago").selectExpr(
         "*", "try_divide(cpi - cpi_year_ago, cpi_year_ago) * 100 AS cpi_yoy_pct")
 
 
@@ -98,10 +102,12 @@ def regime_label_sql(inflation: str, rate: str, unemployment: str,
     )
 
 
-def dim_economic_regime_from_panel(panel: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def dim_economic_regime_from_panel(panel: DataFrame, settings: Settings = DEFAULT,
+                                   *versions: str) -> DataFrame:
     """Classify each month of a monthly panel (one window over the panel's months)."""
     label = regime_label_sql("cpi_yoy_pct", "fed_funds_rate", "unemployment_rate", settings)
-    return _with_cpi_lag(panel, settings).selectExpr(
+    return _with_cpi_lag(panel, settings, *versions).selectExpr(
+        *versions,
         f"md5(coalesce(CAST(month AS STRING), '{SURROGATE_KEY_NULL}')) AS regime_id",
         "month", "fed_funds_rate", "cpi_yoy_pct AS inflation_rate_yoy", "unemployment_rate",
         f"{label} AS economic_regime",

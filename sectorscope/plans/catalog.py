@@ -483,6 +483,15 @@ def restated_regime_returns(spark: SparkSession, data_dir: str,
         now.dim_economic_regime)
 
 
+def regime_returns_without_hindsight(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sector returns by the economic regime that was known on each trade date."""
+    wh = Warehouse(spark, data_dir)
+    macro_rows = wh.raw.economic_indicators
+    known = allocation.known_regimes(staging.staged_macro_rows(macro_rows),
+                                     macro_rows.agg(F.min("ingested_at").alias("ingested_at")))
+    return allocation.regime_returns_without_hindsight(wh.fct_stock_performance, known)
+
+
 # Upkeep ------------------------------------------------------------------------------------
 
 def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -498,3 +507,9 @@ def track_constituent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.track_constituents(spark, store, wh.stg_constituents)
     fetched = ingest.ingest_constituents_from_pages(_run(spark), wh.raw.constituent_pages)
     return warehouse.track_constituents(spark, store, fetched)
+
+
+def profile_bar_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every daily load of bars next to all earlier ones, from stored profiles."""
+    path = f"{new_workspace(spark, 'profiles')}/bar_loads"
+    return warehouse.profile_bar_loads(spark, Warehouse(spark, data_dir).kept_bars, path)

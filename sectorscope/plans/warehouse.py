@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from sectorscope.config import DEFAULT, Settings
 from sectorscope.functions.clock import clock_column, now_utc
 from sectorscope.operators import bars as bar_ops
-from sectorscope.operators import history, marts, quality
+from sectorscope.operators import history, marts, profiles, quality
 from sectorscope.plans.models import Warehouse
 from sectorscope.sources.store import TableStore
 
@@ -210,6 +210,16 @@ def track_constituents(spark: SparkSession, store: TableStore, snapshot: DataFra
     return store.read(CONSTITUENT_HISTORY)
 
 
+def profile_bar_loads(spark: SparkSession, kept_bars: DataFrame, path: str) -> DataFrame:
+    """Store a profile of each load in ``kept_bars`` and compare all profiles stored at ``path``.
+
+    A load that is profiled again replaces its profile; bars of loads profiled before aren't needed.
+    """
+    (profiles.load_profiles(kept_bars).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(path))
+    return profiles.compare_loads(spark.read.schema(profiles.PROFILE).parquet(path))
+
+
 # DuckDB statements for the stored results, used to check the Spark results.
 BUILD_WAREHOUSE_SQL = marts.with_warehouse("""
 SELECT 'stg_macro_indicators' AS model, count(*) AS rows FROM stg_macro_indicators

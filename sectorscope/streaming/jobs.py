@@ -1,4 +1,4 @@
-"""Streaming staging of bars, regime maintenance, run-health counts and fact upserts."""
+"""Streaming staging of bars, regimes, run health, snapshot alarms and fact upserts."""
 
 from __future__ import annotations
 
@@ -10,11 +10,11 @@ from pyspark.sql.types import (
 
 from sectorscope.config import DEFAULT, STATUS_FAILURE, STATUS_SUCCESS, Settings
 from sectorscope.operators import bars as bar_ops
-from sectorscope.operators import marts, staging
+from sectorscope.operators import landed, marts, staging
 from sectorscope.plans import warehouse
 from sectorscope.plans.models import Warehouse
 from sectorscope.sources.store import TableStore
-from sectorscope.sources.tables import ECONOMIC_INDICATORS, RUN_LOGS, STOCK_PRICES
+from sectorscope.sources.tables import ECONOMIC_INDICATORS, LANDED_FILES, RUN_LOGS, STOCK_PRICES
 
 
 def read_landing(spark: SparkSession, landing_dir: str, schema: StructType,
@@ -93,32 +93,57 @@ def stream_run_health(spark: SparkSession, landing_dir: str, out_root: str,
     version. The last status is the status of the latest row ('failure' when rows tie
     on that time with different statuses).
     """
-    logs = read_landing(spark, landing_dir, RUN_LOGS, max_files_per_trigger)
-    latest = F.max(F.struct("logged_at", (F.col("status") == STATUS_FAILURE).alias("failed"),
-                            "status"))
-    health = logs.groupBy("task_name").agg(
+    store = TableStore(spark, out_root)
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        store.publish(shaped_run_health(df), "run_health")
+
+    store.create_if_absent("run_health", shaped_run_health(run_health(spark.createDataFrame([], RUN_LOGS))))
+    run_until_caught_up(run_health(read_landing(spark, landing_dir, RUN_LOGS, max_files_per_trigger)),
+                        checkpoint_dir, batch, output_mode="complete")
+
+
+def run_health(logs: DataFrame) -> DataFrame:
+    """Outcome counts per task, with the least and the greatest status of its latest log time."""
+    return logs.groupBy("task_name").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("status") == STATUS_SUCCESS).alias("successes"),
         F.count_if(F.col("status") == STATUS_FAILURE).alias("failures"),
-        latest.alias("latest"))
+        F.min(F.struct((-F.unix_micros("logged_at")).alias("age"), "status")).alias("least"),
+        F.max(F.struct("logged_at", "status")).alias("greatest"))
+
+
+def shaped_run_health(health: DataFrame) -> DataFrame:
+    """``run_health`` as stored: differing statuses at the latest time count as a failure."""
+    return health.select(
+        "task_name", "attempts", "successes", "failures",
+        F.col("greatest.logged_at").alias("last_logged_at"),
+        F.when(F.col("least.status") == F.col("greatest.status"), F.col("least.status"))
+        .otherwise(STATUS_FAILURE).alias("last_status"))
+
+
+def stream_snapshot_alarm(spark: SparkSession, landing_dir: str, out_root: str, checkpoint_dir: str,
+                          settings: Settings = DEFAULT, max_files_per_trigger: int | None = None) -> None:
+    """Keep the alarms for overdue snapshots current as listings of landed files arrive.
+
+    The state holds when each snapshot landed and the latest time seen, which is the stream's clock. Each
+    micro-batch derives all alarms from it and replaces the table, so a replay repeats none.
+    """
     store = TableStore(spark, out_root)
 
-    def shape(df: DataFrame) -> DataFrame:
-        return df.select(
-            "task_name", "attempts", "successes", "failures",
-            F.col("latest.logged_at").alias("last_logged_at"),
-            F.when(F.col("latest.failed"), F.lit(STATUS_FAILURE))
-            .otherwise(F.col("latest.status")).alias("last_status"))
+    def alarms(arrivals: DataFrame) -> DataFrame:
+        return landed.snapshot_alarms(spark, arrivals, settings.snapshot_first, settings.snapshot_last,
+                                      settings.snapshot_due)
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        store.publish(shape(df), "run_health")
+        store.publish(alarms(df.persist()), "snapshot_alarms")
+        df.unpersist()
 
-    empty = spark.createDataFrame([], RUN_LOGS)
-    store.create_if_absent("run_health", shape(empty.groupBy("task_name").agg(
-        F.count(F.lit(1)).alias("attempts"), F.count(F.lit(1)).alias("successes"),
-        F.count(F.lit(1)).alias("failures"),
-        F.max(F.struct("logged_at", F.lit(False).alias("failed"), "status")).alias("latest"))))
-    run_until_caught_up(health, checkpoint_dir, batch, output_mode="complete")
+    store.create_if_absent("snapshot_alarms", alarms(
+        landed.snapshot_arrivals(spark.createDataFrame([], LANDED_FILES))))
+    run_until_caught_up(landed.snapshot_arrivals(
+        read_landing(spark, landing_dir, LANDED_FILES, max_files_per_trigger)),
+        checkpoint_dir, batch, output_mode="complete")
 
 
 def stream_macro_regime(spark: SparkSession, landing_dir: str, out_root: str,
@@ -176,7 +201,7 @@ def stream_fact_upsert(spark: SparkSession, landing_dir: str, data_dir: str, out
 RUN_HEALTH_SQL = """
 SELECT task_name, count(*) AS attempts, count(*) FILTER (WHERE status = 'success') AS successes,
        count(*) FILTER (WHERE status = 'failure') AS failures, max(logged_at) AS last_logged_at,
-       CASE WHEN bool_or(status = 'failure') FILTER (WHERE logged_at = m) THEN 'failure'
+       CASE WHEN count(DISTINCT status) FILTER (WHERE logged_at = m) > 1 THEN 'failure'
             ELSE max(status) FILTER (WHERE logged_at = m) END AS last_status
 FROM (SELECT *, max(logged_at) OVER (PARTITION BY task_name) AS m FROM run_logs)
 GROUP BY task_name

@@ -6,8 +6,9 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from sectorscope.operators import allocation
+from sectorscope.operators import allocation, marts, staging
 from sectorscope.plans import catalog
 from sectorscope.plans.models import Warehouse
 from tests.conftest import assert_matches_sql, assert_same_rows, rows_of
@@ -124,3 +125,28 @@ def test_restated_returns_equal_two_reports(spark, odd):
     assert old != new
     late = rows_of(catalog.restated_regime_returns(spark, odd, dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)))
     assert late and all(row[2] == row[3] and row[5] == row[6] for row in late)
+
+
+def test_known_regimes_are_those_of_the_figures_loaded_by_then(spark, odd):
+    raw = Warehouse(spark, odd).raw.economic_indicators
+    staged = staging.staged_macro_rows(raw)
+    first = raw.agg(F.min("ingested_at").alias("ingested_at"))
+    labels = {row.since: row.label for row in allocation.known_regimes(staged, first).collect()}
+    opened = first.first()[0]
+    since = (F.when(F.col("ingested_at") == opened, F.add_months(F.trunc("indicator_date", "month"), 2))
+             .otherwise(F.date_add(F.to_date("ingested_at"), 1)))
+    last = max(labels)
+    for date in [dt.date(2008, 4, 5), dt.date(2015, 7, 31), dt.date(2022, 8, 1), last - dt.timedelta(1), last]:
+        then = marts.dim_economic_regime(staged.where(since <= F.lit(date))).orderBy(F.desc("month")).first()
+        assert then.economic_regime == labels[max(day for day in labels if day <= date)], date
+
+
+def test_returns_without_hindsight_by_hand(spark):
+    known = spark.createDataFrame([(dt.date(2020, 1, 7), "A"), (dt.date(2020, 1, 9), "B")],
+                                  "since date, label string")
+    rows = [(dt.date(2020, 1, day), None, regime, "Energy", r) for day, regime, r in [
+        (6, "A", 9.0), (7, "A", 1.0), (8, "B", None), (9, "B", 2.0), (10, None, 4.0), (11, "B", 9.0)]]
+    rows.append((dt.date(2020, 1, 8), None, "A", None, 0.5))
+    found = allocation.regime_returns_without_hindsight(spark.createDataFrame(rows, FACT), known)
+    assert sorted(rows_of(found), key=str) == [
+        ("A", "Energy", 252.0, 2, 1), ("A", None, 126.0, 1, 1), ("B", "Energy", 756.0, 2, 1)]
