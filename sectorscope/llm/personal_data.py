@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 
 KINDS = ("email", "ip", "card", "phone")
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_EMAIL_RUN = re.compile(r"[A-Za-z0-9._%+@-]+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Possessive repeats and fixed starts keep all searches linear in the length of a text.
+_NAME = set("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_HOST = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
+_IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
@@ -41,8 +42,8 @@ _DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "f
                 "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _WORD = "(?:" + "|".join(_DIGIT_WORDS) + ")"
 # Spelled digits count in runs of three or more, or beside a figure.
-_SPELLED = re.compile(rf"(?<![^\W\d_])(?:plus[\s-]+)?{_WORD}(?:[\s-]+(?:{_WORD}|\d+))"
-                      r"{2,}(?![^\W\d_])", re.IGNORECASE)
+_SPELLED = re.compile(rf"(?<![^\W\d_])(?:plus[\s-]++)?{_WORD}(?:[\s-]++(?:{_WORD}|\d++)(?![^\W\d_]))"
+                      r"{2,}+", re.IGNORECASE)
 _SPELLED_PART = re.compile(rf"(plus)[\s-]+|({_WORD})(?:[\s-]+(?={_WORD}|\d))?|(\d)[\s-]+(?={_WORD})",
                            re.IGNORECASE)
 # Every such run holds this after its first part; the search is fast in lower-case text.
@@ -51,10 +52,13 @@ _SPELLED_HINT = re.compile(rf"[\s-](?:{_WORD}|\d+)[\s-]+(?:{_WORD}|\d)")
 _BRACKETED = re.compile(r"[\[({<]\s*(?:(at|@)|(dot|\.|punkt|punto|point))\s*[\])}>]\s*",
                         re.IGNORECASE)
 # Bare words stand for signs only where a whole address follows: name at host dot com.
-# An address starts with its run of characters, or right after another address.
-_SPOKEN = re.compile(r"(?:(?<![A-Za-z0-9_%+-])|(?<=[A-Za-z])(?=[%+-]))"
-                     r"[A-Za-z0-9_%+-]++(?:(?:\.|\s+dot\s+)[A-Za-z0-9_%+-]+)*(?:\s+at\s+|@)"
-                     r"[A-Za-z0-9-]+(?:(?:\.|\s+dot\s+)[A-Za-z0-9-]+)*?(?:\.|\s+dot\s+)"
+# An address starts with its run of characters, or right after another address. Names and hosts have up
+# to 16 parts of up to 64 characters, which bounds the time that one start can take.
+_PART = "[A-Za-z0-9-]{1,64}+"
+_NAME_PART = "[A-Za-z0-9_%+-]{1,64}+"
+_DOT = r"(?:\.|\s++dot\s++)"
+_SPOKEN = re.compile(rf"(?:(?<![A-Za-z0-9_%+-])|(?<=[A-Za-z])(?=[%+-])){_NAME_PART}(?:{_DOT}{_NAME_PART})"
+                     rf"{{0,15}}+(?:\s++at\s++|@){_PART}(?:{_DOT}{_PART}){{0,15}}?{_DOT}"
                      r"(?:com|org|net|edu|gov|info|biz|io|co|eu|us|uk|de|fr|es|it|nl|ch|at|ca|au)\b",
                      re.IGNORECASE)
 # Every such address with a word for a sign holds this: "dot", or "at" before a dotted host.
@@ -98,16 +102,18 @@ def _luhn(digits: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    """Matches of the address pattern, tried only in runs of its characters that hold an @."""
-    at = text.find("@")
+    """E-mail addresses: a host after an @, and as much of a name before it as is free."""
+    free, at = 0, text.find("@")
     while at >= 0:
-        low = at
-        while low and _EMAIL_RUN.fullmatch(text, low - 1, low):
-            low -= 1
-        run = _EMAIL_RUN.match(text, low)
-        for found in _EMAIL.finditer(text, low, run.end()):
-            yield found.span()
-        at = text.find("@", run.end())
+        host = _HOST.match(text, at + 1)
+        if host:
+            start = at
+            while start > free and text[start - 1] in _NAME:
+                start -= 1
+            if start < at:
+                yield start, host.end()
+                free = host.end()
+        at = text.find("@", at + 1)
 
 
 def detect(text: str) -> list[Span]:
@@ -115,7 +121,8 @@ def detect(text: str) -> list[Span]:
     spans = [("email", *span) for span in _emails(text)]
     if _DIGIT.search(text):
         spans += [("ip", *m.span()) for m in _IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                  if all(len(part) <= 3 and int(part or 0) <= 255
+                         for part in (digits.lstrip("0") for digits in m[0].split(".")))]
         for found in _CARD.finditer(text):
             digits = found[0].replace(" ", "").replace("-", "")
             if 13 <= len(digits) <= 19 and _luhn(digits):
@@ -134,8 +141,14 @@ def _undisguised(text: str) -> Rewritten:
                       "+" if part[1] else part[3] or _DIGIT_WORDS[part[2].lower()])
                      for run in _SPELLED.finditer(out.text)
                      for part in _SPELLED_PART.finditer(out.text, run.start(), run.end())])
-    out.replace([(len(out.text[:m.start()].rstrip()), m.end(), "@" if m[1] else ".")
-                 for m in _BRACKETED.finditer(out.text)])
+    signs, end = [], 0
+    for found in _BRACKETED.finditer(out.text):
+        start = found.start()
+        while start > end and out.text[start - 1].isspace():
+            start -= 1
+        end = found.end()
+        signs.append((start, end, "@" if found[1] else "."))
+    out.replace(signs)
     if _SPOKEN_HINT.search(out.text):
         out.replace([(sign.start(), sign.end(), "@" if sign[1] else ".")
                      for spoken in _SPOKEN.finditer(out.text)
