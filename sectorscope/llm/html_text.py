@@ -27,6 +27,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _RAW = set("script style textarea title iframe noscript noembed noframes xmp".split())
 _UNSEEN = set("head script style title template noscript iframe object datalist svg math canvas "
               "audio video select noembed noframes".split())
+_FOREIGN = {"svg", "math"}
 # Blocks with an empty line around them, and blocks that only start a new line.
 _SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
 _PLAIN = set("address article aside body caption center dd details dialog div dt fieldset figcaption "
@@ -37,8 +38,13 @@ _BOXES = {"li", "dd", "blockquote", "td", "th"}
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
     "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
-    "tr": ({"tr"}, {"table"}), "body": ({"head"}, set()),
+    "tr": ({"tr"}, {"table"}),
 } | {part: ({"thead", "tbody", "tfoot", "caption"}, {"table"}) for part in ("thead", "tbody", "tfoot")}
+# What a head may hold; anything else, text included, closes it, as authors may omit its end tag.
+_IN_HEAD = set("base link meta noscript script style template title".split())
+# An end tag closes nothing beyond the cell or table that it stands in.
+_CELLS = {"td", "th", "caption", "table"}
+_MAX_COLSPAN = 1000
 _ENDS_P = (_SPACED | _PLAIN) - {"html", "body", "caption", "tbody", "tfoot", "thead", "tr"}
 
 _BREAK, _LINE, _GAP = object(), object(), object()  # <br>, new line, empty line
@@ -87,29 +93,49 @@ class _Box:
         return done
 
 
-def _aligned(rows: list[list[list[str]]]) -> list[str]:
-    """Table rows of cells (lines each) with columns padded to a common width."""
-    rows = [row for row in rows if any(row)]
-    widths = [max((len(line) for row in rows if column < len(row) for line in row[column]),
-                  default=0) for column in range(max(map(len, rows), default=0))]
-    lines = []
+Cell = tuple[list[str], int]  # lines, and how many columns they take up
+
+
+def _aligned(rows: list[list[Cell]]) -> list[str]:
+    """Table rows with columns padded to a common width.
+
+    A cell over several columns widens only the last of them, and only if it doesn't fit otherwise.
+    """
+    rows = [row for row in rows if any(lines for lines, _ in row)]
+    widths: list[int] = []
+    for wide in (False, True):
+        for row in rows:
+            first = 0
+            for lines, span in row:
+                widths += [0] * (first + span - len(widths))
+                if (span > 1) == wide:
+                    room = sum(widths[first:first + span]) + 2 * (span - 1)
+                    widths[first + span - 1] += max(0, max(map(len, lines), default=0) - room)
+                first += span
+    shown = []
     for row in rows:
-        for i in range(max(map(len, row))):
-            cells = [(cell[i] if i < len(cell) else "").ljust(width)
-                     for cell, width in zip(row, widths)]
-            lines.append("  ".join(cells).rstrip())
-    return lines
+        for i in range(max(len(lines) for lines, _ in row)):
+            first, cells = 0, []
+            for lines, span in row:
+                width = sum(widths[first:first + span]) + 2 * (span - 1)
+                cells.append((lines[i] if i < len(lines) else "").ljust(width))
+                first += span
+            shown.append("  ".join(cells).rstrip())
+    return shown
 
 
 class _Builder:
     def __init__(self) -> None:
-        self.open: list[tuple[str, bool]] = []        # tag, and whether it hides its content
+        self.open: list[tuple[str, bool, int]] = []   # tag, whether it hides its content, columns
+        self.places: dict[str, list[int]] = {}        # of the open elements of each tag
         self.boxes = [_Box()]
-        self.tables: list[list[list[list[str]]]] = []
+        self.tables: list[list[list[Cell]]] = []
         self.lists: list[int | None] = []             # next number, or None for bullets
         self.hidden = self.verbatim = 0
 
     def text(self, text: str) -> None:
+        if self.open and self.open[-1][0] == "head" and text.strip():
+            self._close()
         if self.hidden or not text:
             return
         text = html.unescape(text)
@@ -122,19 +148,26 @@ class _Builder:
     def start(self, tag: str, attributes: str) -> None:
         if tag in _TABLE_PARTS and not self.tables:
             return
+        if tag not in _IN_HEAD and self.open and self.open[-1][0] == "head":
+            self._close()
         if tag in _CLOSES:
             self._close_within(*_CLOSES[tag])
         if tag in _ENDS_P:
             self._close_within({"p"}, _BOXES | {"table"})
-        hides = tag in _UNSEEN
+        if attributes.endswith("/") and (tag in _FOREIGN or self._nearest(_FOREIGN) >= 0):
+            return  # only there does a slash end an element
+        hides, columns = tag in _UNSEEN, 1
         if attributes and not hides:
             given = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in _ATTRIBUTE.finditer(attributes)}
             hides = "hidden" in given or bool(_INVISIBLE_STYLE.search(given.get("style", "")))
+            if tag in ("td", "th") and re.fullmatch("[0-9]{1,9}", given.get("colspan", "")):
+                columns = min(max(1, int(given["colspan"])), _MAX_COLSPAN)
         if tag in _VOID:
             if not self.hidden and not hides:
                 self.boxes[-1].parts += {"br": [_BREAK], "hr": [_GAP, ["---"], _GAP]}.get(tag, [])
             return
-        self.open.append((tag, hides))
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append((tag, hides, columns))
         self.hidden += hides
         if tag in _SPACED or tag in _PLAIN:
             nested = tag in ("ul", "ol") and self.lists
@@ -151,21 +184,23 @@ class _Builder:
             self.verbatim += 1
 
     def end(self, tag: str) -> None:
-        if any(tag == name for name, _ in reversed(self.open)):
-            while self._close() != tag:
-                pass
+        limits = {"table"} if tag in _TABLE_PARTS or tag == "table" else _CELLS
+        self._close_within({tag}, limits - {tag})
+
+    def _nearest(self, tags: set[str]) -> int:
+        """Place of the innermost open element with one of the tags, or -1."""
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
 
     def _close_within(self, tags: set[str], limits: set[str]) -> None:
-        for name, _ in reversed(self.open):
-            if name in tags:
-                while self._close() not in tags:
-                    pass
-                return
-            if name in limits:
-                return
-
-    def _close(self) -> str:
-        tag, hides = self.open.pop()
+        """Close the innermost element with one of the tags, if it isn't further out than a limit."""
+        place = self._nearest(tags)
+        if place > self._nearest(limits):
+            while len(self.open) > place:
+                self._close()
+
+    def _close(self) -> None:
+        tag, hides, columns = self.open.pop()
+        self.places[tag].pop()
         shown = not self.hidden
         self.hidden -= hides
         if tag in _BOXES:
@@ -173,7 +208,7 @@ class _Builder:
             if shown and tag in ("td", "th"):
                 if not self.tables[-1]:
                     self.tables[-1].append([])
-                self.tables[-1][-1].append(lines)
+                self.tables[-1][-1].append((lines, columns))
             elif shown:
                 self.boxes[-1].parts.append(self._indented(tag, lines))
         elif tag == "table":
@@ -187,7 +222,6 @@ class _Builder:
         if tag in _SPACED or tag in _PLAIN:
             nested = tag in ("ul", "ol") and self.lists
             self.boxes[-1].parts.append(_GAP if tag in _SPACED and not nested else _LINE)
-        return tag
 
     def _indented(self, tag: str, lines: list[str]) -> list[str]:
         mark = "> " if tag == "blockquote" else "  "
