@@ -113,15 +113,28 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` with later copies of repeated runs cut from ``text``, and ``n_deleted_lines``."""
-    found = broadcast_if_few(stored(repeated_lines(docs, min_words).select(
-        F.col("doc_id").alias("_doc_id"), F.col("text_key").alias("_text_key"),
-        F.col("deleted").alias("_deleted")), "deleted-lines"))
-    same = (F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-            & (F.xxhash64("text") == F.col("_text_key")))
-    rest = F.expr("array_join(filter(split(text, '\\n'), "
-                  "(line, i) -> NOT array_contains(_deleted, i)), '\\n')")
-    return (docs.join(found, same, "left")
-            .withColumn("text", F.when(F.col("_deleted").isNull(), F.col("text")).otherwise(rest))
-            .withColumn("n_deleted_lines", F.coalesce(F.size("_deleted"), F.lit(0)))
-            .drop("_doc_id", "_text_key", "_deleted"))
+    """``docs`` with later copies of repeated runs cut from ``text``, and ``n_deleted_lines``.
+
+    A column of that name is replaced.
+    """
+    lines = repeated_lines(docs, min_words).select(*_DOC, F.posexplode("deleted").alias("place", "position"))
+    cuts = stored(lines.groupBy(*_DOC, F.expr("position - place AS cut")).agg(
+        F.min("position").alias("first"), F.max("position").alias("last"))
+        .groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
+            F.sort_array(F.collect_list(F.struct("first", "last"))).alias("cuts")), "cut-lines")
+    n_cuts = cuts.agg(F.coalesce(F.sum(F.size("cuts")), F.lit(0))).first()[0]
+    # What stands before each cut and after the last one.
+    rest = F.expr("""array_join(flatten(transform(sequence(0, size(cuts)), i -> slice(lines,
+        if(i = 0, 0, cuts[i - 1].last + 1) + 1,
+        if(i = size(cuts), size(lines), cuts[i].first) - if(i = 0, 0, cuts[i - 1].last + 1)))), '\n')""")
+    cut = F.col("cuts").isNotNull()
+    whole = F.struct(*(F.col(f"`{name}`") for name in docs.columns)).alias("row")
+    found = (docs.select(whole).join(
+        broadcast_if_few(cuts, n_cuts), F.col("row.doc_id").eqNullSafe(F.col("id"))
+        & (F.xxhash64("row.text") == F.col("key")), "left")
+        .withColumn("lines", F.when(cut, F.split("row.text", "\n")))
+        .withColumn("left", F.when(cut, rest).otherwise(F.col("row.text"))))
+    deleted = F.expr("coalesce(aggregate(cuts, 0, (n, c) -> n + c.last - c.first + 1), 0)")
+    return found.select(*(F.col("left").alias("text") if name == "text" else F.col(f"row.`{name}`")
+                          for name in docs.columns if name != "n_deleted_lines"),
+                        deleted.alias("n_deleted_lines"))
