@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from sectorscope.llm.workspace import text_slices
 
 UNDETERMINED = "und"
-TRAIN_DOCUMENTS = 2000   # labelled documents in the training sample, over all languages
-TRAIN_WORDS = 40         # words taken from each, evenly spaced over its whole text
+TRAIN_DOCUMENTS = 400    # labelled documents in the training sample, over all languages
 HIDDEN = 16
 EPOCHS = 3
 BATCH_WORDS = 256
@@ -208,22 +207,15 @@ def fit_language_model(labelled: DataFrame, documents: int = TRAIN_DOCUMENTS) ->
     least score is half of what all but a hundredth of these texts reach.
     """
     labelled = labelled.select("text", "lang", F.xxhash64("text").alias("text_key")).dropna()
-    counts = labelled.select("text_key", "lang").distinct().groupBy("lang").count()
-    counts = {row["lang"]: row["count"] for row in counts.orderBy("lang").limit(documents).collect()}
+    counts = labelled.select("text_key", "lang").distinct().groupBy("lang").count().orderBy("lang").collect()
     if not counts:
         return train([], [])
-    chance = F.pmod("text_key", F.lit(1 << 40))
-    wanted = None
-    for lang, count in counts.items():
-        share = min(1.0, documents / len(counts) / count)
-        one = (F.col("lang") == lang) & (chance < int((1 << 40) * share) + 1)
-        wanted = one if wanted is None else wanted | one
-    words = labelled.filter(wanted).select(
-        F.split("text", r"\s+").alias("all"), "lang", "text_key")
-    spread = F.expr(f"transform(sequence(0, {TRAIN_WORDS - 1}), "
-                    f"i -> all[int(i * size(all) / {TRAIN_WORDS})])")
-    rows = words.select(spread.alias("words"), "lang", "text_key").distinct().collect()
-    texts = [(own, row["lang"]) for row in rows if (own := words_of(" ".join(row["words"])))]
+    # As many texts for each language, and about one at least.
+    shares = F.create_map(*(F.lit(value) for lang, count in counts for value in (
+        lang, int((1 << 40) * min(1.0, max(1.0, documents / len(counts)) / count)) + 1)))
+    wanted = F.pmod("text_key", F.lit(1 << 40)) < shares[F.col("lang")]
+    rows = labelled.filter(wanted).dropDuplicates(["text_key", "lang"]).collect()
+    texts = [(own, row["lang"]) for row in rows if (own := words_of(row["text"]))]
     pairs = sorted((word, lang) for own, lang in texts for word in own)
     model = train([word for word, _ in pairs], [lang for _, lang in pairs])
     if not texts:
