@@ -8,7 +8,8 @@ Long conversations continue in further rows (``segment``) after each ``SEGMENT_T
 segments start with the system turns said before, at most the first ``SEGMENT_TURNS`` of them, so a
 row holds no more than twice that many turns. Defined results: turns are ordered by turn, speaker and text, a
 null turn first; a turn that is stored twice is rendered once; a null text is an empty turn and a
-null speaker is called ``unknown``; a turn without a conversation is one of its own.
+null speaker is called ``unknown``; ``<|`` in what somebody says becomes ``<\\|`` in ``text``, so that
+nobody can forge a marker; a turn without a conversation is one of its own.
 """
 
 from __future__ import annotations
@@ -80,7 +81,7 @@ def speaker_views(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -> DataF
     views = views.withColumn("parts", F.expr("""
         transform(messages, m -> named_struct(
             'head', concat('<|', m.role, coalesce(concat(' name=', m.name), ''), '|>\n'),
-            'body', concat(m.content, '<|end|>\n'),
+            'body', concat(replace(m.content, '<|', '<\\\\|'), '<|end|>\n'),
             'trained', m.role = 'assistant'))"""))
     return views.selectExpr(
         "conv_id", "perspective", "segment", "messages",
