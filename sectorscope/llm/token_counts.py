@@ -19,7 +19,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectorscope.llm.workspace import broadcast_if_few, stored
+from sectorscope.llm.workspace import arrow_uri, broadcast_if_few, stored
 
 BLOCK_TOKENS = 4 << 20
 
@@ -35,7 +35,7 @@ def count_tokens(files: DataFrame, end_id: int, dtype: str = "<u2",
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, block in zip(*(batch.column(c).to_pylist() for c in ("path", "block"))):
-                system, name = fs.FileSystem.from_uri(path)
+                system, name = fs.FileSystem.from_uri(arrow_uri(path))
                 with system.open_input_file(name) as file:
                     data = file.read_at(width * block_tokens, width * block_tokens * block)
                 ends = np.flatnonzero(np.frombuffer(data, dtype) == end_id) + block * block_tokens

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -36,6 +37,11 @@ def broadcast_if_few(table: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(table) if rows <= BROADCAST_MAX_ROWS else table
 
 
+def arrow_uri(path: str) -> str:
+    """``path`` with the scheme that Arrow knows its store by."""
+    return re.sub("^s3[an]:", "s3:", path)
+
+
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive UTF-8 texts (null as empty) of at most ``max_bytes``, or one longer text.
 
