@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,6 +44,8 @@ _CLOSES = {
 _IN_HEAD = set("base link meta noscript script style template title".split())
 # An end tag closes nothing beyond the cell or table that it stands in.
 _CELLS = {"td", "th", "caption", "table"}
+_TABLES = {"table"}
+_P_LIMITS = _BOXES | _TABLES
 _MAX_COLSPAN = 1000
 _ENDS_P = (_SPACED | _PLAIN) - {"html", "body", "caption", "tbody", "tfoot", "thead", "tr"}
 
@@ -153,7 +155,7 @@ class _Builder:
         if tag in _CLOSES:
             self._close_within(*_CLOSES[tag])
         if tag in _ENDS_P:
-            self._close_within({"p"}, _BOXES | {"table"})
+            self._close_within(("p",), _P_LIMITS)
         if attributes.endswith("/") and (tag in _FOREIGN or self._nearest(_FOREIGN) >= 0):
             return  # only there does a slash end an element
         hides, columns = tag in _UNSEEN, 1
@@ -184,17 +186,21 @@ class _Builder:
             self.verbatim += 1
 
     def end(self, tag: str) -> None:
-        limits = {"table"} if tag in _TABLE_PARTS or tag == "table" else _CELLS
-        self._close_within({tag}, limits - {tag})
+        self._close_within((tag,), _TABLES if tag in _TABLE_PARTS or tag == "table" else _CELLS)
 
-    def _nearest(self, tags: set[str]) -> int:
+    def _nearest(self, tags: Collection[str]) -> int:
         """Place of the innermost open element with one of the tags, or -1."""
-        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
-
-    def _close_within(self, tags: set[str], limits: set[str]) -> None:
+        nearest = -1
+        for tag in tags:
+            places = self.places.get(tag)
+            if places and places[-1] > nearest:
+                nearest = places[-1]
+        return nearest
+
+    def _close_within(self, tags: Collection[str], limits: Collection[str]) -> None:
         """Close the innermost element with one of the tags, if it isn't further out than a limit."""
         place = self._nearest(tags)
-        if place > self._nearest(limits):
+        if place >= 0 and place >= self._nearest(limits):
             while len(self.open) > place:
                 self._close()
 
