@@ -8,8 +8,10 @@ this connects are then compared on their full sets, so every reported link is ex
 trees only decide how likely a link is to be found (over 0.9999 at the threshold).
 
 Documents with equal sets are one class throughout, so copies are never expanded into pairs.
-Groups too large for one task are split: all members meet the group's pivots first, and only
-documents that these leave outside the largest component are dealt against all others.
+Groups too large for one task are first broken up by rare shingles: pages of one template, alike
+but below the threshold, fall apart without being compared. What stays too large is split: all
+members meet the group's pivots first, and only documents that these leave outside the largest
+component are dealt against all others.
 
 Defined results: a document without words (or with null text) has no shingles and no links;
 ``component_id`` is the smallest doc_id of a component, so it is null only where every doc_id
@@ -25,12 +27,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectorscope.llm.components import components
 from sectorscope.llm.shingles import shingled
-from sectorscope.llm.workspace import broadcast_if_few, drop_rows, stored
+from sectorscope.llm.workspace import broadcast_if_few, drop_rows, stored, text_slices
 
 THRESHOLD_PERCENT = 75
 TOKENS = 64          # minwise tokens of a document
@@ -204,8 +206,50 @@ def _links(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .applyInPandas(compare, "a binary, b binary"))
 
 
-def _split_groups(members: DataFrame, sets: DataFrame, percent: int,
-                  group_shingles: int) -> DataFrame:
+def _single_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each shingle of each set, in place of the whole set."""
+    for batch in batches:
+        owners = batch.drop_columns(["shingles"])
+        for first, sets in text_slices(batch.column("shingles")):
+            rows = np.repeat(np.arange(first, first + len(sets)), [len(s) // 8 for s in sets])
+            shingles = pa.array(np.frombuffer(b"".join(sets), np.int64))
+            yield owners.take(pa.array(rows)).append_column("shingle", shingles)
+
+
+def groups_by_rare_shingles(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``grouped`` (component, set_id, n_shingles) in smaller groups that lose no link.
+
+    With shingles ordered from rare to common, two linked sets share one of the first few of each
+    (prefix filter). Sets that this connects stay together; those without company are left out.
+    Sets are never compared here, so the work grows with the number of shingles only.
+    """
+    held = stored(grouped.join(sets, "set_id").select("component", "set_id", "n_shingles", "shingles")
+                  .mapInArrow(_single_shingles,
+                              "component binary, set_id binary, n_shingles long, shingle long")
+                  .selectExpr("set_id", "n_shingles", "xxhash64(component, shingle) AS key"),
+                  "single-shingles")
+    shared = stored(held.groupBy("key").agg(F.count("*").alias("uses")).filter("uses > 1"),
+                    "shared-shingles")
+    common_first = Window.partitionBy("set_id").orderBy(F.desc("uses"), F.desc("key"))
+    rare = (held.join(broadcast_if_few(shared), "key")
+            .withColumn("place", F.row_number().over(common_first))
+            .filter(f"100 * place >= {percent} * n_shingles"))
+    near = components(rare.selectExpr("set_id AS a", "unhex(hex(key)) AS b"))
+    return (grouped.select("set_id", "n_shingles")
+            .join(near.withColumnRenamed("node", "set_id"), "set_id"))
+
+
+def _sized(grouped: DataFrame, group_shingles: int) -> DataFrame:
+    """``grouped`` with the parts that each group is dealt into, and a place within the group."""
+    sizes = grouped.groupBy("component").agg(
+        F.count("*").alias("size_of_group"),
+        F.ceil(F.sum("n_shingles") / group_shingles).alias("parts"))
+    return grouped.join(broadcast_if_few(stored(sizes, "group-sizes")), "component").select(
+        "component", "set_id", "n_shingles", "parts", "size_of_group",
+        F.pmod(F.xxhash64("set_id"), F.lit(1 << 40)).alias("place"))
+
+
+def _split_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Exact links of groups that are too large for one task.
 
     ``members`` has (component, set_id, parts, place): how many parts the group is dealt into,
@@ -266,17 +310,19 @@ def near_duplicates(docs: DataFrame, percent: int = THRESHOLD_PERCENT,
                              & (F.col("text_key") == F.col("_key")))
                   .select("set_id", "text").mapInArrow(_full_sets, "set_id binary, shingles binary"),
                   "full-sets")
-    sizes = wanted.groupBy("component").agg(
-        F.count("*").alias("size_of_group"),
-        F.ceil(F.sum("n_shingles") / group_shingles).alias("parts"))
-    members = wanted.join(broadcast_if_few(stored(sizes, "group-sizes")), "component").select(
-        "component", "set_id", "parts", "size_of_group",
-        F.pmod(F.xxhash64("set_id"), F.lit(1 << 40)).alias("place"))
-    whole = members.filter("parts = 1").selectExpr("component AS part", "set_id")
-    links = _links(whole, sets, percent)
-    large = stored(members.filter("parts > 1"), "split-groups")
+    members = _sized(wanted, group_shingles)
+    whole = [members.filter("parts = 1")]
+    large = stored(members.filter("parts > 1"), "large-groups")
+    split = []
     if not large.isEmpty():
-        links = links.unionByName(_split_groups(large, sets, percent, group_shingles))
+        finer = stored(groups_by_rare_shingles(large, sets, percent), "finer-groups")
+        members = stored(_sized(finer, group_shingles), "finer-members")
+        whole.append(members.filter("parts = 1"))
+        large = members.filter("parts > 1")
+        if not large.isEmpty():
+            split.append(_split_groups(large, sets, percent))
+    whole = functools.reduce(DataFrame.unionByName, whole).selectExpr("component AS part", "set_id")
+    links = functools.reduce(DataFrame.unionByName, split, _links(whole, sets, percent))
     reached = components(stored(links, "links")).withColumnRenamed("node", "set_id")
 
     named = classes.select("set_id", "least_id").join(reached, "set_id")

@@ -79,6 +79,23 @@ def test_near_duplicates_match_brute_force(spark, group_shingles):
                   key=key) == sorted(expected, key=key)
 
 
+def test_pages_of_one_template_fall_apart_without_losing_links(spark):
+    rng = random.Random(5)
+    common = set(range(60))  # three fifths of every page
+    sets = [common | {1000 * page + i for i in range(1, 41)} for page in range(1, 31)]
+    for page in (3, 3, 11):  # edited copies
+        sets.append(set(rng.sample(sorted(sets[page]), 95)) | {10 ** 6 + len(sets)})
+    rows = [(b"all", bytes([i]) * 16, len(own), np.array(sorted(own), np.int64).tobytes())
+            for i, own in enumerate(sets)]
+    table = spark.createDataFrame(
+        rows, "component binary, set_id binary, n_shingles long, shingles binary")
+    found = near.groups_by_rare_shingles(table.drop("shingles"), table.select("set_id", "shingles"), 75)
+    groups = {}
+    for row in found.collect():
+        groups.setdefault(bytes(row["component"]), set()).add(row["set_id"][0])
+    assert sorted(map(sorted, groups.values())) == [[3, 30, 31], [11, 32]]
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101), (7, 7)]
     found = dict(components(spark.createDataFrame(edges, "a long, b long")).collect())
