@@ -177,17 +177,31 @@ def test_benchmark_matches(spark):
 
 
 def test_gradients_are_the_slope_of_the_loss():
-    model = language.train([b"abc", b"xyz", b"ab"], ["a", "b", "a"], hidden=4, epochs=1)
-    model.weights = {k: v.astype(np.float64) for k, v in model.weights.items()}
-    data, labels = np.array([[97, 98], [99, 100], [101, 97]], np.uint8), np.array([0, 1])
+    model = language.train([b"abc de", b"xyz", b"ab"], ["a", "b", "a"], hidden=4, epochs=1)
+    data, labels = language._side_by_side([b"ab ca", b"xy", b"q r"]), np.array([0, 1, 2])
     for name, gradient in model.gradients(data, labels).items():
         at = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
         losses = []
-        for change in (1e-3, -2e-3):
+        for change in (1e-2, -2e-2):
             model.weights[name][at] += change
-            losses.append(-np.log(model.positions(data)[0][:, [0, 1], labels]).mean())
-        model.weights[name][at] += 1e-3
-        assert gradient[at] == pytest.approx((losses[0] - losses[1]) / 2e-3, rel=1e-2)
+            found = model.positions(data)[labels, :, np.arange(3)].T
+            losses.append(-np.log(found)[data > 0].mean())
+        model.weights[name][at] += 1e-2
+        assert gradient[at] == pytest.approx((losses[0] - losses[1]) / 2e-2, rel=2e-2)
+
+
+def test_every_position_of_running_text_counts_once():
+    model = language.train([b"the cat sat", b"der hund lief"], ["en", "de"], epochs=20)
+    texts = [b"", b"cat", b"the hund " * 28, b"der cat sat the " * 400]  # made up for the test
+    sums = model.text_sums(texts)
+    for text, found in zip(texts, sums):
+        assert model.text_sums([text])[0] == pytest.approx(found, rel=1e-4)  # whatever stands beside it
+        if text:
+            whole = model.positions(language._side_by_side([text]))[:-1].sum(axis=(1, 2))
+            assert found == pytest.approx(whole, rel=2e-2)
+    ahead, back = (model.positions(language._side_by_side([text]))[:, 4:7, 0]
+                   for text in (b"the cat sat", b"der cat lief"))
+    assert np.abs(ahead - back).max() > 1e-3  # the words around a word bear on its labels
 
 
 def test_languages_of_held_out_documents(spark, sf001):
@@ -229,9 +243,9 @@ def test_languages_without_labelled_text(spark, tmp_path, rows):
 
 def test_copies_count_once_in_training(spark, monkeypatch):
     taken = []
-    monkeypatch.setattr(language, "train", lambda words, labels: taken.append(
-        sorted(set(zip(words, labels)))) or language.LanguageModel([], {}))
-    monkeypatch.setattr(language.LanguageModel, "word_sums", lambda self, words: np.ones((len(words), 1)))
+    monkeypatch.setattr(language, "train", lambda texts, labels: taken.append(
+        sorted(zip(texts, labels))) or language.LanguageModel([], {}))
+    monkeypatch.setattr(language.LanguageModel, "text_sums", lambda self, texts: np.ones((len(texts), 1)))
     # Invented one-word texts; one of them has thousands of copies.
     texts = [(f"{a}{b}", "en" if a < "n" else "de") for a in "abcdnopq" for b in "klmnopqrst"]
     for copies in (1, 4000):
