@@ -20,6 +20,8 @@ DRIVERS = {"fed_funds_rate": "rate_effect", "inflation_rate_yoy": "inflation_eff
            "unemployment_rate": "unemployment_effect"}
 # Share of a driver's size that has to be its own for its effect to be told from the others'.
 OWN_SHARE = 1e-12
+# Shares of variance that differ by no more than this count as equal.
+SAME_EFFECT = 1e-9
 _MONTH = "trunc(price_date, 'month') AS month"
 
 
@@ -139,6 +141,36 @@ def sector_correlation_by_regime(fact: DataFrame) -> DataFrame:
                "AS correlation"))
 
 
+def regime_effect_significance(fact: DataFrame) -> DataFrame:
+    """Per sector, how much of the variance of its monthly returns lies between regimes, and by what chance.
+
+    ``p_value`` is the share of all rotations of the regimes against the returns that explain at least as
+    much. Rotating keeps spells whole, which shuffled months would not. A sector has one row per month
+    of the calendar at most, so its rotations are few.
+    """
+    sector = Window.partitionBy("sector")
+    months = (_of_accepted_sectors(_sums(
+        fact.where("is_weekday AND economic_regime IS NOT NULL"), _MONTH, "economic_regime", "sector"))
+        .withColumn("value", _mean())
+        .select("sector", "economic_regime",
+                (F.row_number().over(sector.orderBy("month")) - 1).alias("place"),
+                F.count("*").over(sector).alias("months"),
+                (F.min("value").over(sector) < F.max("value").over(sector)).alias("varied"),
+                (F.col("value") - F.avg("value").over(sector)).alias("deviation")))
+    turned = months.selectExpr("sector", "economic_regime", "place AS at", "months",
+                               "explode(sequence(0L, months - 1)) AS turn").selectExpr(
+        "sector", "economic_regime", "turn", "(at + turn) % months AS place")
+    groups = (turned.join(months.drop("economic_regime"), ["sector", "place"])
+               .groupBy("sector", "turn", "economic_regime", "months", "varied")
+               .agg(F.expr("sum(deviation) * avg(deviation) AS explained"),
+                    F.expr("sum(deviation * deviation) AS total")))
+    effects = (groups.groupBy("sector", "months", "varied", "turn")
+               .agg(F.expr("CASE WHEN varied THEN try_divide(sum(explained), sum(total)) END AS effect")))
+    return (effects.withColumn("actual", F.max(F.expr("CASE WHEN turn = 0 THEN effect END")).over(sector))
+            .groupBy("sector", "months", F.col("actual").alias("effect"))
+            .agg(F.expr(f"avg(CAST(effect >= actual - {SAME_EFFECT} AS INT)) AS p_value")))
+
+
 def restated_regime_returns(earlier: DataFrame, later: DataFrame, regimes_then: DataFrame,
                             regimes_now: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Sector returns per regime as reported at a past time and now, with the difference.
@@ -240,3 +272,21 @@ days AS (SELECT price_date, economic_regime, sector, avg(r) AS v FROM input
 SELECT a.economic_regime, a.sector AS sector_a, b.sector AS sector_b, count(*) AS days,
        CASE WHEN min(a.v) < max(a.v) AND min(b.v) < max(b.v) THEN corr(a.v, b.v) END AS correlation
 FROM days a JOIN days b USING (price_date) WHERE a.sector < b.sector GROUP BY ALL""")
+
+REGIME_EFFECT_SIGNIFICANCE_SQL = with_warehouse(f""", {_INPUT_SQL.strip()},
+months AS (
+  SELECT sector, economic_regime AS regime, avg(r) AS v,
+         row_number() OVER (PARTITION BY sector ORDER BY month) - 1 AS i,
+         count(*) OVER (PARTITION BY sector) AS n
+  FROM input WHERE economic_regime IS NOT NULL GROUP BY sector, month, economic_regime),
+overall AS (
+  SELECT sector, avg(v) AS m, sum((v - (SELECT avg(v) FROM months o WHERE o.sector = months.sector)) ** 2) AS total,
+         min(v) < max(v) AS varied FROM months GROUP BY sector),
+groups AS (
+  SELECT a.sector, a.n, (b.i - a.i + a.n) % a.n AS turn, a.regime, avg(b.v) AS g, count(*) AS size
+  FROM months a JOIN months b ON a.sector = b.sector GROUP BY ALL),
+effects AS (
+  SELECT sector, n, turn, CASE WHEN varied THEN sum(size * (g - m) ** 2) / any_value(total) END AS effect
+  FROM groups JOIN overall USING (sector) GROUP BY sector, n, turn, varied)
+SELECT a.sector, a.n AS months, a.effect, avg((e.effect >= a.effect - 1e-9)::INT) AS p_value
+FROM effects a JOIN effects e ON e.sector = a.sector WHERE a.turn = 0 GROUP BY ALL""")

@@ -162,6 +162,22 @@ def months_without_regime(staged_bars: DataFrame, regimes: DataFrame,
     )
 
 
+def changed_bars(bars: DataFrame) -> DataFrame:
+    """The raw bars without what a load merely repeats, so that every past state can still be read.
+
+    For each ticker (exact text) and date, a load's content is its set of distinct rows. It is kept, one row
+    each, where it differs from that of the previous load holding them; so a value that changes and
+    changes back stays three times. One shuffle by ticker and date serves all steps.
+    """
+    values = "open, high, low, close, volume"
+    loads = (bars.select(*BAR_COLUMNS).repartition("ticker", "date").distinct()
+             .groupBy("ticker", "date", "ingested_at")
+             .agg(F.expr(f"sort_array(collect_list(struct({values}))) AS content")))
+    before = F.lag("content").over(Window.partitionBy("ticker", "date").orderBy("ingested_at"))
+    return (loads.withColumn("before", before).where("before IS NULL OR before != content")
+            .selectExpr("ticker", "date", "inline(content)", "ingested_at"))
+
+
 def bar_anomaly_flags(latest_bars: DataFrame, z_threshold: float = 6.0,
                       min_history: int = 20) -> DataFrame:
     """Flag implausible bars, judged against each ticker's own history.
@@ -288,3 +304,14 @@ FROM (SELECT ticker, price_date,
                       'ingested_at': ingested_at}}, {_LATEST_KEY}) AS l
       FROM ({STAGED_BARS_SQL}) kept GROUP BY ticker, price_date)
 """
+
+COMPACT_RAW_BARS_SQL = """
+WITH loads AS (
+  SELECT ticker, date, ingested_at,
+         list_sort(list(DISTINCT {'o': open, 'h': high, 'l': low, 'c': close, 'v': volume})) AS content
+  FROM stock_prices GROUP BY ALL),
+compared AS (
+  SELECT *, lag(content) OVER (PARTITION BY ticker, date ORDER BY ingested_at) AS before FROM loads),
+kept AS (SELECT *, unnest(content) AS b FROM compared WHERE before IS DISTINCT FROM content)
+SELECT ticker, date, b.o, b.h, b.l, b.c, b.v, ingested_at FROM kept
+"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sectorscope.config import DEFAULT
 from sectorscope.operators import bars, landed, macro, marts, quality, regimes, reports, runs
-from sectorscope.operators import allocation, classify, staging, universe
+from sectorscope.operators import allocation, classify, staging, total_return, universe
 from sectorscope.operators.constituents import constituents_from_pages
 from sectorscope.functions.clock import now_utc
 from sectorscope.plans import ingest, warehouse
@@ -492,6 +492,17 @@ def regime_returns_without_hindsight(spark: SparkSession, data_dir: str) -> Data
     return allocation.regime_returns_without_hindsight(wh.fct_stock_performance, known)
 
 
+def regime_effect_significance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each sector's monthly returns really differ between regimes, or by chance."""
+    return allocation.regime_effect_significance(Warehouse(spark, data_dir).fct_stock_performance)
+
+
+def sector_total_return_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily total-return index per sector, from close-to-close moves within one load."""
+    wh = Warehouse(spark, data_dir)
+    return total_return.sector_total_return_index(wh.kept_bars, wh.dim_tickers)
+
+
 # Upkeep ------------------------------------------------------------------------------------
 
 def plan_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -509,6 +520,11 @@ def track_constituent_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.track_constituents(spark, store, fetched)
 
 
+def compact_raw_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw bars without what later loads only repeat, stored beside the full table."""
+    return ingest.compact_bars(_run(spark), RawTables(spark, data_dir).stock_prices)
+
+
 def profile_bar_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every daily load of bars next to all earlier ones, from stored profiles."""
     path = f"{new_workspace(spark, 'profiles')}/bar_loads"

@@ -150,3 +150,25 @@ def test_returns_without_hindsight_by_hand(spark):
     found = allocation.regime_returns_without_hindsight(spark.createDataFrame(rows, FACT), known)
     assert sorted(rows_of(found), key=str) == [
         ("A", "Energy", 252.0, 2, 1), ("A", None, 126.0, 1, 1), ("B", "Energy", 756.0, 2, 1)]
+
+
+def test_regime_effect_matches_sql(spark, odd):
+    assert_matches_sql(catalog.regime_effect_significance(spark, odd),
+                       allocation.REGIME_EFFECT_SIGNIFICANCE_SQL, odd, tol=1e-8)
+
+
+def test_regime_effect_equals_rotated_lists(spark):
+    values = {"Energy": [5.0, 6.0, 5.5, 1.0, 0.5, 2.0, 5.0], "Materials": [1.0] * 7, "Utilities": [3.0]}
+    rows = [(_day(m), True, "AAABBCA"[m - 1], sector, r) for sector, returns in values.items()
+            for m, r in enumerate(returns, 1)]
+    rows += [(_day(1), True, "A", "Fruit", 9.0), (_day(2), False, "A", "Energy", 9.0),
+             (_day(8), True, None, "Energy", 9.0), (_day(3), True, "A", "Energy", None)]
+
+    def effect(regimes, returns=np.array(values["Energy"])):
+        fitted = [np.mean([r for g, r in zip(regimes, returns) if g == own]) for own in regimes]
+        return ((fitted - returns.mean()) ** 2).sum() / ((returns - returns.mean()) ** 2).sum()
+
+    turned = [effect("AAABBCA"[-k:] + "AAABBCA"[:-k]) if k else effect("AAABBCA") for k in range(7)]
+    chance = sum(e >= turned[0] - 1e-9 for e in turned) / 7
+    assert_same_rows(rows_of(allocation.regime_effect_significance(spark.createDataFrame(rows, FACT))), [
+        ("Energy", 7, float(turned[0]), chance), ("Materials", 7, None, None), ("Utilities", 1, None, None)])

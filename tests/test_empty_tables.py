@@ -18,6 +18,7 @@ JOBS = [
     "upsert_fact_incremental", "ingest_daily_bars", "daily_ingestion_run",
     "backtest_regime_rotation", "sector_macro_sensitivity", "sector_correlation_by_regime",
     "restated_regime_returns", "plan_backfill", "track_constituent_history",
+    "regime_effect_significance", "sector_total_return_index", "compact_raw_bars",
 ]
 
 
