@@ -187,7 +187,7 @@ def bar_anomaly_flags(latest_bars: DataFrame, z_threshold: float = 6.0,
     [low, high]); ``price_jump`` when the close-to-close log change is more than
     ``z_threshold`` robust deviations (1.4826 x MAD) from the ticker's median change,
     given at least ``min_history`` changes. One row per flagged bar with the flag list
-    and the jump's z-score.
+    and the jump's z-score (null where the MAD is zero, as with a single change).
 
     The per-ticker window sorts one row per trading day, so its size is bounded by the
     calendar; the median and MAD are approximate percentiles in a partial aggregate.
@@ -205,7 +205,7 @@ def bar_anomaly_flags(latest_bars: DataFrame, z_threshold: float = 6.0,
               .agg(F.percentile_approx(F.abs(F.col("log_change") - F.col("median_change")),
                                        0.5, 10_000).alias("mad")))
     stats = centre.join(spread, "ticker")
-    z = (F.col("log_change") - F.col("median_change")) / (F.lit(1.4826) * F.col("mad"))
+    z = F.try_divide(F.col("log_change") - F.col("median_change"), F.lit(1.4826) * F.col("mad"))
     flags = F.filter(F.array(
         F.when(F.col("high_price") < F.col("low_price"), F.lit("high_below_low")),
         F.when((F.col("open_price") < F.col("low_price")) | (F.col("open_price") > F.col("high_price")),

@@ -201,6 +201,20 @@ def test_anomaly_flags_find_inverted_ranges(spark):
     assert "price_jump" in flagged[30]
 
 
+def test_anomaly_flags_of_tickers_whose_changes_do_not_spread(spark):
+    import datetime as dt
+    from sectorscope.operators.bars import bar_anomaly_flags
+    rows = [("TWO", dt.date(2020, 1, d), 10.0, 11.0, 9.0, 9.0 + d, 1) for d in (1, 2)]
+    rows += [("FLAT", dt.date(2020, 1, d), 10.0, 11.0, 9.0, 10.0, 1) for d in range(1, 30)]
+    rows.append(("FLAT", dt.date(2020, 1, 30), 10.0, 9.0, 11.0, 10.0, 1))    # high below low
+    bars = spark.createDataFrame(rows, "ticker string, price_date date, open_price double, "
+                                       "high_price double, low_price double, close_price double, "
+                                       "volume long")
+    flagged = [(r["ticker"], r["price_date"].day, r["jump_z"], set(r["flags"]))
+               for r in bar_anomaly_flags(bars).collect()]
+    assert flagged == [("FLAT", 30, None, {"high_below_low", "open_outside_range", "close_outside_range"})]
+
+
 def test_clusters_on_few_distinct_points(spark):
     import datetime as dt
     # Made-up months: two tight groups and three lone points, so k=5 needs every group.
