@@ -50,15 +50,16 @@ def duplicate_bar_report(staged_bars: DataFrame) -> DataFrame:
     )
 
 
-def dedupe_latest_bars(kept: DataFrame) -> DataFrame:
+def dedupe_latest_bars(kept: DataFrame, *placed_by: str) -> DataFrame:
     """One staged bar per (ticker, day): the one from the latest load.
 
     ``max`` over a struct led by ``ingested_at`` is a partial aggregate, so repeated
-    loads collapse map-side before the shuffle.
+    loads collapse map-side before the shuffle. Bars already partitioned by columns that follow
+    from ticker and day (``placed_by``) stay in their partitions.
     """
     fields = ["open_price", "high_price", "low_price", "close_price", "volume"]
     return (
-        kept.groupBy("ticker", "price_date")
+        kept.groupBy(*placed_by, "ticker", "price_date")
         .agg(F.expr(f"max(struct(ingested_at, {', '.join(fields)}))").alias("latest"))
         .selectExpr("ticker", "price_date", *[f"latest.{f} AS {f}" for f in fields],
                     "latest.ingested_at AS ingested_at")

@@ -145,8 +145,9 @@ def fct_stock_performance(staged_bars: DataFrame, tickers: DataFrame, dates: Dat
     a monthly series), so each is broadcast after a size check and the bars are
     never shuffled: the join runs map-side on the bar partitions, which also keeps a
     hot ticker from landing in one task. Left joins keep every bar; a ticker listed
-    twice in the dimension doubles its bars.
+    twice in the dimension doubles its bars. Bars that carry their load time keep it.
     """
+    load_time = [c for c in staged_bars.columns if c == "ingested_at"]
     limit = settings.broadcast_max_bytes
     t = broadcast_if_small(tickers.select("ticker", "ticker_id", "sector", "company_name"), limit)
     d = broadcast_if_small(
@@ -165,6 +166,7 @@ def fct_stock_performance(staged_bars: DataFrame, tickers: DataFrame, dates: Dat
             "ticker", "price_date", "open_price", "high_price", "low_price", "close_price",
             "volume", *PRICE_METRIC_EXPRS, "ticker_id", "sector", "company_name",
             "date_id", "year", "month", "quarter", "is_weekday", "regime_id", "economic_regime",
+            *load_time,
         )
     )
 

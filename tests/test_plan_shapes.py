@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from sectorscope.plans import catalog
+from sectorscope.plans import catalog, warehouse
+from sectorscope.plans.models import Warehouse
 
 
 def _plan(df) -> str:
@@ -37,3 +38,10 @@ def test_no_python_in_the_warehouse_path(spark, sf001):
                 catalog.dedupe_latest_bars, catalog.universe_diff):
         plan = _plan(job(spark, sf001))
         assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_merged_bars_are_shuffled_once_before_they_become_fact_rows(spark, sf001):
+    wh = Warehouse(spark, sf001)
+    plan = _plan(wh.fact_over(warehouse.latest_bars_by_slot(wh.kept_bars, rows_per_slot=1)))
+    assert plan.count("Exchange hashpartitioning(_slot") == 1
+    assert "hashpartitioning(ticker" not in plan and "SortMergeJoin" not in plan

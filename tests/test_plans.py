@@ -218,3 +218,37 @@ def test_failed_build_leaves_all_models_current(spark, sf0001, monkeypatch):
     warehouse.build_warehouse(spark, sf0001, root)
     after = {name: store.versions(name) for name in warehouse.MODELS}
     assert all(after[name] != before[name] for name in warehouse.MODELS)
+
+
+def test_merge_into_a_built_warehouse_keeps_the_bars_it_does_not_hold(spark, sf0001):
+    from sectorscope.plans.models import Warehouse
+    wh = Warehouse(spark, sf0001)
+    root = new_workspace(spark, "test-merge")
+    warehouse.build_warehouse(spark, sf0001, root)
+    store = TableStore(spark, root)
+    keys = set(rows_of(warehouse.read_fact(store).select("ticker", "price_date")))
+    warehouse.merge_bar_loads(spark, store, wh.kept_bars.limit(1), wh)
+    assert set(rows_of(warehouse.read_fact(store).select("ticker", "price_date"))) == keys
+
+
+def test_earlier_load_merged_late_replaces_nothing(spark, sf0001):
+    from sectorscope.plans.models import Warehouse
+    wh = Warehouse(spark, sf0001)
+    store = TableStore(spark, new_workspace(spark, "test-merge"))
+    bar = wh.kept_bars.limit(1).withColumn("price_date", F.lit("2020-06-01").cast("date"))
+    for day, close in (("2026-02-02", 2.0), ("2026-02-01", 1.0), ("2026-02-03", 3.0), ("2026-02-02", 2.0)):
+        load = bar.withColumn("ingested_at", F.lit(day).cast("timestamp")).withColumn("close_price", F.lit(close))
+        warehouse.merge_bar_loads(spark, store, load, wh)
+        if day == "2026-02-01":
+            warehouse.rebuild_fact_years(spark, sf0001, store.root, [2012])
+            assert [r["close_price"] for r in warehouse.read_fact(store, [2020]).collect()] == [2.0]
+    assert [r["close_price"] for r in warehouse.read_fact(store, [2020]).collect()] == [3.0]
+
+
+def test_merge_stores_each_bar_once(spark, sf0001):
+    from sectorscope.plans.models import Warehouse
+    wh = Warehouse(spark, sf0001)
+    root = new_workspace(spark, "test-merge")
+    warehouse.merge_bar_loads(spark, TableStore(spark, root), wh.kept_bars, wh)
+    written = spark.read.option("recursiveFileLookup", True).parquet(root)
+    assert written.count() == wh.kept_bars.select("ticker", "price_date").distinct().count()
