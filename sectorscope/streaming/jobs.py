@@ -176,8 +176,8 @@ def stream_fact_upsert(spark: SparkSession, landing_dir: str, data_dir: str, out
     """Upsert landed bars into the fact by (ticker, day) as they arrive, latest load winning.
 
     Dimensions are read as they stand in ``data_dir``. Each batch is staged, rejected
-    rows are counted, and the batch is merged into the stored latest bars and fact of
-    the years it touches; a replayed batch changes nothing.
+    rows are counted, and the batch is merged into the stored fact of the years and ticker
+    buckets it touches; a replayed batch changes nothing.
     """
     wh = Warehouse(spark, data_dir, settings)
     store = TableStore(spark, out_root)
